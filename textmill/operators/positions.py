@@ -1,10 +1,11 @@
 """Global row positions without funnelling rows through one task.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one partition. Here the
-rows are range-partitioned on the order instead; each partition counts its rows, a running
-sum over the (tiny) table of partition counts gives each partition's first position, and
-that table is broadcast back. Both branches read the same range exchange, which Spark
-computes once and reuses, so the counts and the rows agree.
+rows are range-partitioned on the order instead and checkpointed (written to the shared
+``spark.checkpoint.dir``), which pins the range bounds: each partition then counts its rows, a
+running sum over the (tiny) table of partition counts gives each partition's first position,
+and that table is broadcast back. Without the checkpoint, two reads of the range exchange may
+sample different bounds and disagree.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ def with_position(
             "_index",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33),
         )
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
