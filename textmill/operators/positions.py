@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmill.session import checkpoint_root
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -34,6 +36,7 @@ def with_position(
     order columns should determine everything else a caller shows about a row.
     """
     n = _partitions(df, num_partitions)
+    checkpoint_root(df.sparkSession)  # makes sure a checkpoint folder is set
     ranged = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)

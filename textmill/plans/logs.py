@@ -117,3 +117,138 @@ def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_lines(records(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+_ACCESS_PARTS = r"""
+    SELECT path, "offset", value, v,
+           strpos(v, '- -') > 0 AS dashes,
+           trim(split_part(v, '- -', 1)) AS ip,
+           regexp_matches(v, '(?s)".*"') AS quoted,
+           regexp_extract(v, '(?s)"(.*)"', 1) AS request,
+           string_split(trim(regexp_extract(v, '"([^"]*)$', 1)), ' ') AS fields,
+           trim(regexp_extract(v, '^[^\[]*\[(.*?)\+0800\]', 1)) AS tt
+    FROM (SELECT path, "offset", value, regexp_replace(value, '^\x{FEFF}', '') AS v
+          FROM (SELECT DISTINCT path, "offset", value FROM access_lines))
+"""
+
+_TIME_SHAPE = r"^([0-9]{1,2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+
+_ACCESS_TIMED = f"""
+    SELECT *, CASE WHEN regexp_matches(tt, '{_TIME_SHAPE}')
+                    AND d BETWEEN 1 AND day(last_day(make_date(y, m, 1)))
+                    AND hh < 24 AND mi < 60 AND ss < 60
+               THEN make_timestamp(y, m, d, hh, mi, CAST(ss AS DOUBLE)) END AS ts
+    FROM (SELECT *,
+                 TRY_CAST(regexp_extract(tt, '{_TIME_SHAPE}', 1) AS INTEGER) AS d,
+                 list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                               regexp_extract(tt, '{_TIME_SHAPE}', 2)) AS m,
+                 TRY_CAST(regexp_extract(tt, '{_TIME_SHAPE}', 3) AS INTEGER) AS y,
+                 TRY_CAST(regexp_extract(tt, '{_TIME_SHAPE}', 4) AS INTEGER) AS hh,
+                 TRY_CAST(regexp_extract(tt, '{_TIME_SHAPE}', 5) AS INTEGER) AS mi,
+                 TRY_CAST(regexp_extract(tt, '{_TIME_SHAPE}', 6) AS INTEGER) AS ss
+          FROM ({_ACCESS_PARTS}))
+"""
+
+_ACCESS_FLAGGED = f"""
+    SELECT *, coalesce(dashes AND ip <> '' AND ts IS NOT NULL AND quoted AND len(fields) = 2
+                       AND fields[1] <> '' AND fields[2] <> '', false) AS ok
+    FROM ({_ACCESS_TIMED})
+"""
+
+ACCESS_LOG_RECORDS_SQL = f"""
+SELECT path, "offset", ip, ts, request, fields[1] AS status, fields[2] AS bytes
+FROM ({_ACCESS_FLAGGED}) WHERE ok
+"""
+
+MALFORMED_ACCESS_LINES_SQL = f'SELECT path, "offset", value FROM ({_ACCESS_FLAGGED}) WHERE NOT ok'
+
+_STATIC = " OR ".join(
+    f"starts_with(request, 'GET {t}')"
+    for t in ("/static/", "/uc_server", "/source", "/images", "/template", "/favicon.ico", "/ HTTP/1.1", "/data")
+)
+
+_VIEWS = f"""
+    SELECT path, "offset", ip, ts, strftime(ts, '%Y%m%d%H%M%S') AS time,
+           regexp_replace(regexp_replace(request, '^(GET|POST) /', ''), ' HTTP/1\\.1$', '') AS url
+    FROM ({ACCESS_LOG_RECORDS_SQL}) WHERE NOT ({_STATIC})
+"""
+
+ACCESS_LOG_CLEANING_SQL = f'SELECT path, "offset", ip, time, url FROM ({_VIEWS})'
+
+ACCESS_LOG_EXPORT_SQL = f"""
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY "offset") AS BIGINT) AS line_no,
+       ip || chr(9) || ' ' || time || chr(9) || ' ' || url AS value
+FROM ({_VIEWS})
+"""
+
+_PER_DAY_IP = f"""
+    SELECT substr(time, 1, 8) AS date, ip, count(*) AS views,
+           count(*) FILTER (WHERE starts_with(url, 'member.php?mod=register')) AS regs
+    FROM ({_VIEWS}) GROUP BY 1, 2
+"""
+
+DAILY_LOG_REPORT_SQL = f"""
+SELECT date, CAST(sum(views) AS BIGINT) AS page_views, CAST(sum(regs) AS BIGINT) AS registrations,
+       CAST(count(*) AS BIGINT) AS unique_ips, CAST(count(*) FILTER (WHERE views = 1) AS BIGINT) AS bounce_ips
+FROM ({_PER_DAY_IP}) GROUP BY date
+"""
+
+DAILY_PAGE_VIEWS_SQL = f"SELECT date, page_views FROM ({DAILY_LOG_REPORT_SQL})"
+DAILY_UNIQUE_IPS_SQL = f"SELECT date, unique_ips FROM ({DAILY_LOG_REPORT_SQL})"
+DAILY_BOUNCE_IPS_SQL = f"SELECT date, bounce_ips FROM ({DAILY_LOG_REPORT_SQL})"
+DAILY_REGISTRATIONS_SQL = f"SELECT date, registrations FROM ({DAILY_LOG_REPORT_SQL}) WHERE registrations > 0"
+
+TOP_URLS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, url) AS INTEGER) AS rank, url, hits
+FROM (SELECT url, CAST(count(*) AS BIGINT) AS hits FROM ({_VIEWS}) GROUP BY url) QUALIFY rank <= 20
+"""
+
+TOP_CLIENT_IPS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, ip) AS INTEGER) AS rank, ip, requests,
+       requests / sum(requests) OVER () AS share
+FROM (SELECT ip, CAST(count(*) AS BIGINT) AS requests FROM ({ACCESS_LOG_RECORDS_SQL}) GROUP BY ip)
+QUALIFY rank <= 10
+"""
+
+STATUS_COUNTS_BY_DAY_SQL = f"""
+SELECT strftime(ts, '%Y%m%d') AS date, status, CAST(count(*) AS BIGINT) AS requests
+FROM ({ACCESS_LOG_RECORDS_SQL}) GROUP BY 1, 2
+"""
+
+BYTES_SERVED_BY_IP_SQL = f"""
+SELECT ip, CAST(count(*) AS BIGINT) AS requests,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(bytes, '[0-9]+') THEN TRY_CAST(bytes AS BIGINT) END), 0)
+            AS BIGINT) AS total_bytes
+FROM ({ACCESS_LOG_RECORDS_SQL}) GROUP BY ip
+"""
+
+SLIDING_REQUEST_COUNTS_SQL = f"""
+SELECT window_start, CAST(count(*) AS BIGINT) AS requests FROM (
+    SELECT time_bucket(INTERVAL 5 MINUTES, ts) AS window_start FROM ({ACCESS_LOG_RECORDS_SQL})
+    UNION ALL
+    SELECT time_bucket(INTERVAL 5 MINUTES, ts) - INTERVAL 5 MINUTES FROM ({ACCESS_LOG_RECORDS_SQL}))
+GROUP BY window_start
+"""
+
+IP_SESSIONS_SQL = f"""
+SELECT ip, min(ts) AS session_start, max(ts) AS session_end, CAST(count(*) AS BIGINT) AS page_views
+FROM (SELECT ip, ts, sum(CASE WHEN prev IS NULL OR epoch(ts) - epoch(prev) > 1800 THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT ip, ts, lag(ts) OVER (PARTITION BY ip ORDER BY ts) AS prev FROM ({_VIEWS})))
+GROUP BY ip, sid
+"""
+
+LATE_LOG_LINES_SQL = f"""
+SELECT path, "offset", CAST(epoch(latest) - epoch(ts) AS BIGINT) AS lateness_seconds
+FROM (SELECT path, "offset", ts,
+             max(ts) OVER (PARTITION BY path ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 AS latest
+      FROM ({ACCESS_LOG_RECORDS_SQL}))
+WHERE latest > ts
+"""
+
+HOURLY_PAGE_VIEWS_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, CAST(count(*) AS BIGINT) AS page_views
+FROM ({_VIEWS}) GROUP BY 1
+"""

@@ -54,3 +54,39 @@ def malformed_number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.value_frequencies(number_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+_PARSED_NUMBERS = r"""
+    SELECT path, "offset", value, toks,
+           coalesce(list_bool_or(list_transform(toks, lambda x:
+               NOT regexp_full_match(x, '[+-]?[0-9]+') OR TRY_CAST(x AS BIGINT) IS NULL)), false) AS bad
+    FROM (SELECT path, "offset", value, regexp_extract_all(value, '[^ \t\n\r\f]+') AS toks
+          FROM (SELECT DISTINCT path, "offset", value FROM number_lines))
+"""
+
+_NUMBER_VALUES = f"""
+    SELECT CAST(unnest(toks) AS BIGINT) AS v FROM ({_PARSED_NUMBERS}) WHERE NOT bad
+"""
+
+MALFORMED_NUMBER_LINES_SQL = f"""
+SELECT path, "offset", value FROM ({_PARSED_NUMBERS}) WHERE bad
+"""
+
+LINE_SUMS_SQL = f"""
+SELECT path, "offset",
+       CAST(coalesce(list_sum(list_transform(toks, lambda x: CAST(x AS BIGINT))), 0) AS BIGINT) AS line_sum
+FROM ({_PARSED_NUMBERS}) WHERE NOT bad
+"""
+
+NUMBER_TOTAL_SQL = f"""
+SELECT CAST(sum(v) AS BIGINT) AS total FROM ({_NUMBER_VALUES}) HAVING count(*) > 0
+"""
+
+NUMBER_TOTAL_BY_LINE_SQL = f"""
+SELECT CAST(sum(line_sum) AS BIGINT) AS total FROM ({LINE_SUMS_SQL}) HAVING count(*) > 0
+"""
+
+NUMBER_VALUE_FREQUENCIES_SQL = f"""
+SELECT v AS value, CAST(count(*) AS BIGINT) AS frequency FROM ({_NUMBER_VALUES}) GROUP BY v
+"""

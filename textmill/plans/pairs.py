@@ -51,3 +51,48 @@ def pair_secondary_sort_report(
     report = spark.read.parquet(commit_table(ops.grouped_report(ops.int_pairs(lines)), f"{out}/report"))
     write_text_lines(report, f"{out}/text", "value", ["line_no"])
     return report
+
+
+# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+_PAIRS = r"""
+    SELECT path, "offset", first, second FROM (
+        SELECT path, "offset",
+               CASE WHEN regexp_full_match(toks[1], '[+-]?[0-9]+') THEN TRY_CAST(toks[1] AS INTEGER) END AS first,
+               CASE WHEN len(toks) < 2 THEN 0
+                    WHEN regexp_full_match(toks[2], '[+-]?[0-9]+') THEN TRY_CAST(toks[2] AS INTEGER) END AS second
+        FROM (SELECT path, "offset", regexp_extract_all(value, '[^ \t\n\r\f]+') AS toks
+              FROM (SELECT DISTINCT path, "offset", value FROM pair_lines))
+        WHERE len(toks) > 0)
+    WHERE first IS NOT NULL AND second IS NOT NULL
+"""
+
+INT_PAIR_RECORDS_SQL = _PAIRS
+
+SECONDARY_SORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY first, second) AS BIGINT) AS pos, first, second FROM ({_PAIRS})
+"""
+
+SECONDARY_SORT_UNSIGNED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CAST(first AS BIGINT) & 4294967295,
+                                        CAST(second AS BIGINT) & 4294967295) AS BIGINT) AS pos,
+       first, second
+FROM ({_PAIRS})
+"""
+
+ORDERED_GROUPS_SQL = f"""
+SELECT first, list(second ORDER BY second) AS seconds FROM ({_PAIRS}) GROUP BY first
+"""
+
+PARTITIONED_SORT_SQL = f"SELECT first, second FROM ({_PAIRS})"
+
+PAIR_GROUP_SIZES_SQL = f"""
+SELECT first, CAST(count(*) AS BIGINT) AS pairs, min(second) AS min_second, max(second) AS max_second
+FROM ({_PAIRS}) GROUP BY first
+"""
+
+PAIR_SECONDARY_SORT_REPORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY first, tag, second NULLS FIRST) AS BIGINT) AS line_no, value
+FROM (SELECT DISTINCT first, 0 AS tag, CAST(NULL AS INTEGER) AS second, repeat('-', 48) AS value FROM ({_PAIRS})
+      UNION ALL
+      SELECT first, 1, second, CAST(first AS VARCHAR) || chr(9) || CAST(second AS VARCHAR) FROM ({_PAIRS}))
+"""

@@ -58,3 +58,39 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.frequent_words_approx(text_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+_TEXT_TOKENS = r"""
+    SELECT path, "offset", regexp_extract_all(value, '[^ \t\n\r\f]+') AS toks
+    FROM (SELECT DISTINCT path, "offset", value FROM text_lines)
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest(toks) AS word FROM ({_TEXT_TOKENS}))
+GROUP BY word
+"""
+
+WORD_COUNT_BY_FILE_SQL = f"""
+SELECT path, word, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT path, unnest(toks) AS word FROM ({_TEXT_TOKENS}))
+GROUP BY path, word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM ({WORD_COUNT_SQL})
+QUALIFY rank <= 100
+"""
+
+WORD_COUNT_EXPORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY word) AS BIGINT) AS line_no,
+       word || chr(9) || CAST(n AS VARCHAR) AS value
+FROM ({WORD_COUNT_SQL})
+"""
+
+WORD_TOKENS_SQL = f"""
+SELECT path, "offset", CAST(generate_subscripts(toks, 1) AS INTEGER) AS position, unnest(toks) AS token
+FROM ({_TEXT_TOKENS})
+"""

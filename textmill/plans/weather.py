@@ -111,3 +111,82 @@ def late_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_median_temperature_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.median_approx(_present_once(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+_WEATHER = r"""
+    SELECT path, "offset", value,
+           substr(value, 5, 11) AS station,
+           substr(value, 16, 4) AS year,
+           substr(value, 16, 12) AS observed,
+           CASE WHEN substr(value, 88, 1) = '-' THEN -CAST(substr(value, 89, 4) AS INTEGER)
+                ELSE CAST(substr(value, 89, 4) AS INTEGER) END AS temperature,
+           CASE WHEN length(value) > 92 THEN substr(value, 93, 1) END AS quality
+    FROM (SELECT DISTINCT path, "offset", value FROM weather_lines)
+    WHERE length(value) >= 92 AND regexp_full_match(substr(value, 89, 4), '[0-9]{4}')
+"""
+
+_PRESENT = f"SELECT * FROM ({_WEATHER}) WHERE abs(temperature) <> 9999"
+_QUALITY = f"""SELECT * FROM ({_WEATHER})
+    WHERE temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9')"""
+
+WEATHER_RECORDS_SQL = f'SELECT path, "offset", year, temperature, quality FROM ({_WEATHER})'
+
+SKIPPED_WEATHER_LINES_SQL = r"""
+SELECT path, "offset", value FROM (SELECT DISTINCT path, "offset", value FROM weather_lines)
+WHERE NOT (length(value) >= 92 AND regexp_full_match(substr(value, 89, 4), '[0-9]{4}'))
+"""
+
+YEARLY_MAX_TEMPERATURE_SQL = f"""
+SELECT year, max(temperature) AS max_temperature FROM ({_PRESENT}) GROUP BY year
+"""
+
+YEARLY_MEAN_TEMPERATURE_SQL = f"""
+SELECT year, CAST(CAST(sum(temperature) AS BIGINT) // count(*) AS INTEGER) AS avg_temperature
+FROM ({_PRESENT}) GROUP BY year
+"""
+
+YEARLY_QUALITY_MEAN_TEMPERATURE_SQL = f"""
+SELECT year, CAST(CAST(sum(temperature) AS BIGINT) // count(*) AS INTEGER) AS avg_temperature
+FROM ({_QUALITY}) GROUP BY year
+"""
+
+TOP_FIVE_TEMPERATURES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY temperature DESC) AS INTEGER) AS rank, temperature
+FROM ({_PRESENT}) QUALIFY rank <= 5
+"""
+
+TOP_FIVE_TEMPERATURES_PADDED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY temperature DESC) AS INTEGER) AS rank, temperature
+FROM (SELECT temperature FROM ({_PRESENT})
+      UNION ALL SELECT 0 FROM range(5)) QUALIFY rank <= 5
+"""
+
+TOP_TEMPERATURES_PER_YEAR_SQL = f"""
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY temperature DESC) AS INTEGER) AS rank,
+       temperature
+FROM ({_PRESENT}) QUALIFY rank <= 5
+"""
+
+STATION_YEARLY_MAX_TEMPERATURE_SQL = f"""
+SELECT station, year, max(temperature) AS max_temperature FROM ({_PRESENT}) GROUP BY station, year
+"""
+
+WEATHER_QUALITY_SUMMARY_SQL = f"""
+SELECT year, CAST(count(*) AS BIGINT) AS usable,
+       CAST(count(*) FILTER (WHERE abs(temperature) <> 9999) AS BIGINT) AS present,
+       CAST(count(*) FILTER (WHERE temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9')) AS BIGINT)
+           AS quality_kept
+FROM ({_WEATHER}) GROUP BY year
+"""
+
+DUPLICATE_WEATHER_REPORTS_SQL = f"""
+SELECT station, observed, CAST(count(*) AS BIGINT) AS lines FROM ({_WEATHER})
+GROUP BY station, observed HAVING count(*) >= 2
+"""
+
+LATE_WEATHER_LINES_SQL = f"""
+SELECT path, "offset", year, file_year FROM (
+    SELECT *, regexp_extract(path, '(^|/)ncdc/([^/]+)/', 2) AS file_year FROM ({_WEATHER}))
+WHERE year <> file_year
+"""

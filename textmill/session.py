@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,9 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
             # setCheckpointDir adds a per-application sub-folder; keep outputs beside it.
             root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        # A single-machine session may use a local scratch folder; a cluster never does.
+        root = tempfile.mkdtemp(prefix="textmill-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
