@@ -31,7 +31,7 @@ _TIME_SHAPE = (
 
 def strip_bom(value: Column) -> Column:
     """Drop one leading U+FEFF."""
-    return F.regexp_replace(value, "\\A\\x{FEFF}", "")
+    return F.when(value.startswith("\ufeff"), F.substring(value, 2, 1 << 30)).otherwise(value)
 
 
 def has_ident_dashes(line: Column) -> Column:
@@ -45,42 +45,61 @@ def client_ip(line: Column) -> Column:
 
 def time_text(line: Column, zone: str = DEFAULT_ZONE) -> Column:
     """Text between the first '[' and the first '<zone>]' after it, trimmed ('' if absent)."""
-    pattern = r"\A[^\[]*\[(.*?)" + zone.replace("+", r"\+") + r"\]"
-    return F.trim(F.regexp_extract(line, pattern, 1))
+    opening = F.instr(line, "[")
+    rest = F.substring(line, opening + 1, 1 << 30)
+    closing = F.instr(rest, zone + "]")
+    inside = F.substring(rest, 1, closing - 1)
+    return F.when((opening > 0) & (closing > 0), F.trim(inside)).otherwise(F.lit(""))
 
 
 def written_time(text: Column) -> Column:
     """The written wall-clock time as timestamp_ntz; null unless ``text`` is a valid
-    'd/MMM/yyyy:HH:mm:ss' with an English month abbreviation. The zone is not applied."""
+    'd/MMM/yyyy:HH:mm:ss' with an English month abbreviation. The zone is not applied.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIME_SHAPE, i)
+    One regular expression checks the shape; the fields then sit at fixed distances from
+    the end ('/MMM/yyyy:HH:mm:ss' is 18 characters).
+    """
+    n = F.length(text)
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(2)).cast("int")
-    second = part(6).try_cast("int")
+    def tail(start_from_end: int, width: int) -> Column:
+        return F.substring(text, n - start_from_end, width)
+
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), tail(16, 3)).cast("int")
+    second = tail(1, 2).try_cast("int")
     built = F.try_make_timestamp_ntz(
-        part(3).try_cast("int"),
+        tail(12, 4).try_cast("int"),
         month,
-        part(1).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
+        F.substring(text, 1, n - 18).try_cast("int"),
+        tail(7, 2).try_cast("int"),
+        tail(4, 2).try_cast("int"),
         second,
     )
     return F.when(text.rlike(_TIME_SHAPE) & (second < 60), built)
 
 
+def first_quote(line: Column) -> Column:
+    return F.instr(line, '"')
+
+
+def last_quote(line: Column) -> Column:
+    """Character position of the last double quote (0 if none)."""
+    from_end = F.instr(F.reverse(line), '"')
+    return F.when(from_end > 0, F.length(line) - from_end + 1).otherwise(F.lit(0))
+
+
 def has_request(line: Column) -> Column:
-    return line.rlike(r'(?s)".*"')
+    return last_quote(line) > first_quote(line)
 
 
 def request(line: Column) -> Column:
     """Text between the first and the last double quote."""
-    return F.regexp_extract(line, r'(?s)"(.*)"', 1)
+    first, last = first_quote(line), last_quote(line)
+    return F.substring(line, first + 1, last - first - 1)
 
 
 def trailer_fields(line: Column) -> Column:
     """The space-separated fields after the last double quote."""
-    return F.split(F.trim(F.substring_index(line, '"', -1)), " ")
+    return F.split(F.trim(F.substring(line, last_quote(line) + 1, 1 << 30)), " ")
 
 
 def is_static(request_col: Column, targets: tuple[str, ...] = STATIC_TARGETS) -> Column:

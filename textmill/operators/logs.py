@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions import logs as L
+from textmill.operators.barrier import evaluate_once
 from textmill.operators.positions import rank_rows, with_group_position
 
 
@@ -14,31 +15,46 @@ def parse_access_lines(lines: DataFrame, zone: str = L.DEFAULT_ZONE) -> DataFram
 
     A well-formed line (after one leading U+FEFF) has a non-empty ip before the first
     '- -', '[TIME <zone>]' with a valid TIME, a request between the first and last double
-    quote, and exactly two space-separated fields after the last quote.
+    quote, and exactly two space-separated fields after the last quote. Each step is a
+    projection over the previous one's columns, built from cheap string functions.
     """
-    line = L.strip_bom(F.col("value"))
-    fields = L.trailer_fields(line)
-    parsed = lines.select(
+    stripped = lines.select("path", "offset", "value", L.strip_bom(F.col("value")).alias("_line"))
+    line = F.col("_line")
+    located = stripped.select(
         "path",
         "offset",
         "value",
-        L.client_ip(line).alias("ip"),
-        L.written_time(L.time_text(line, zone)).alias("ts"),
-        L.request(line).alias("request"),
-        fields.alias("_fields"),
-        (L.has_ident_dashes(line) & L.has_request(line)).alias("_shape"),
+        "_line",
+        L.first_quote(line).alias("_q1"),
+        L.last_quote(line).alias("_q2"),
+        L.time_text(line, zone).alias("_time"),
+        L.has_ident_dashes(line).alias("_dashes"),
     )
-    two = (F.size("_fields") == 2) & (F.get(F.col("_fields"), 0) != "") & (F.get(F.col("_fields"), 1) != "")
-    return parsed.select(
+    q1, q2 = F.col("_q1"), F.col("_q2")
+    fields = F.split(F.trim(F.substring(line, q2 + 1, 1 << 30)), " ")
+    parsed = located.select(
         "path",
         "offset",
         "value",
-        "ip",
-        "ts",
-        "request",
-        F.get(F.col("_fields"), 0).alias("status"),
-        F.get(F.col("_fields"), 1).alias("bytes"),
-        (F.col("_shape") & (F.col("ip") != "") & F.col("ts").isNotNull() & two).alias("well_formed"),
+        L.client_ip(line).alias("ip"),
+        L.written_time(F.col("_time")).alias("ts"),
+        F.substring(line, q1 + 1, q2 - q1 - 1).alias("request"),
+        fields.alias("_fields"),
+        (F.col("_dashes") & (q2 > q1)).alias("_shape"),
+    )
+    two = (F.size("_fields") == 2) & (F.get(F.col("_fields"), 0) != "") & (F.get(F.col("_fields"), 1) != "")
+    return evaluate_once(
+        parsed.select(
+            "path",
+            "offset",
+            "value",
+            "ip",
+            "ts",
+            "request",
+            F.get(F.col("_fields"), 0).alias("status"),
+            F.get(F.col("_fields"), 1).alias("bytes"),
+            (F.col("_shape") & (F.col("ip") != "") & F.col("ts").isNotNull() & two).alias("well_formed"),
+        )
     )
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.text import checked_sum, has_null, int64_tokens
+from textmill.operators.barrier import evaluate_once
 
 
 def parse_number_lines(lines: DataFrame) -> DataFrame:
     """Add ``numbers`` (the line's tokens as bigint, null where a token is not one) and
     ``malformed`` (some token is not a signed 64-bit integer)."""
-    parsed = lines.withColumn("numbers", int64_tokens(F.col("value")))
+    parsed = evaluate_once(lines.withColumn("numbers", int64_tokens(F.col("value"))))
     return parsed.withColumn("malformed", has_null(F.col("numbers")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.text import int32_or_null, tokens
+from textmill.operators.barrier import evaluate_once
 from textmill.operators.positions import with_position
 
 SEPARATOR = "-" * 48  # the line written before each group of the report
@@ -20,7 +21,6 @@ def parse_int_pairs(lines: DataFrame) -> DataFrame:
     """
     parsed = (
         lines.withColumn("_tokens", tokens(F.col("value")))
-        .where(F.size("_tokens") > 0)
         .withColumn("first", int32_or_null(F.get(F.col("_tokens"), 0)))
         .withColumn(
             "second",
@@ -28,10 +28,11 @@ def parse_int_pairs(lines: DataFrame) -> DataFrame:
                 F.lit(0)
             ),
         )
+        .withColumn("_blank", F.size("_tokens") == 0)
+        .withColumn("malformed", F.col("first").isNull() | F.col("second").isNull())
+        .drop("_tokens")
     )
-    return parsed.withColumn(
-        "malformed", F.col("first").isNull() | F.col("second").isNull()
-    ).drop("_tokens")
+    return evaluate_once(parsed).where(~F.col("_blank")).drop("_blank")
 
 
 def int_pairs(lines: DataFrame) -> DataFrame:

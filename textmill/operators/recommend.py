@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions import ratings as R
+from textmill.operators.barrier import evaluate_once
 from textmill.sources.lines import file_name
 
 
@@ -25,7 +26,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         R.decimal_field(F.get(F.col("_f"), 2)).alias("rating"),
     )
     valid = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
-    return parsed.withColumn("valid", valid)
+    return evaluate_once(parsed.withColumn("valid", valid))
 
 
 def rating_records(lines: DataFrame) -> DataFrame:
