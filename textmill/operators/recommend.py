@@ -92,12 +92,12 @@ def cooccurrence(records_or_counts: DataFrame, counted: bool = False) -> DataFra
     )
 
 
-def cooccurrence_from_vectors(vectors: DataFrame) -> DataFrame:
-    """The same matrix, built from user vectors (one entry per valid line)."""
-    entries = vectors.select("user_id", F.explode("items").alias("e")).select(
-        "user_id", F.col("e.item_id").alias("item_id")
-    )
-    return cooccurrence(entries)
+def cooccurrence_from_vectors(vectors: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """The same matrix built from user vectors; only rows of ``items`` when given."""
+    counts = multiplicities(vector_entries(vectors))
+    if items is None:
+        return cooccurrence(counts, counted=True)
+    return restricted_cooccurrence(counts, items, counted=True)
 
 
 def cooccurrence_lines(cooc: DataFrame) -> DataFrame:
@@ -143,13 +143,14 @@ def score_lines(scores: DataFrame) -> DataFrame:
     )
 
 
-def restricted_cooccurrence(records: DataFrame, items: DataFrame) -> DataFrame:
+def restricted_cooccurrence(records: DataFrame, items: DataFrame, counted: bool = False) -> DataFrame:
     """Rows of the co-occurrence matrix whose first item is in ``items`` (item_id).
 
     Semi-joining one side of the self-join to the wanted items gives the same counts for
-    those rows without building the whole matrix.
+    those rows without building the whole matrix. ``counted`` means ``records`` already
+    holds (user_id, item_id, m) multiplicities.
     """
-    m = multiplicities(records)
+    m = records if counted else multiplicities(records)
     wanted = m.join(items.select("item_id").distinct(), "item_id", "left_semi")
     a = wanted.select("user_id", "item_id", F.col("m").alias("ma"))
     b = m.select("user_id", F.col("item_id").alias("other_item_id"), F.col("m").alias("mb"))
@@ -160,6 +161,13 @@ def restricted_cooccurrence(records: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def vector_entries(vectors: DataFrame) -> DataFrame:
+    """(user_id, item_id) once per entry of the user vectors (one per valid line)."""
+    return vectors.select("user_id", F.explode("items").alias("e")).select(
+        "user_id", F.col("e.item_id").alias("item_id")
+    )
+
+
 def recommend(records: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """(user_id, item_id, score) for the target ratings (default: all ratings).
 

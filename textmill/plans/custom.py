@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from textmill.functions.text import TOKEN_PATTERN
 from textmill.operators import custom, inventory
 from textmill.operators.ordering import int_pairs
-from textmill.sources.lines import line_table, read_table
+from textmill.sources.lines import line_table, read_table, spread
 
 LINE_TABLES = ("text_lines", "number_lines", "pair_lines", "weather_lines", "access_lines", "rating_lines")
 
@@ -77,7 +77,7 @@ def reduce_groups_udaf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = {name: read_table(spark, data_dir, name) for name in LINE_TABLES}
+    tables = {name: spread(read_table(spark, data_dir, name)) for name in LINE_TABLES}
     return inventory.file_inventory(tables)
 
 

@@ -91,8 +91,9 @@ def run_recommender(
     """The four-step recommender with every intermediate kept under ``work_dir``.
 
     Steps: quarantine rejected lines; user vectors; co-occurrence counts (from the user
-    vectors); partial scores (scoring-file ratings joined to the counts); scores, also
-    written as 'user<TAB>item,score' text. A step whose table is already committed is
+    vectors, kept for the items the target users rated, which are the rows scoring reads);
+    partial scores (scoring-file ratings joined to the counts); scores, also written as
+    'user<TAB>item,score' text. A step whose table is already committed is
     reused, so a stopped run restarted with the same ``work_dir`` only redoes unfinished
     steps; an interrupted write leaves only a skipped attempt folder. ``stop_after`` ends
     the run after the named step (returns None).
@@ -109,15 +110,17 @@ def run_recommender(
 
     lines = raw_lines(spark, data_dir)
     valid = distinct_lines(ops.rating_records(lines))
+    target_ratings = ops.unique_ratings(ops.in_scoring_files(valid))
     plan = [
         ("rejected", lambda: distinct_lines(ops.rejected_rating_lines(lines))),
         ("user_vectors", lambda: ops.user_vectors(valid)),
-        ("cooccurrence", lambda: ops.cooccurrence_from_vectors(spark.read.parquet(f"{work}/user_vectors"))),
+        (
+            "cooccurrence",
+            lambda: ops.cooccurrence_from_vectors(spark.read.parquet(f"{work}/user_vectors"), target_ratings),
+        ),
         (
             "partial_scores",
-            lambda: ops.partial_scores(
-                ops.unique_ratings(ops.in_scoring_files(valid)), spark.read.parquet(f"{work}/cooccurrence")
-            ),
+            lambda: ops.partial_scores(target_ratings, spark.read.parquet(f"{work}/cooccurrence")),
         ),
         ("scores", lambda: ops.sum_scores(spark.read.parquet(f"{work}/partial_scores"))),
     ]

@@ -29,13 +29,31 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than the session can run at once.
+
+    A table stored as one large row group scans in a single task, so all the parsing fused
+    into the scan stage runs on one core. Below ``min_partitions`` (default: the session's
+    default parallelism) the rows are dealt round-robin to that many partitions; a scan
+    over many files already has enough splits and is left alone, with no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Keep one row per (path, offset).
 
-    Copies are identical rows, so which copy survives does not matter. Callers filter and
-    project first so that only the needed fields travel through the shuffle.
+    Copies of a line are identical rows, and every column a caller adds is computed from
+    the line, so a plain ``distinct`` keeps exactly one row per line. It plans as a hash
+    aggregate on all columns with a map-side partial step; ``dropDuplicates`` on the key
+    alone would carry the other columns in ``first()`` buffers, which forces a sort-based
+    aggregate for string columns. Callers filter and project first so that only the needed
+    fields travel through the shuffle.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.distinct()
 
 
 def line_table(
@@ -48,7 +66,7 @@ def line_table(
 
     ``dedupe=None`` de-duplicates unless the table is known to be replay-free.
     """
-    lines = read_table(spark, data_dir, table).select("path", "offset", "value")
+    lines = spread(read_table(spark, data_dir, table).select("path", "offset", "value"))
     if dedupe is None:
         dedupe = table not in REPLAY_FREE_TABLES
     return distinct_lines(lines) if dedupe else lines
