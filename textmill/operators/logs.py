@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions import logs as L
 from textmill.operators.barrier import evaluate_once
+from textmill.operators.errors import keep_well_formed
 from textmill.operators.positions import rank_rows, with_group_position
 
 
@@ -58,9 +59,13 @@ def parse_access_lines(lines: DataFrame, zone: str = L.DEFAULT_ZONE) -> DataFram
     )
 
 
-def access_log_records(lines: DataFrame, zone: str = L.DEFAULT_ZONE) -> DataFrame:
-    """(path, offset, ip, ts, request, status, bytes) of the well-formed lines."""
-    return parse_access_lines(lines, zone).where("well_formed").select(
+def access_log_records(lines: DataFrame, zone: str = L.DEFAULT_ZONE, on_error: str = "drop") -> DataFrame:
+    """(path, offset, ip, ts, request, status, bytes) of the well-formed lines.
+
+    ``on_error='fail'`` stops the job at the first malformed line instead of dropping it.
+    """
+    parsed = parse_access_lines(lines, zone)
+    return keep_well_formed(parsed, "well_formed", "access log", on_error).select(
         "path", "offset", "ip", "ts", "request", "status", "bytes"
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.text import checked_sum, has_null, int64_tokens
 from textmill.operators.barrier import evaluate_once
+from textmill.operators.errors import keep_well_formed
 
 
 def parse_number_lines(lines: DataFrame) -> DataFrame:
@@ -21,9 +22,10 @@ def malformed_number_lines(lines: DataFrame) -> DataFrame:
     return parse_number_lines(lines).where("malformed").select("path", "offset", "value")
 
 
-def valid_numbers(lines: DataFrame) -> DataFrame:
-    """(path, offset, numbers) of the well-formed lines."""
-    return parse_number_lines(lines).where(~F.col("malformed")).select("path", "offset", "numbers")
+def valid_numbers(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """(path, offset, numbers) of the well-formed lines (``on_error='fail'`` raises instead)."""
+    parsed = parse_number_lines(lines).withColumn("_ok", ~F.col("malformed"))
+    return keep_well_formed(parsed, "_ok", "number", on_error).select("path", "offset", "numbers")
 
 
 def line_sums(lines: DataFrame) -> DataFrame:

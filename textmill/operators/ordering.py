@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.text import int32_or_null, tokens
 from textmill.operators.barrier import evaluate_once
+from textmill.operators.errors import keep_well_formed
 from textmill.operators.positions import with_position
 
 SEPARATOR = "-" * 48  # the line written before each group of the report
@@ -35,9 +36,11 @@ def parse_int_pairs(lines: DataFrame) -> DataFrame:
     return evaluate_once(parsed).where(~F.col("_blank")).drop("_blank")
 
 
-def int_pairs(lines: DataFrame) -> DataFrame:
-    """(path, offset, first, second) for readable lines with a token."""
-    return parse_int_pairs(lines).where(~F.col("malformed")).select("path", "offset", "first", "second")
+def int_pairs(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """(path, offset, first, second) for readable lines with a token (``on_error='fail'``
+    raises at the first unreadable line instead)."""
+    parsed = parse_int_pairs(lines).withColumn("_ok", ~F.col("malformed"))
+    return keep_well_formed(parsed, "_ok", "integer pair", on_error).select("path", "offset", "first", "second")
 
 
 def malformed_pair_lines(lines: DataFrame) -> DataFrame:

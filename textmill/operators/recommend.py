@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions import ratings as R
 from textmill.operators.barrier import evaluate_once
+from textmill.operators.errors import keep_well_formed
 from textmill.sources.lines import file_name
 
 
@@ -29,9 +30,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return evaluate_once(parsed.withColumn("valid", valid))
 
 
-def rating_records(lines: DataFrame) -> DataFrame:
-    """(path, offset, user_id, item_id, rating) of valid lines."""
-    return parse_rating_lines(lines).where("valid").select("path", "offset", "user_id", "item_id", "rating")
+def rating_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """(path, offset, user_id, item_id, rating) of valid lines (``on_error='fail'`` raises)."""
+    parsed = keep_well_formed(parse_rating_lines(lines), "valid", "rating", on_error)
+    return parsed.select("path", "offset", "user_id", "item_id", "rating")
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:
