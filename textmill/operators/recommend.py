@@ -80,18 +80,25 @@ def item_pairs(records: DataFrame) -> DataFrame:
 def cooccurrence(records_or_counts: DataFrame, counted: bool = False) -> DataFrame:
     """(item_id, other_item_id, n) with n = sum over users of m(u, i) x m(u, j).
 
-    Lines are first reduced to per-user item multiplicities; the self-join on the user then
-    emits one row per pair of a user's distinct items, and a partial aggregate combines
-    pairs inside each task before the shuffle. AQE splits the join for very active users.
+    Lines are first reduced to per-user item multiplicities. The matrix is symmetric, so
+    the self-join on the user keeps only pairs with i <= j (the join condition, so the other
+    half is never materialized), a partial aggregate combines pairs inside each task before
+    the shuffle, and each aggregated pair i < j is emitted in both orientations. AQE splits
+    the join for very active users.
     """
     m = records_or_counts if counted else multiplicities(records_or_counts)
     a = m.select("user_id", "item_id", F.col("m").alias("ma"))
-    b = m.select("user_id", F.col("item_id").alias("other_item_id"), F.col("m").alias("mb"))
-    return (
-        a.join(b, "user_id")
+    b = m.select(F.col("user_id").alias("_user"), F.col("item_id").alias("other_item_id"), F.col("m").alias("mb"))
+    upper = (
+        a.join(b, (F.col("user_id") == F.col("_user")) & (F.col("item_id") <= F.col("other_item_id")))
         .groupBy("item_id", "other_item_id")
         .agg(F.sum(F.col("ma") * F.col("mb")).alias("n"))
     )
+    i, j, n = F.col("item_id"), F.col("other_item_id"), F.col("n")
+    both = F.when(i == j, F.array(F.struct(i, j, n))).otherwise(
+        F.array(F.struct(i, j, n), F.struct(j.alias("item_id"), i.alias("other_item_id"), n))
+    )
+    return upper.select(F.inline(both))
 
 
 def cooccurrence_from_vectors(vectors: DataFrame, items: DataFrame | None = None) -> DataFrame:

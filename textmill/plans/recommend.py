@@ -17,7 +17,7 @@ from textmill.sources.sinks import commit_table, write_text_lines
 TABLE = "rating_lines"
 
 # The recommender's steps, in order; each one's output is a committed table.
-STEPS = ("rejected", "user_vectors", "cooccurrence", "partial_scores", "scores")
+STEPS = ("rejected", "ratings", "user_vectors", "cooccurrence", "partial_scores", "scores")
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def run_recommender(
 ) -> DataFrame | None:
     """The four-step recommender with every intermediate kept under ``work_dir``.
 
-    Steps: quarantine rejected lines; user vectors; co-occurrence counts (from the user
+    Steps: quarantine rejected lines; valid ratings, parsed and de-duplicated once; user
+    vectors; co-occurrence counts (from the user
     vectors, kept for the items the target users rated, which are the rows scoring reads);
     partial scores (scoring-file ratings joined to the counts); scores, also written as
     'user<TAB>item,score' text. A step whose table is already committed is
@@ -109,18 +110,24 @@ def run_recommender(
         return spark.read.parquet(path)
 
     lines = raw_lines(spark, data_dir)
-    valid = distinct_lines(ops.rating_records(lines))
-    target_ratings = ops.unique_ratings(ops.in_scoring_files(valid))
+
+    def valid() -> DataFrame:
+        return spark.read.parquet(f"{work}/ratings")
+
+    def target_ratings() -> DataFrame:
+        return ops.unique_ratings(ops.in_scoring_files(valid()))
+
     plan = [
         ("rejected", lambda: distinct_lines(ops.rejected_rating_lines(lines))),
-        ("user_vectors", lambda: ops.user_vectors(valid)),
+        ("ratings", lambda: distinct_lines(ops.rating_records(lines))),
+        ("user_vectors", lambda: ops.user_vectors(valid())),
         (
             "cooccurrence",
-            lambda: ops.cooccurrence_from_vectors(spark.read.parquet(f"{work}/user_vectors"), target_ratings),
+            lambda: ops.cooccurrence_from_vectors(spark.read.parquet(f"{work}/user_vectors"), target_ratings()),
         ),
         (
             "partial_scores",
-            lambda: ops.partial_scores(target_ratings, spark.read.parquet(f"{work}/cooccurrence")),
+            lambda: ops.partial_scores(target_ratings(), spark.read.parquet(f"{work}/cooccurrence")),
         ),
         ("scores", lambda: ops.sum_scores(spark.read.parquet(f"{work}/partial_scores"))),
     ]
