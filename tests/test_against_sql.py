@@ -40,6 +40,11 @@ CASES = {
         weather.station_yearly_max_temperature,
         weather.STATION_YEARLY_MAX_TEMPERATURE_SQL,
     ),
+    "station_yearly_mean_temperature": (
+        weather.station_yearly_mean_temperature,
+        weather.STATION_YEARLY_MEAN_TEMPERATURE_SQL,
+    ),
+    "hourly_page_views": (logs.hourly_page_views, logs.HOURLY_PAGE_VIEWS_SQL),
     "weather_quality_summary": (weather.weather_quality_summary, weather.WEATHER_QUALITY_SUMMARY_SQL),
     "duplicate_weather_reports": (weather.duplicate_weather_reports, weather.DUPLICATE_WEATHER_REPORTS_SQL),
     "late_weather_lines": (weather.late_weather_lines, weather.LATE_WEATHER_LINES_SQL),

@@ -159,6 +159,12 @@ def daily_unique_ips_approx(views: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def hourly_page_views(views: DataFrame) -> DataFrame:
+    """(window_start, page_views) per hour of written time."""
+    hours = views.select(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"))
+    return hours.groupBy("window_start").agg(F.count(F.lit(1)).alias("page_views"))
+
+
 def top_urls(views: DataFrame, n: int = 20) -> DataFrame:
     counts = views.groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
     order = [F.col("hits").desc(), F.col("url").asc()]

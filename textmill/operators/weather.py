@@ -48,12 +48,12 @@ def max_temperature(readings: DataFrame, keys: tuple[str, ...] = ("year",)) -> D
     return readings.groupBy(*keys).agg(F.max("temperature").alias("max_temperature"))
 
 
-def truncated_mean(readings: DataFrame) -> DataFrame:
-    """(year, avg_temperature): sum div count, truncated toward zero (-3.5 gives -3).
+def truncated_mean(readings: DataFrame, keys: tuple[str, ...] = ("year",)) -> DataFrame:
+    """(keys..., avg_temperature): sum div count, truncated toward zero (-3.5 gives -3).
 
     Sum and count are partial aggregates, merged after the shuffle.
     """
-    return readings.groupBy("year").agg(
+    return readings.groupBy(*keys).agg(
         F.expr("sum(temperature) div count(temperature)").cast("int").alias("avg_temperature")
     )
 

@@ -81,7 +81,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.file_inventory(tables)
 
 
-# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+# SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 FILE_INVENTORY_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS table_name, path, CAST(count(*) AS BIGINT) AS lines,

@@ -91,6 +91,11 @@ def daily_unique_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_unique_ips_approx(views)
 
 
+def hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per hour of written time (the batch form of the hourly stream)."""
+    return ops.hourly_page_views(page_views(spark, data_dir))
+
+
 def top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_urls(page_views(spark, data_dir))
 
@@ -119,7 +124,7 @@ def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_lines(records(spark, data_dir))
 
 
-# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+# SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _ACCESS_PARTS = r"""
     SELECT path, "offset", value, v,
            strpos(v, '- -') > 0 AS dashes,

@@ -56,7 +56,7 @@ def number_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.value_frequencies(number_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+# SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _PARSED_NUMBERS = r"""
     SELECT path, "offset", value, toks,
            coalesce(list_bool_or(list_transform(toks, lambda x:

@@ -53,7 +53,7 @@ def pair_secondary_sort_report(
     return report
 
 
-# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+# SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _PAIRS = r"""
     SELECT path, "offset", first, second FROM (
         SELECT path, "offset",

@@ -154,7 +154,7 @@ def recommendation_resume(spark: SparkSession, data_dir: str, work_dir: str | No
     return run_recommender(spark, data_dir, work_dir or new_run_dir(spark, "recommendation"))
 
 
-# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+# SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _RATINGS = r"""
     SELECT path, "offset", user_id, item_id, rating FROM (
         SELECT path, "offset",

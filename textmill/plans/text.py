@@ -60,7 +60,7 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.frequent_words_approx(text_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+# SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _TEXT_TOKENS = r"""
     SELECT path, "offset", regexp_extract_all(value, '[^ \t\n\r\f]+') AS toks
     FROM (SELECT DISTINCT path, "offset", value FROM text_lines)

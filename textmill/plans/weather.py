@@ -97,6 +97,12 @@ def station_yearly_max_temperature(spark: SparkSession, data_dir: str) -> DataFr
     return ops.max_temperature(readings, ("station", "year"))
 
 
+def station_yearly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truncated mean of present readings per station and year, each line counted once."""
+    readings = distinct_lines(ops.present_readings(ops.station_records(raw_lines(spark, data_dir))))
+    return ops.truncated_mean(readings, ("station", "year"))
+
+
 def weather_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.quality_summary(distinct_lines(records(spark, data_dir)))
 
@@ -113,7 +119,7 @@ def yearly_median_temperature_approx(spark: SparkSession, data_dir: str) -> Data
     return ops.median_approx(_present_once(spark, data_dir))
 
 
-# Reference SQL (DuckDB, over a view per table) stating what the jobs above return.
+# SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _WEATHER = r"""
     SELECT path, "offset", value,
            substr(value, 5, 11) AS station,
@@ -190,3 +196,8 @@ SELECT path, "offset", year, file_year FROM (
     SELECT *, regexp_extract(path, '(^|/)ncdc/([^/]+)/', 2) AS file_year FROM ({_WEATHER}))
 WHERE year <> file_year
 """
+
+STATION_YEARLY_MEAN_TEMPERATURE_SQL = f"""
+SELECT station, year, CAST(CAST(sum(temperature) AS BIGINT) // count(*) AS INTEGER) AS avg_temperature
+FROM ({_PRESENT}) GROUP BY station, year
+"""
