@@ -104,3 +104,19 @@ def test_daily_report(spark):
     ]
     got = sorted(tuple(r) for r in ops.daily_report(views(spark, rows)).collect())
     assert got == [("20260501", 3, 1, 2, 1), ("20260502", 1, 0, 1, 1)]
+
+
+def test_sessions_do_not_depend_on_chunk_size(spark, data_root):
+    from textmill.plans import logs as jobs
+
+    views = jobs.page_views(spark, f"{data_root}/sf0.01")
+    results = [sorted(tuple(r) for r in ops.sessions(views, chunk_seconds=c).collect()) for c in (60, 3600, 86400 * 40)]
+    assert results[0] == results[1] == results[2]
+
+
+def test_late_lines_do_not_depend_on_block_size(spark, data_root):
+    from textmill.plans import logs as jobs
+
+    records = jobs.records(spark, f"{data_root}/sf0.01")
+    results = [sorted(tuple(r) for r in ops.late_lines(records, b).collect()) for b in (200, 1 << 20, 1 << 40)]
+    assert results[0] == results[1] == results[2] and results[0]

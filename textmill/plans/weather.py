@@ -32,8 +32,8 @@ def _yearly_text(result: DataFrame, value_col: str, out: str) -> None:
     )
 
 
-def _kept(spark: SparkSession, data_dir: str, label: str, out_dir: str | None, result: DataFrame,
-          value_col: str) -> DataFrame:
+def _kept(spark: SparkSession, label: str, out_dir: str | None, result: DataFrame, value_col: str) -> DataFrame:
+    """Commit a yearly result, write it as 'year<TAB>value' lines in year order, return it."""
     out = out_dir or new_run_dir(spark, label)
     table = spark.read.parquet(commit_table(result, f"{out}/result"))
     _yearly_text(table, value_col, out)
@@ -51,14 +51,14 @@ def skipped_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_max_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Highest present reading per year, written as 'year<TAB>max' lines in year order."""
     result = ops.max_temperature(ops.present_readings(records(spark, data_dir)))
-    return _kept(spark, data_dir, "yearly_max_temperature", out_dir, result, "max_temperature")
+    return _kept(spark, "yearly_max_temperature", out_dir, result, "max_temperature")
 
 
 def yearly_mean_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Truncated mean of present readings per year, written as text lines in year order."""
     readings = distinct_lines(ops.present_readings(records(spark, data_dir)))
     result = ops.truncated_mean(readings)
-    return _kept(spark, data_dir, "yearly_mean_temperature", out_dir, result, "avg_temperature")
+    return _kept(spark, "yearly_mean_temperature", out_dir, result, "avg_temperature")
 
 
 def yearly_quality_mean_temperature(
@@ -67,7 +67,7 @@ def yearly_quality_mean_temperature(
     """Truncated mean of quality-passing readings per year, written as text lines."""
     readings = distinct_lines(ops.quality_readings(records(spark, data_dir)))
     result = ops.truncated_mean(readings)
-    return _kept(spark, data_dir, "yearly_quality_mean_temperature", out_dir, result, "avg_temperature")
+    return _kept(spark, "yearly_quality_mean_temperature", out_dir, result, "avg_temperature")
 
 
 def _present_once(spark: SparkSession, data_dir: str) -> DataFrame:
