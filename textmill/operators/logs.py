@@ -176,7 +176,8 @@ def top_urls(views: DataFrame, n: int = 20) -> DataFrame:
 def top_client_ips(records: DataFrame, n: int = 10) -> DataFrame:
     """(rank, ip, requests, share) over well-formed lines, static ones included."""
     counts = records.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
-    total = records.agg(F.count(F.lit(1))).scalar()
+    # The total comes from the per-ip counts, so both share one aggregation subtree.
+    total = counts.agg(F.sum("requests")).scalar()
     order = [F.col("requests").desc(), F.col("ip").asc()]
     top = rank_rows(counts.orderBy(*order).limit(n), order)
     return top.select(
