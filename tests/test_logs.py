@@ -120,3 +120,25 @@ def test_late_lines_do_not_depend_on_block_size(spark, data_root):
     records = jobs.records(spark, f"{data_root}/sf0.01")
     results = [sorted(tuple(r) for r in ops.late_lines(records, b).collect()) for b in (200, 1 << 20, 1 << 40)]
     assert results[0] == results[1] == results[2] and results[0]
+
+
+def test_cleaned_text_is_written_per_file_in_offset_order(spark, scratch):
+    import glob
+
+    from tests.lines import line_rows, write_table
+    from textmill.plans import logs as jobs
+
+    first = [f'10.0.0.{i} - - [01/May/2026:10:00:{i:02d} +0800] "GET /p{i} HTTP/1.1" 200 1' for i in range(30)]
+    second = [f'10.0.1.{i} - - [02/May/2026:10:00:{i:02d} +0800] "GET /q{i} HTTP/1.1" 200 1' for i in range(30)]
+    rows = line_rows(first, "logs/web00/a.log") + line_rows(second, "logs/web01/b.log")
+    rows = rows[::-1]  # stored in no particular order
+    data = write_table(spark, f"{scratch}/data", "access_lines", rows + rows[:5])  # and some replays
+    out = f"{scratch}/out"
+    jobs.access_log_cleaning(spark, data, out)
+    for name, lines in (("a.log", first), ("b.log", second)):
+        (folder,) = [f for f in glob.glob(f"{out}/text/path=*") if f.endswith(name)]
+        written = []
+        for part in sorted(glob.glob(f"{folder}/part-*")):
+            with open(part, encoding="utf-8") as f:
+                written += f.read().splitlines()
+        assert [w.split("\t ")[2] for w in written] == [line.split('"')[1][5:-9] for line in lines]
