@@ -142,3 +142,14 @@ def test_cleaned_text_is_written_per_file_in_offset_order(spark, scratch):
             with open(part, encoding="utf-8") as f:
                 written += f.read().splitlines()
         assert [w.split("\t ")[2] for w in written] == [line.split('"')[1][5:-9] for line in lines]
+
+
+def test_daily_unique_ips_estimate_within_five_percent(spark, data_root):
+    from textmill.plans import logs as jobs
+
+    data = f"{data_root}/sf0.01"
+    exact = {r.date: r.unique_ips for r in jobs.daily_unique_ips(spark, data).collect()}
+    approx = {r.date: r.unique_ips_approx for r in jobs.daily_unique_ips_approx(spark, data).collect()}
+    assert set(approx) == set(exact)
+    for date, n in exact.items():
+        assert abs(approx[date] - n) <= 0.05 * n

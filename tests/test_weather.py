@@ -60,3 +60,20 @@ def test_top_per_year_and_median(spark):
     assert got == [("1901", 1, 300), ("1901", 2, 50), ("1902", 1, -3), ("1902", 2, -4)]
     med = dict(tuple(r) for r in ops.median_approx(recs).collect())
     assert med["1901"] == 50 and med["1902"] in (-4, -3)
+
+
+def test_median_rank_error_within_one_percent(spark, data_root):
+    from textmill.plans import weather as jobs
+
+    data = f"{data_root}/sf0.01"
+    readings = {}
+    for r in jobs._present_once(spark, data).select("year", "temperature").collect():
+        readings.setdefault(r.year, []).append(r.temperature)
+    medians = {r.year: r.median_temperature for r in jobs.yearly_median_temperature_approx(spark, data).collect()}
+    assert set(medians) == set(readings)
+    for year, values in readings.items():
+        n, v = len(values), medians[year]
+        below = sum(1 for x in values if x < v)
+        at_most = sum(1 for x in values if x <= v)
+        assert v in values
+        assert below <= n / 2 + 0.01 * n and at_most >= n / 2 - 0.01 * n
