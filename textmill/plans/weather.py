@@ -7,7 +7,6 @@ shuffle carries a few small columns rather than whole lines; maxima skip it enti
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textmill.operators import weather as ops
 from textmill.session import new_run_dir
