@@ -73,3 +73,11 @@ def test_recommender_resumes_after_a_stop(spark, scratch):
     assert before == after
     assert resumed == fresh and resumed
     assert spark.read.text(f"{work}/scores_text").count() == len(fresh)
+
+
+def test_recommender_quarantines_rejected_lines(spark, scratch):
+    rows = line_rows(["user_id,item_id,rating", "1,10,5.0", "1,x,2"], "recommend/score-00.csv")
+    data = write_table(spark, f"{scratch}/data", "rating_lines", rows + rows[:1])
+    jobs.run_recommender(spark, data, f"{scratch}/work")
+    bad = sorted(r.value for r in jobs.quarantined_rating_lines(spark, f"{scratch}/work").collect())
+    assert bad == ["1,x,2", "user_id,item_id,rating"]

@@ -7,6 +7,7 @@ co-occurrence counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textmill.operators import recommend as ops
 from textmill.session import new_run_dir
@@ -17,7 +18,7 @@ from textmill.sources.sinks import commit_table, write_text_lines
 TABLE = "rating_lines"
 
 # The recommender's steps, in order; each one's output is a committed table.
-STEPS = ("rejected", "ratings", "user_vectors", "cooccurrence", "partial_scores", "scores")
+STEPS = ("parsed", "user_vectors", "cooccurrence", "partial_scores", "scores")
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,8 @@ def run_recommender(
 ) -> DataFrame | None:
     """The four-step recommender with every intermediate kept under ``work_dir``.
 
-    Steps: quarantine rejected lines; valid ratings, parsed and de-duplicated once; user
+    Steps: parse and de-duplicate the lines once into a table partitioned by validity (the
+    ``valid=false`` folder is the quarantine of rejected lines, with their text); user
     vectors; co-occurrence counts (from the user
     vectors, kept for the items the target users rated, which are the rows scoring reads);
     partial scores (scoring-file ratings joined to the counts); scores, also written as
@@ -103,37 +105,53 @@ def run_recommender(
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
     work = work_dir.rstrip("/")
 
-    def step(name: str, build) -> DataFrame:
+    def step(name: str, build, partition_by=None) -> DataFrame:
         path = f"{work}/{name}"
         if not files.is_committed(spark, path):
-            commit_table(build(), path)
+            commit_table(build(), path, partition_by=partition_by)
         return spark.read.parquet(path)
 
     lines = raw_lines(spark, data_dir)
 
+    def parsed() -> DataFrame:
+        rows = ops.parse_rating_lines(lines).select(
+            "path",
+            "offset",
+            F.when(~F.col("valid"), F.col("value")).alias("value"),
+            "user_id",
+            "item_id",
+            "rating",
+            "valid",
+        )
+        return distinct_lines(rows)
+
     def valid() -> DataFrame:
-        return spark.read.parquet(f"{work}/ratings")
+        table = spark.read.parquet(f"{work}/parsed")
+        return table.where(F.col("valid").cast("string") == "true").select(
+            "path", "offset", "user_id", "item_id", "rating"
+        )
 
     def target_ratings() -> DataFrame:
         return ops.unique_ratings(ops.in_scoring_files(valid()))
 
     plan = [
-        ("rejected", lambda: distinct_lines(ops.rejected_rating_lines(lines))),
-        ("ratings", lambda: distinct_lines(ops.rating_records(lines))),
-        ("user_vectors", lambda: ops.user_vectors(valid())),
+        ("parsed", parsed, ["valid"]),
+        ("user_vectors", lambda: ops.user_vectors(valid()), None),
         (
             "cooccurrence",
             lambda: ops.cooccurrence_from_vectors(spark.read.parquet(f"{work}/user_vectors"), target_ratings()),
+            None,
         ),
         (
             "partial_scores",
             lambda: ops.partial_scores(target_ratings(), spark.read.parquet(f"{work}/cooccurrence")),
+            None,
         ),
-        ("scores", lambda: ops.sum_scores(spark.read.parquet(f"{work}/partial_scores"))),
+        ("scores", lambda: ops.sum_scores(spark.read.parquet(f"{work}/partial_scores")), None),
     ]
     result = None
-    for name, build in plan:
-        result = step(name, build)
+    for name, build, partition_by in plan:
+        result = step(name, build, partition_by)
         if name == stop_after:
             return None
     text = f"{work}/scores_text"
@@ -144,6 +162,12 @@ def run_recommender(
     return result
 
 
+def quarantined_rating_lines(spark: SparkSession, work_dir: str) -> DataFrame:
+    """(path, offset, value) of the lines a ``run_recommender`` run rejected."""
+    table = spark.read.parquet(f"{work_dir.rstrip('/')}/parsed")
+    return table.where(F.col("valid").cast("string") == "false").select("path", "offset", "value")
+
+
 def item_recommendation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Scores for the users of the scoring files, with intermediates kept as tables."""
     return run_recommender(spark, data_dir, work_dir or new_run_dir(spark, "item_recommendation"))
