@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from textmill.llm.benchmark_overlap import find_items
 from textmill.llm.class_model import score_texts
+from textmill.llm.license_scan import scan_licenses
+from textmill.llm.line_rules import judge_texts
+from textmill.llm.near_copies import join_near_copies
 from textmill.llm.packing import pack_texts
+from textmill.llm.secret_ledger import scan_versions
 from textmill.llm.tables import remainder
 from textmill.llm.toxicity import learn, score_toxicity
 from textmill.sources.lines import read_table
@@ -62,3 +66,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(ids, 256).alias("items_sha256"), is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to, and how many it was linked with."""
+    return join_near_copies(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every text: counts of the basic kinds, a digest of their spans, and all spans."""
+    found = scan_versions(read_table(spark, data_dir, "documents"), ["doc_id"])
+    basic = F.filter("findings", lambda x: x["kind"].isin("assign", "access", "hex"))
+    count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(basic), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts for every text that its quality is judged by, and whether it is kept."""
+    return judge_texts(read_table(spark, data_dir, "documents"), ["doc_id"]).select("doc_id", "quality.*").drop("clean_text")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every text."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"), "notices")

@@ -126,3 +126,19 @@ def shingles(found: Words, size: int) -> Words:
     for k in range(size):
         total = total * _BASE + np.where(k < length, padded[begins + k], np.uint64(k + 1))
     return Words(mix(total), first)
+
+
+def byte_grams(texts: pa.Array, sizes: range) -> Words:
+    """Hashes of all runs of ``sizes`` bytes inside each text."""
+    data, at = buffers(texts)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * powers(len(data) or 1)[: len(data)], out=total[1:])
+    hashes, owner = [], []
+    text = np.repeat(np.arange(len(texts)), np.diff(at))
+    for size in sizes:
+        begin = np.flatnonzero(np.arange(len(data)) + size <= at[text + 1])
+        hashes.append(mix((total[begin + size] - total[begin]) * powers(len(data) or 1, True)[begin] + np.uint64(size)))
+        owner.append(text[begin])
+    hashes, owner = np.concatenate(hashes), np.concatenate(owner)
+    order = np.argsort(owner, kind="stable")
+    return Words(hashes[order], np.searchsorted(owner[order], np.arange(len(texts) + 1)))
