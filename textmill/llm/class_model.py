@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from textmill.llm.tables import written
 from textmill.llm.words import NOT_BLANK, buffers, chunks, words
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 END = np.uint64(0x5EED)
 #: Classes 0-63 hold rare words: 0 those never seen, b those seen 2**(b-1) to 2**b - 1 times.
 BANDS = 64
@@ -108,7 +108,7 @@ def _symbols(frequent: np.ndarray, band_tokens: np.ndarray, total: int, distinct
                 seen_as = np.where(common, BANDS + place, band)
                 left_out = np.where(common, BANDS + place, _band(np.maximum(counts - 1, 0)))
                 # Two numbers for each token: what it is scored as, and what it teaches.
-                symbols = np.stack([seen_as[tokens], left_out[tokens]]).astype("<u4")
+                symbols = np.stack([seen_as.astype("<u2")[tokens], left_out.astype("<u2")[tokens]])
                 arrays = [
                     batch.column("ids").slice(i, 1), batch.column("held_out").slice(i, 1), batch.column("sizes").slice(i, 1),
                     _lists(_sums((counts > 0)[tokens].astype(np.int64), sizes), pa.int64()),
@@ -122,7 +122,7 @@ def _symbols(frequent: np.ndarray, band_tokens: np.ndarray, total: int, distinct
 
 def _stream(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sizes of a block's texts, and its two rows of symbols."""
-    seen_as, left_out = np.frombuffer(batch.column("symbols")[i].as_buffer(), "<u4").reshape(2, -1)
+    seen_as, left_out = np.frombuffer(batch.column("symbols")[i].as_buffer(), "<u2").reshape(2, -1)
     return _values(batch.column("sizes"), i), seen_as, left_out
 
 
@@ -133,22 +133,22 @@ def _before(symbols: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
-def _pairs(end: int, keep: int = 1 << 22):
+def _pairs(end: int, keep: int = 1 << 20):
     """Counts of neighbouring symbols in training texts, added up within a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(counts)], ["a", "b", "n"])
+                [pa.array((keys >> 16).astype(np.int64)), pa.array((keys & 0xFFFF).astype(np.int64)), pa.array(counts)], ["a", "b", "n"])
 
         for batch in batches:
             for i in range(len(batch)):
                 sizes, seen_as, left_out = _stream(batch, i)
                 taught = np.repeat(~_values(batch.column("held_out"), i).astype(bool), sizes)
-                before = _before(seen_as, sizes, end).astype(np.int64)
-                more, n = np.unique((before << 32 | left_out)[taught], return_counts=True)
+                before = _before(seen_as, sizes, end)[taught].astype(np.uint32)
+                more, n = np.unique(before << np.uint32(16) | left_out[taught], return_counts=True)
                 keys, where = np.unique(np.concatenate([keys, more]), return_inverse=True)
                 counts = np.bincount(where, np.concatenate([counts, n]), len(keys)).astype(np.int64)
                 if len(keys) > keep:
@@ -232,7 +232,8 @@ def score_texts(
     """Log10 probability of each text under a model learned from the texts not ``held_out``.
 
     Words are lower-cased (A-Z) and cut at ASCII blanks. ``inertia`` is the weight, in tokens,
-    of a class's overall share against what was seen after the class before it.
+    of a class's overall share against what was seen after the class before it. ``min_share`` is
+    at least 1 / 65,000, so that a word's place among the frequent ones takes two bytes.
 
     Returns a row for each row of ``docs`` (which has ``doc_id`` and ``text``): ``doc_id``,
     ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
