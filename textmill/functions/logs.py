@@ -31,7 +31,7 @@ _TIME_SHAPE = (
 
 def strip_bom(value: Column) -> Column:
     """Drop one leading U+FEFF."""
-    return F.when(value.startswith("\ufeff"), F.substring(value, 2, 1 << 30)).otherwise(value)
+    return F.when(value.startswith("\ufeff"), F.substring(value, F.lit(2), F.length(value))).otherwise(value)
 
 
 def has_ident_dashes(line: Column) -> Column:
@@ -46,7 +46,7 @@ def client_ip(line: Column) -> Column:
 def time_text(line: Column, zone: str = DEFAULT_ZONE) -> Column:
     """Text between the first '[' and the first '<zone>]' after it, trimmed ('' if absent)."""
     opening = F.instr(line, "[")
-    rest = F.substring(line, opening + 1, 1 << 30)
+    rest = F.substring(line, opening + 1, F.length(line))
     closing = F.instr(rest, zone + "]")
     inside = F.substring(rest, 1, closing - 1)
     return F.when((opening > 0) & (closing > 0), F.trim(inside)).otherwise(F.lit(""))
@@ -99,7 +99,7 @@ def request(line: Column) -> Column:
 
 def trailer_fields(line: Column) -> Column:
     """The space-separated fields after the last double quote."""
-    return F.split(F.trim(F.substring(line, last_quote(line) + 1, 1 << 30)), " ")
+    return F.split(F.trim(F.substring(line, last_quote(line) + 1, F.length(line))), " ")
 
 
 def is_static(request_col: Column, targets: tuple[str, ...] = STATIC_TARGETS) -> Column:
@@ -115,7 +115,8 @@ def url(request_col: Column) -> Column:
 
 
 def compact_time(ts: Column) -> Column:
-    return F.date_format(ts, "yyyyMMddHHmmss")
+    """The written time as yyyyMMddHHmmss, whatever the session's time zone."""
+    return F.translate(F.substring(ts.cast("string"), 1, 19), "-: ", "")
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -20,4 +20,6 @@ def integer_field(field: Column) -> Column:
 
 
 def decimal_field(field: Column) -> Column:
-    return F.when(field.rlike(DECIMAL), field.try_cast("double"))
+    """The number, or null if the field is none or too large for a double."""
+    value = field.try_cast("double")
+    return F.when(field.rlike(DECIMAL) & (F.abs(value) < float("inf")), value)

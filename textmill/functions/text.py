@@ -38,6 +38,6 @@ def has_null(values: Column) -> Column:
     return F.exists(values, lambda v: v.isNull())
 
 
-def checked_sum(values: Column) -> Column:
-    """Sum of a bigint array, 0 when empty; overflow raises under ANSI arithmetic."""
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+def exact_sum(values: Column) -> Column:
+    """Sum of a bigint array, 0 when empty, as a decimal that no order of terms overflows."""
+    return F.aggregate(values, F.lit(0).cast("decimal(28,0)"), lambda acc, v: (acc + v).cast("decimal(28,0)"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions import logs as L
@@ -32,7 +32,7 @@ def parse_access_lines(lines: DataFrame, zone: str = L.DEFAULT_ZONE) -> DataFram
         L.has_ident_dashes(line).alias("_dashes"),
     )
     q1, q2 = F.col("_q1"), F.col("_q2")
-    fields = F.split(F.trim(F.substring(line, q2 + 1, 1 << 30)), " ")
+    fields = F.split(F.trim(F.substring(line, q2 + 1, F.length(line))), " ")
     parsed = located.select(
         "path",
         "offset",
@@ -99,14 +99,22 @@ def export_lines(clean: DataFrame) -> DataFrame:
 REGISTRATION_PREFIX = "member.php?mod=register"
 
 
+def is_registration(url: Column) -> Column:
+    return url.startswith(REGISTRATION_PREFIX)
+
+
 def _per_day_ip(views: DataFrame) -> DataFrame:
-    """(date, ip, views, registrations); partial aggregation absorbs very active clients."""
+    """(date, ip, views, registrations); partial aggregation absorbs very active clients.
+
+    ``views`` may hold the flag ``registration`` in place of the url.
+    """
+    registered = F.col("registration") if "registration" in views.columns else is_registration(F.col("url"))
     return (
         views.withColumn("date", F.substring("time", 1, 8))
         .groupBy("date", "ip")
         .agg(
             F.count(F.lit(1)).alias("views"),
-            F.count(F.when(F.col("url").startswith(REGISTRATION_PREFIX), 1)).alias("registrations"),
+            F.count(F.when(registered, 1)).alias("registrations"),
         )
     )
 
@@ -130,7 +138,7 @@ def daily_page_views(views: DataFrame) -> DataFrame:
 
 
 def daily_registrations(views: DataFrame) -> DataFrame:
-    regs = views.where(F.col("url").startswith(REGISTRATION_PREFIX))
+    regs = views.where(is_registration(F.col("url")))
     return (
         regs.withColumn("date", F.substring("time", 1, 8))
         .groupBy("date")
@@ -145,7 +153,9 @@ def daily_unique_ips(views: DataFrame) -> DataFrame:
 
 
 def daily_bounce_ips(views: DataFrame) -> DataFrame:
-    return _per_day_ip(views).groupBy("date").agg(
+    """Clients with a single view on a day."""
+    per = views.groupBy(F.substring("time", 1, 8).alias("date"), "ip").agg(F.count(F.lit(1)).alias("views"))
+    return per.groupBy("date").agg(
         F.count(F.when(F.col("views") == 1, 1)).alias("bounce_ips")
     )
 
@@ -161,7 +171,7 @@ def daily_unique_ips_approx(views: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def hourly_page_views(views: DataFrame) -> DataFrame:
     """(window_start, page_views) per hour of written time."""
-    hours = views.select(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"))
+    hours = views.select(F.window("ts", "1 hour")["start"].alias("window_start"))
     return hours.groupBy("window_start").agg(F.count(F.lit(1)).alias("page_views"))
 
 
@@ -190,15 +200,18 @@ def top_client_ips(records: DataFrame, n: int = 10) -> DataFrame:
 
 def status_counts_by_day(records: DataFrame) -> DataFrame:
     return (
-        records.withColumn("date", F.date_format("ts", "yyyyMMdd"))
+        records.withColumn("date", F.substring(L.compact_time(F.col("ts")), 1, 8))
         .groupBy("date", "status")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
 
 
 def bytes_served_by_ip(records: DataFrame) -> DataFrame:
-    """(ip, requests, total_bytes); byte fields that are not digits ('-') count 0."""
-    size = F.when(F.col("bytes").rlike(r"\A[0-9]+\z"), F.col("bytes").try_cast("bigint"))
+    """(ip, requests, total_bytes); byte fields that are not digits ('-') count 0.
+
+    A total beyond 64 bits fails the job.
+    """
+    size = F.when(F.col("bytes").rlike(r"\A[0-9]+\z"), F.col("bytes").cast("decimal(38,0)"))
     return records.groupBy("ip").agg(
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("total_bytes"),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.functions.text import checked_sum, has_null, int64_tokens
+from textmill.functions.text import exact_sum, has_null, int64_tokens
 from textmill.operators.barrier import evaluate_once
 from textmill.operators.errors import keep_well_formed
 
@@ -28,11 +28,19 @@ def valid_numbers(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     return keep_well_formed(parsed, "_ok", "number", on_error).select("path", "offset", "numbers")
 
 
+def _exact_line_sums(lines: DataFrame) -> DataFrame:
+    return valid_numbers(lines).select("path", "offset", exact_sum(F.col("numbers")).alias("line_sum"))
+
+
 def line_sums(lines: DataFrame) -> DataFrame:
     """(path, offset, line_sum) per well-formed line; 0 for a line without tokens."""
-    return valid_numbers(lines).select(
-        "path", "offset", checked_sum(F.col("numbers")).alias("line_sum")
-    )
+    return _exact_line_sums(lines).withColumn("line_sum", F.col("line_sum").cast("bigint"))
+
+
+def total(values: Column) -> Column:
+    """Sum as bigint. Terms are added as decimals, so only the total itself can leave the 64-bit
+    range, which fails the job."""
+    return F.sum(values.cast("decimal(28,0)")).cast("bigint")
 
 
 def _one_total(totals: DataFrame) -> DataFrame:
@@ -43,16 +51,16 @@ def _one_total(totals: DataFrame) -> DataFrame:
 def sum_numbers(lines: DataFrame) -> DataFrame:
     """One row ``total``: every integer token added, token by token.
 
-    No row when no well-formed line has a token. Sums are bigint under ANSI arithmetic,
-    so leaving the 64-bit range fails the job instead of wrapping.
+    No row when no well-formed line has a token. A total outside the 64-bit range fails the
+    job instead of wrapping.
     """
     values = valid_numbers(lines).select(F.explode("numbers").alias("v"))
-    return _one_total(values.agg(F.sum("v").alias("total")))
+    return _one_total(values.agg(total(F.col("v")).alias("total")))
 
 
 def sum_by_line(lines: DataFrame) -> DataFrame:
     """One row ``total``: the sum of per-line subtotals (0 if lines exist but hold no token)."""
-    return _one_total(line_sums(lines).agg(F.sum("line_sum").alias("total")))
+    return _one_total(_exact_line_sums(lines).agg(total(F.col("line_sum")).alias("total")))
 
 
 def value_frequencies(lines: DataFrame) -> DataFrame:
@@ -64,4 +72,4 @@ def value_frequencies(lines: DataFrame) -> DataFrame:
 def sum_by_frequency(lines: DataFrame) -> DataFrame:
     """One row ``total``: the sum over distinct values of value x frequency."""
     freq = value_frequencies(lines)
-    return _one_total(freq.agg(F.sum(F.col("value") * F.col("frequency")).alias("total")))
+    return _one_total(freq.agg(F.sum(F.col("value").cast("decimal(19,0)") * F.col("frequency").cast("decimal(18,0)")).cast("bigint").alias("total")))

@@ -188,13 +188,14 @@ def recommend(records: DataFrame, targets: DataFrame | None = None) -> DataFrame
     return sum_scores(partial_scores(target_ratings, cooc))
 
 
-def top_unrated(scores: DataFrame, records: DataFrame, n: int = 10) -> DataFrame:
+def top_unrated(scores: DataFrame, records: DataFrame, n: int = 10, targets: DataFrame | None = None) -> DataFrame:
     """(user_id, rank, item_id, score): each user's n best items they have not rated.
 
     Only the scored users' rated items are needed, so those are semi-joined to the scored
-    users before the anti-join instead of shuffling every user's pairs.
+    users before the anti-join instead of shuffling every user's pairs. ``targets``, the ratings
+    that were scored, names these users without computing the scores a second time.
     """
-    users = scores.select("user_id").distinct()
+    users = (targets if targets is not None else scores).select("user_id").distinct()
     rated = records.select("user_id", "item_id").join(users, "user_id", "left_semi").distinct()
     unrated = scores.join(rated, ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())

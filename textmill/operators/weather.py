@@ -115,12 +115,12 @@ def quality_summary(records: DataFrame) -> DataFrame:
 def duplicate_reports(lines: DataFrame) -> DataFrame:
     """(station, observed, lines): observations written on two or more distinct lines.
 
-    Input lines must already be counted once per (path, offset).
+    Only station and time cross the shuffle that counts a replayed line once.
     """
     v = F.col("value")
     obs = lines.where(W.is_usable(v)).select(
-        W.station(v).alias("station"), W.observed(v).alias("observed")
-    )
+        "path", "offset", W.station(v).alias("station"), W.observed(v).alias("observed")
+    ).distinct()
     return (
         obs.groupBy("station", "observed")
         .agg(F.count(F.lit(1)).alias("lines"))

@@ -6,7 +6,7 @@ shuffle carries only the parsed fields a job needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import logs as ops
@@ -21,14 +21,24 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_table(spark, data_dir, TABLE, dedupe=False)
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-formed lines, each counted once."""
-    return distinct_lines(ops.access_log_records(raw_lines(spark, data_dir)))
+def records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Well-formed lines, each counted once.
 
+    With ``columns``, only these and the line's name cross the shuffle that drops copies.
+    """
+    parsed = ops.access_log_records(raw_lines(spark, data_dir))
+    return distinct_lines(parsed.select("path", "offset", *columns) if columns else parsed)
 
-def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned non-static requests, each line counted once."""
-    return distinct_lines(ops.clean_access_log(ops.access_log_records(raw_lines(spark, data_dir))))
+
+def all_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned non-static requests; a replayed line occurs again."""
+    return ops.clean_access_log(ops.access_log_records(raw_lines(spark, data_dir)))
+
+
+def page_views(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+    """Cleaned non-static requests, each line counted once; ``columns`` as for ``records``."""
+    views = all_views(spark, data_dir)
+    return distinct_lines(views.select("path", "offset", *columns) if columns else views)
 
 
 def access_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +70,12 @@ def access_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_page_views(page_views(spark, data_dir))
+    return ops.daily_page_views(page_views(spark, data_dir, "time"))
 
 
 def daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_registrations(page_views(spark, data_dir))
+    registered = all_views(spark, data_dir).where(ops.is_registration(F.col("url")))
+    return ops.daily_registrations(distinct_lines(registered.select("path", "offset", "time", "url")))
 
 
 def daily_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +84,14 @@ def daily_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_bounce_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_bounce_ips(page_views(spark, data_dir))
+    return ops.daily_bounce_ips(page_views(spark, data_dir, "ip", "time"))
 
 
 def daily_log_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily traffic report, written as a table partitioned by date."""
     out = out_dir or new_run_dir(spark, "daily_log_report")
-    report = ops.daily_report(page_views(spark, data_dir))
+    registration = ops.is_registration(F.col("url")).alias("registration")
+    report = ops.daily_report(page_views(spark, data_dir, "ip", "time", registration))
     path = commit_table(report, f"{out}/report", partition_by=["date"])
     return spark.read.parquet(path).select(
         F.col("date").cast("string"), "page_views", "registrations", "unique_ips", "bounce_ips"
@@ -93,7 +105,7 @@ def daily_unique_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per hour of written time (the batch form of the hourly stream)."""
-    return ops.hourly_page_views(page_views(spark, data_dir))
+    return ops.hourly_page_views(page_views(spark, data_dir, "ts"))
 
 
 def top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,27 +113,27 @@ def top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_client_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.top_client_ips(records(spark, data_dir))
+    return ops.top_client_ips(records(spark, data_dir, "ip"))
 
 
 def status_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.status_counts_by_day(records(spark, data_dir))
+    return ops.status_counts_by_day(records(spark, data_dir, "ts", "status"))
 
 
 def bytes_served_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.bytes_served_by_ip(records(spark, data_dir))
+    return ops.bytes_served_by_ip(records(spark, data_dir, "ip", "bytes"))
 
 
 def sliding_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.sliding_request_counts(records(spark, data_dir))
+    return ops.sliding_request_counts(records(spark, data_dir, "ts"))
 
 
 def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.sessions(page_views(spark, data_dir))
+    return ops.sessions(page_views(spark, data_dir, "ip", "ts"))
 
 
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.late_lines(records(spark, data_dir))
+    return ops.late_lines(records(spark, data_dir, "ts"))
 
 
 # SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.

@@ -43,16 +43,27 @@ def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_lines(ops.rejected_rating_lines(raw_lines(spark, data_dir)))
 
 
-def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.user_vectors(records(spark, data_dir))
+def _with_text(table: DataFrame, lines, out: str) -> DataFrame:
+    """Commit a table, write its text lines from it, and return it."""
+    result = table.sparkSession.read.parquet(commit_table(table, f"{out}/table"))
+    write_text_lines(lines(result), f"{out}/text")
+    return result
+
+
+def user_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each user's rated items, also written as 'user<TAB>item:rating,item:rating' text."""
+    out = out_dir or new_run_dir(spark, "user_vectors")
+    return _with_text(ops.user_vectors(records(spark, data_dir)), ops.user_vector_lines, out)
 
 
 def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.item_pairs(records(spark, data_dir))
 
 
-def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.cooccurrence(records(spark, data_dir))
+def item_cooccurrence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often two items were rated by the same user, also written as 'i:j<TAB>n' text."""
+    out = out_dir or new_run_dir(spark, "item_cooccurrence")
+    return _with_text(ops.cooccurrence(records(spark, data_dir)), ops.cooccurrence_lines, out)
 
 
 def unique_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +82,8 @@ def recommendation_scores_all_users(spark: SparkSession, data_dir: str) -> DataF
 
 def top_recommendations_unrated(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     recs = records(spark, data_dir)
-    scores = ops.recommend(recs, ops.in_scoring_files(recs))
-    return ops.top_unrated(scores, recs, n)
+    scored = ops.in_scoring_files(recs)
+    return ops.top_unrated(ops.recommend(recs, scored), recs, n, scored)
 
 
 def top_cooccurring_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -88,14 +99,15 @@ def run_recommender(
     data_dir: str,
     work_dir: str,
     stop_after: str | None = None,
+    keep_partial_scores: bool = True,
 ) -> DataFrame | None:
     """The four-step recommender with every intermediate kept under ``work_dir``.
 
     Steps: parse and de-duplicate the lines once into a table partitioned by validity (the
     ``valid=false`` folder is the quarantine of rejected lines, with their text); user
-    vectors; co-occurrence counts (from the user
-    vectors, kept for the items the target users rated, which are the rows scoring reads);
-    partial scores (scoring-file ratings joined to the counts); scores, also written as
+    vectors; co-occurrence counts of all items (from the user vectors);
+    partial scores (scoring-file ratings joined to the counts; the largest table, which
+    ``keep_partial_scores=False`` adds up without writing it); scores, also written as
     'user<TAB>item,score' text. A step whose table is already committed is
     reused, so a stopped run restarted with the same ``work_dir`` only redoes unfinished
     steps; an interrupted write leaves only a skipped attempt folder. ``stop_after`` ends
@@ -134,21 +146,26 @@ def run_recommender(
     def target_ratings() -> DataFrame:
         return ops.unique_ratings(ops.in_scoring_files(valid()))
 
+    def partial() -> DataFrame:
+        return ops.partial_scores(target_ratings(), spark.read.parquet(f"{work}/cooccurrence"))
+
     plan = [
         ("parsed", parsed, ["valid"]),
         ("user_vectors", lambda: ops.user_vectors(valid()), None),
         (
             "cooccurrence",
-            lambda: ops.cooccurrence_from_vectors(spark.read.parquet(f"{work}/user_vectors"), target_ratings()),
+            lambda: ops.cooccurrence_from_vectors(spark.read.parquet(f"{work}/user_vectors")),
             None,
         ),
+        ("partial_scores", partial, None),
         (
-            "partial_scores",
-            lambda: ops.partial_scores(target_ratings(), spark.read.parquet(f"{work}/cooccurrence")),
+            "scores",
+            lambda: ops.sum_scores(spark.read.parquet(f"{work}/partial_scores") if keep_partial_scores else partial()),
             None,
         ),
-        ("scores", lambda: ops.sum_scores(spark.read.parquet(f"{work}/partial_scores")), None),
     ]
+    if not keep_partial_scores:
+        plan = [x for x in plan if x[0] != "partial_scores"]
     result = None
     for name, build, partition_by in plan:
         result = step(name, build, partition_by)
@@ -158,7 +175,8 @@ def run_recommender(
     if not files.is_committed(spark, text):
         attempt = files.attempt_path(text)
         write_text_lines(ops.score_lines(result), attempt)
-        files.rename(spark, attempt, text)
+        if not files.rename(spark, attempt, text):
+            raise RuntimeError(f"could not commit {attempt} to {text}")
     return result
 
 
@@ -170,7 +188,7 @@ def quarantined_rating_lines(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def item_recommendation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Scores for the users of the scoring files, with intermediates kept as tables."""
-    return run_recommender(spark, data_dir, work_dir or new_run_dir(spark, "item_recommendation"))
+    return run_recommender(spark, data_dir, work_dir or new_run_dir(spark, "item_recommendation"), keep_partial_scores=False)
 
 
 def recommendation_resume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

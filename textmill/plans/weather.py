@@ -107,7 +107,7 @@ def weather_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.duplicate_reports(line_table(spark, data_dir, TABLE))
+    return ops.duplicate_reports(raw_lines(spark, data_dir))
 
 
 def late_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:

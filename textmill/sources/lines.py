@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 LINE_SCHEMA = "path string, offset bigint, value string"
 LINE_KEY = ["path", "offset"]
+SCAN_PARTITIONS = "spark.textmill.scanPartitions"
 
 # Tables whose feeds never replay lines: no row occurs twice, so they are read without the
 # de-duplicating shuffle.
@@ -29,18 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Redistribute a scan that yields fewer partitions than the session can run at once.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out to as many partitions as the session setting SCAN_PARTITIONS says.
 
-    A table stored as one large row group scans in a single task, so all the parsing fused
-    into the scan stage runs on one core. Below ``min_partitions`` (default: the session's
-    default parallelism) the rows are dealt round-robin to that many partitions; a scan
-    over many files already has enough splits and is left alone, with no extra shuffle.
+    A table stored as one large row group is read by a single task, which then parses all of
+    it. Whoever runs a job over such tables can set the number of partitions; by default rows
+    stay where they are read and are not shuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

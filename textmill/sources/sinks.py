@@ -57,15 +57,17 @@ def commit_table(
 
     The rows go to a fresh attempt folder that is renamed to ``path`` once Spark has
     committed it. A stopped run leaves only an attempt folder, which readers skip and a
-    restart never reads. Returns ``path``.
+    restart never reads. Raises before any work if ``path`` exists. Returns ``path``.
     """
     spark = df.sparkSession
+    if files.exists(spark, path):
+        raise FileExistsError(f"{path} exists; give each run a folder of its own")
     attempt = files.attempt_path(path)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(attempt)
-    if not files.rename(spark, attempt, path) and not files.is_committed(spark, path):
+    if not files.rename(spark, attempt, path):
         raise RuntimeError(f"could not commit {attempt} to {path}")
     return path
 

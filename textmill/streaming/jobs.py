@@ -76,7 +76,7 @@ def number_total_stream(
     parsed = number_ops.parse_number_lines(line_stream(spark, data_dir, "number_lines", max_files_per_trigger))
     quarantine = _start_append(parsed.where("malformed").select("path", "offset", "value"), work, "quarantine")
     values = parsed.where(~F.col("malformed")).select(F.explode("numbers").alias("v"))
-    totals = values.groupBy().agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("tokens"))
+    totals = values.groupBy().agg(number_ops.total(F.col("v")).alias("total"), F.count(F.lit(1)).alias("tokens"))
     run_to_end(_start_changes(totals, work, "totals"))
     run_to_end(quarantine)
     changes = read_batches(spark, f"{work}/totals", "total bigint, tokens bigint")
