@@ -128,8 +128,8 @@ def learn(docs: DataFrame, labels: DataFrame, teaches: Column, max_rows: int = 2
     chosen = labels.filter(teaches & F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").cast("double").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     # A side of at most max_rows rows.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").limit(max_rows)
-    table = rows.mapInArrow(_terms, "label double, terms array<int>").toArrow()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
+    table = rows.mapInArrow(_terms, "label double, terms array<int>").limit(max_rows).toArrow()
     terms = [x.values.to_numpy() for x in table["terms"]]
     return fit(terms, table["label"].to_numpy())
 
