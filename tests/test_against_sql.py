@@ -79,6 +79,7 @@ CASES = {
     "access_log_cleaning_stream": (streams.access_log_cleaning_stream, logs.ACCESS_LOG_CLEANING_SQL),
     "hourly_page_views_stream": (streams.hourly_page_views_stream, logs.HOURLY_PAGE_VIEWS_SQL),
     "ip_sessions_stream": (streams.ip_sessions_stream, logs.IP_SESSIONS_SQL),
+    "hourly_status_counts_stream": (streams.hourly_status_counts_stream, logs.HOURLY_STATUS_COUNTS_SQL),
     "rating_records": (recommend.rating_records, recommend.RATING_RECORDS_SQL),
     "rejected_rating_lines": (recommend.rejected_rating_lines, recommend.REJECTED_RATING_LINES_SQL),
     "user_vectors": (recommend.user_vectors, recommend.USER_VECTORS_SQL),
@@ -86,6 +87,7 @@ CASES = {
     "item_cooccurrence": (recommend.item_cooccurrence, recommend.ITEM_COOCCURRENCE_SQL),
     "unique_ratings": (recommend.unique_ratings, recommend.UNIQUE_RATINGS_SQL),
     "partial_scores": (recommend.partial_scores, recommend.PARTIAL_SCORES_SQL),
+    "item_recommendation_explain": (recommend.item_recommendation_explain, recommend.ITEM_RECOMMENDATION_EXPLAIN_SQL),
     "item_recommendation": (recommend.item_recommendation, recommend.ITEM_RECOMMENDATION_SQL),
     "recommendation_resume": (recommend.recommendation_resume, recommend.ITEM_RECOMMENDATION_SQL),
     "recommendation_scores_all_users": (

@@ -79,3 +79,12 @@ def test_recommender_texts_and_whole_matrix(spark, data_root, scratch):
     recommend_jobs.item_recommendation(spark, data, f"{scratch}/r")
     kept = spark.read.parquet(f"{scratch}/r/cooccurrence")
     assert sorted(kept.collect()) == sorted(matrix.collect())
+
+
+def test_hourly_status_stream_equals_the_daily_counts(spark, data_root):
+    from textmill.streaming.jobs import hourly_status_counts_stream
+
+    data = f"{data_root}/sf0.001"
+    hourly = hourly_status_counts_stream(spark, data).selectExpr("date_format(window_start, 'yyyyMMdd') date", "status", "requests")
+    daily = log_jobs.status_counts_by_day(spark, data)
+    assert sorted(hourly.groupBy("date", "status").sum("requests").collect()) == sorted(daily.select("date", "status", "requests").collect())

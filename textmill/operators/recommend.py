@@ -142,6 +142,19 @@ def sum_scores(partials: DataFrame) -> DataFrame:
     return partials.groupBy("user_id", "item_id").agg(F.sum("partial").alias("score"))
 
 
+def explain_scores(partials: DataFrame, n: int = 3) -> DataFrame:
+    """(user_id, item_id, rank, rated_item_id, contribution, score): the ``n`` rated items that
+    add most to each score, the smaller item first where two add the same.
+
+    Spark drops all but the first ``n`` of a group in each task before the window's shuffle.
+    """
+    w = Window.partitionBy("user_id", "item_id").orderBy(F.col("partial").desc(), F.col("rated_item_id"))
+    top = partials.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return top.join(sum_scores(partials), ["user_id", "item_id"]).select(
+        "user_id", "item_id", F.col("rank").cast("int"), "rated_item_id", F.col("partial").alias("contribution"), "score"
+    )
+
+
 def score_lines(scores: DataFrame) -> DataFrame:
     """'user<TAB>item,score' text."""
     return scores.select(

@@ -233,6 +233,11 @@ SELECT strftime(ts, '%Y%m%d') AS date, status, CAST(count(*) AS BIGINT) AS reque
 FROM ({ACCESS_LOG_RECORDS_SQL}) GROUP BY 1, 2
 """
 
+HOURLY_STATUS_COUNTS_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, status, count(*) AS requests
+FROM ({ACCESS_LOG_RECORDS_SQL}) GROUP BY 1, 2
+"""
+
 BYTES_SERVED_BY_IP_SQL = f"""
 SELECT ip, CAST(count(*) AS BIGINT) AS requests,
        CAST(coalesce(sum(CASE WHEN regexp_full_match(bytes, '[0-9]+') THEN TRY_CAST(bytes AS BIGINT) END), 0)

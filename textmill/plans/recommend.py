@@ -76,6 +76,11 @@ def partial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.partial_scores(t, cooc)
 
 
+def item_recommendation_explain(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Why an item is recommended: the user's rated items that contribute most to its score."""
+    return ops.explain_scores(partial_scores(spark, data_dir), n)
+
+
 def recommendation_scores_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.recommend(records(spark, data_dir))
 
@@ -250,6 +255,13 @@ ITEM_RECOMMENDATION_SQL = f"""
 SELECT user_id, item_id, sum(partial) AS score FROM ({PARTIAL_SCORES_SQL}) GROUP BY 1, 2
 """
 
+ITEM_RECOMMENDATION_EXPLAIN_SQL = f"""
+SELECT user_id, item_id,
+       CAST(row_number() OVER (PARTITION BY user_id, item_id ORDER BY partial DESC, rated_item_id) AS INTEGER) AS rank,
+       rated_item_id, partial AS contribution, sum(partial) OVER (PARTITION BY user_id, item_id) AS score
+FROM ({PARTIAL_SCORES_SQL}) QUALIFY rank <= 3
+"""
+
 RECOMMENDATION_SCORES_ALL_USERS_SQL = f"""
 SELECT t.user_id, c.other_item_id AS item_id, sum(t.rating * c.n) AS score
 FROM ({UNIQUE_RATINGS_SQL}) t JOIN ({ITEM_COOCCURRENCE_SQL}) c ON c.item_id = t.item_id GROUP BY 1, 2

@@ -154,6 +154,21 @@ def hourly_page_views_stream(
     return latest_per_key(changes, ["window_start"], ["page_views"])
 
 
+def hourly_status_counts_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Well-formed requests per hour of written time and status, static ones included."""
+    work = work_dir or new_run_dir(spark, "hourly_status_counts_stream")
+    requests = _access_records(spark, data_dir, max_files_per_trigger).where("well_formed")
+    once = requests.select("path", "offset", "ts", "status").dropDuplicates(LINE_KEY)
+    hourly = once.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "status").agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+    run_to_end(_start_changes(hourly, work, "hourly"))
+    changes = read_batches(spark, f"{work}/hourly", "window_start timestamp_ntz, status string, requests bigint")
+    return latest_per_key(changes, ["window_start", "status"], ["requests"])
+
+
 SESSION_SCHEMA = "ip string, session_start timestamp_ntz, session_end timestamp_ntz, page_views bigint"
 SESSION_STATE = "starts array<bigint>, ends array<bigint>, views array<bigint>"
 
