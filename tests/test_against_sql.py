@@ -100,6 +100,13 @@ CASES = {
     ),
     "top_cooccurring_items": (recommend.top_cooccurring_items, recommend.TOP_COOCCURRING_ITEMS_SQL),
     "item_rating_counts": (recommend.item_rating_counts, recommend.ITEM_RATING_COUNTS_SQL),
+    "word_tfidf_by_file": (text.word_tfidf_by_file, text.WORD_TFIDF_BY_FILE_SQL),
+    "station_monthly_anomalies": (weather.station_monthly_anomalies, weather.STATION_MONTHLY_ANOMALIES_SQL),
+    "yearly_temperature_report": (weather.yearly_temperature_report, weather.YEARLY_TEMPERATURE_REPORT_SQL),
+    "page_transitions": (logs.page_transitions, logs.PAGE_TRANSITIONS_SQL),
+    "visitor_retention": (logs.visitor_retention, logs.VISITOR_RETENTION_SQL),
+    "thread_activity": (logs.thread_activity, logs.THREAD_ACTIVITY_SQL),
+    "recommendation_holdout_evaluation": (recommend.recommendation_holdout_evaluation, recommend.RECOMMENDATION_HOLDOUT_EVALUATION_SQL),
     "file_inventory": (custom.file_inventory, custom.FILE_INVENTORY_SQL),
 }
 

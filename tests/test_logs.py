@@ -153,3 +153,39 @@ def test_daily_unique_ips_estimate_within_five_percent(spark, data_root):
     assert set(approx) == set(exact)
     for date, n in exact.items():
         assert abs(approx[date] - n) <= 0.05 * n
+
+
+def request(ip: str, time: str, text: str) -> str:
+    """A made-up log line of 1 or 2 May 2026."""
+    return f'{ip} - - [{time} +0800] "{text}" 200 10'
+
+
+FORUM_VISITS = [
+    request("192.0.2.1", "01/May/2026:10:40:00", "GET /forum.php?mod=a&x=1 HTTP/1.1"),
+    request("192.0.2.1", "01/May/2026:11:10:00", "GET /home.php HTTP/1.1"),  # the next hour, 30 minutes later
+    request("192.0.2.1", "01/May/2026:11:40:01", "GET /forum.php?mod=a&x=2 HTTP/1.1"),  # one second too late
+    request("192.0.2.1", "01/May/2026:11:40:01", "GET /home.php HTTP/1.1"),  # same time, later offset
+    request("192.0.2.2", "02/May/2026:09:00:00", "GET /home.php HTTP/1.1"),
+    request("192.0.2.1", "02/May/2026:09:00:00", "GET /static/a.png HTTP/1.1"),
+    request("192.0.2.1", "03/May/2026:09:00:00", "GET /home.php HTTP/1.1"),
+]
+
+
+def test_transitions_and_retention(spark):
+    views = ops.clean_access_log(ops.access_log_records(line_df(spark, FORUM_VISITS)))
+    assert sorted(tuple(r) for r in ops.page_transitions(views).collect()) == [("forum.php?mod=a", "home.php", 2)]
+    assert sorted(tuple(r) for r in ops.visitor_retention(views).collect()) == [
+        ("20260501", 0, 1), ("20260501", 2, 1), ("20260502", 0, 1)]
+
+
+def test_thread_activity(spark):
+    lines = [
+        request("192.0.2.1", "01/May/2026:10:00:00", "GET /forum.php?mod=viewthread&tid=07&tid=8 HTTP/1.1"),
+        request("192.0.2.1", "01/May/2026:10:00:01", "GET /forum.php?mod=viewthread&tid=07 HTTP/1.1"),
+        request("192.0.2.2", "01/May/2026:10:00:02", "POST /forum.php?mod=post&action=reply&fid=2&tid=07 HTTP/1.1"),
+        request("192.0.2.2", "01/May/2026:10:00:03", "POST /forum.php?mod=post&action=reply&fid=2&tid=9 HTTP/1.1"),
+        request("192.0.2.2", "01/May/2026:10:00:04", "GET /forum.php?mod=viewthread&tid=x&tid=8 HTTP/1.1"),
+        request("192.0.2.2", "01/May/2026:10:00:05", "GET /forum.php?mod=forumdisplay&tid=8 HTTP/1.1"),
+    ]
+    requests = ops.thread_requests(ops.access_log_records(line_df(spark, lines)))
+    assert sorted(tuple(r) for r in ops.thread_activity(requests).collect()) == [("07", 2, 1, 1), ("9", 0, 0, 1)]

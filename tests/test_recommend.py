@@ -81,3 +81,15 @@ def test_recommender_quarantines_rejected_lines(spark, scratch):
     jobs.run_recommender(spark, data, f"{scratch}/work")
     bad = sorted(r.value for r in jobs.quarantined_rating_lines(spark, f"{scratch}/work").collect())
     assert bad == ["1,x,2", "user_id,item_id,rating"]
+
+
+def test_holdout_evaluation(spark, scratch):
+    history = ["2,10,2", "2,20,4", "2,30,4", "3,20,1", "3,30,1"]
+    scoring = ["1,10,5", "1,20,5", "4,40,2", "5,50,5", "5,20,1", "5,50,4"]
+    rows = line_rows(history, "recommend/u00.csv") + line_rows(scoring, "recommend/score-00.csv")
+    write_table(spark, scratch, "rating_lines", rows + rows[:2])
+    # Item 10 is hidden from user 1, for whom only 30 scores higher; nobody else has rated 50.
+    ranks = jobs.recommendation_holdout_evaluation(spark, scratch, f"{scratch}/out")
+    assert sorted(tuple(r) for r in ranks.collect()) == [(1, 10, 2), (5, 50, None)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/summary").collect()] == [(2, 0.5)]
+    assert "20:30\t2" in {r.value for r in spark.read.text(f"{scratch}/out/cooccurrence").collect()}

@@ -82,7 +82,7 @@ def test_frequent_words_summary_is_bounded_on_skewed_tokens(spark):
     # Many distinct rare words and one very common word, spread over several tasks.
     words = [f"w{i}" for i in range(30000)] + ["hot"] * 5000
     lines = spark.createDataFrame([(w,) for w in words], "value string").repartition(4)
-    got = {r.word: r.n_approx for r in ops.frequent_words_approx(lines, "value", 0.001, 0.0001).collect()}
+    got = {r.word: r.n_approx for r in ops.frequent_words_approx(ops.word_summaries(lines), 0.001, 0.0001).collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 5000) <= 0.0001 * len(words)
 
 
@@ -93,3 +93,12 @@ def test_flat_map_matches_built_in_tokens(spark, data_root):
     a = sorted(tuple(r) for r in custom.flat_map_udf(spark, data).collect())
     b = sorted(tuple(r) for r in jobs.word_tokens(spark, data).collect())
     assert a == b
+
+
+def test_tfidf_weights(spark):
+    import math
+
+    rows = [("a", 0, "x x y"), ("b", 0, "x"), ("c", 0, " ")]  # the blank file does not count
+    counts = ops.word_count_by_file(spark.createDataFrame(rows, "path string, offset bigint, value string"))
+    got = sorted(tuple(r) for r in ops.word_tfidf(counts).collect())
+    assert got == [("a", "x", 2, 2, 0.0), ("a", "y", 1, 1, math.log(2)), ("b", "x", 1, 2, 0.0)]

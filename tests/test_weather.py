@@ -77,3 +77,25 @@ def test_median_rank_error_within_one_percent(spark, data_root):
         at_most = sum(1 for x in values if x <= v)
         assert v in values
         assert below <= n / 2 + 0.01 * n and at_most >= n / 2 - 0.01 * n
+
+
+def test_monthly_anomalies_and_yearly_statistics(spark):
+    # Made-up readings of one station in January.
+    month = lambda year, signed, quality="1": "0" * 15 + year + "01" + "0" * 66 + signed + quality
+    lines = line_df(spark, [month("1901", "-0003"), month("1901", "-0004"), month("1902", "+0010"), month("1902", "-9999", "1"), month("1903", "+9999")])
+    assert table(ops.monthly_anomalies(ops.monthly_readings(lines)).collect()) == [
+        ("0" * 11, "1901", "01", -3, 1, -4), ("0" * 11, "1902", "01", 10, 1, 9)]
+    assert table(ops.yearly_statistics(ops.weather_records(lines)).where("year < '1903'").collect()) == [
+        ("1901", -3, -3, -3), ("1902", 10, 10, -4994)]
+    assert [tuple(r) for r in ops.yearly_statistics(ops.weather_records(lines)).where("year = '1903'").collect()] == [("1903", None, None, None)]
+
+
+def test_yearly_report_is_built_from_its_text(spark, scratch):
+    from tests.lines import line_rows, write_table
+    from textmill.plans.weather import yearly_temperature_report
+
+    only_passing = reading("1904", "-9999", "1")  # absent, but its quality passes
+    write_table(spark, scratch, "weather_lines", line_rows([*ROWS, only_passing]) + line_rows(ROWS[:1]))
+    report = yearly_temperature_report(spark, scratch, f"{scratch}/out")
+    assert table(report.collect()) == [("1901", 300, 97, 29), ("1902", -3, -3, -3), ("1904", None, None, -9999)]
+    assert [r.value for r in spark.read.text(f"{scratch}/out/max_temperature").collect()] == ["1901\t300", "1902\t-3"]

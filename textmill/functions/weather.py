@@ -35,6 +35,10 @@ def year(value: Column) -> Column:
     return F.substring(value, 16, 4)
 
 
+def month(value: Column) -> Column:
+    return F.substring(value, 20, 2)
+
+
 def quality(value: Column) -> Column:
     """The quality character, null on a line that ends before it."""
     return F.when(F.length(value) > MIN_LENGTH, F.substring(value, 93, 1))

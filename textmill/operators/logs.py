@@ -88,6 +88,18 @@ def clean_access_log(records: DataFrame, static_targets: tuple[str, ...] = L.STA
     )
 
 
+def cleaned_or_malformed(lines: DataFrame) -> DataFrame:
+    """(path, offset, ip, time, url, value) from one parse: page views, and malformed lines with
+    their text in ``value``, which is null for page views."""
+    parsed = parse_access_lines(lines)
+    ok = F.col("well_formed")
+    kept = parsed.where(~ok | ~L.is_static(F.col("request")))
+    shown = {"ip": F.col("ip"), "time": L.compact_time(F.col("ts")), "url": L.url(F.col("request"))}
+    return kept.select(
+        "path", "offset", *(F.when(ok, x).alias(name) for name, x in shown.items()), F.when(~ok, F.col("value")).alias("value")
+    )
+
+
 def export_lines(clean: DataFrame) -> DataFrame:
     """(path, line_no, value): 'ip<TAB> time<TAB> url' numbered by offset within each file."""
     rows = clean.select(
@@ -268,6 +280,71 @@ def sessions(
     )
 
 
+def page_transitions(views: DataFrame, gap_seconds: int = 30 * 60, chunk_seconds: int = 60 * 60) -> DataFrame:
+    """(from_page, to_page, transitions): pages that a client opens at most ``gap_seconds`` apart,
+    one directly after the other.
+
+    A page is the url before its first '&'; views of one time are ordered by path and offset.
+    Views are put in order inside (ip, chunk of ``chunk_seconds``), then the last view of each
+    chunk meets the first of the client's next one, so a very active client is spread over
+    many tasks.
+    """
+    t = views.select(
+        "ip", "path", "offset", L.epoch_seconds(F.col("ts")).alias("t"), F.substring_index("url", "&", 1).alias("page")
+    ).withColumn("chunk", F.floor(F.col("t") / chunk_seconds))
+    inside = Window.partitionBy("ip", "chunk").orderBy("t", "path", "offset")
+    steps = t.select(F.lag(F.struct("t", "page")).over(inside).alias("before"), F.struct("t", "page").alias("after"))
+    view = F.struct("t", "path", "offset", "page")
+    ends = t.groupBy("ip", "chunk").agg(F.min(view).alias("first"), F.max(view).alias("last"))
+    across = ends.select(
+        F.lag("last").over(Window.partitionBy("ip").orderBy("chunk")).alias("before"), F.col("first").alias("after")
+    ).select(*(F.struct(f"{x}.t", f"{x}.page").alias(x) for x in ("before", "after")))
+    near = steps.union(across).where(F.col("after.t") - F.col("before.t") <= gap_seconds)
+    return near.groupBy(F.col("before.page").alias("from_page"), F.col("after.page").alias("to_page")).agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+
+
+def visitor_retention(views: DataFrame) -> DataFrame:
+    """(first_date, days_after, ips): clients first seen on a date that view a page so many days later.
+
+    Views are reduced to one row per client and day first; repeated lines do not change it.
+    """
+    days = views.select("ip", F.to_date("ts").alias("day")).distinct()
+    seen = days.withColumn("first", F.min("day").over(Window.partitionBy("ip")))
+    return seen.groupBy(
+        F.date_format("first", "yyyyMMdd").alias("first_date"), F.date_diff("day", "first").alias("days_after")
+    ).agg(F.count(F.lit(1)).alias("ips"))
+
+
+THREAD_VIEW = "GET /forum.php?mod=viewthread&"
+THREAD_REPLY = "POST /forum.php?mod=post&action=reply&"
+
+
+def thread_requests(records: DataFrame) -> DataFrame:
+    """(path, offset, ip, thread_id, is_view) of requests that read a thread or reply to it.
+
+    The thread is named by the digits after the first '&tid='; without any the line is left out.
+    """
+    request = F.col("request")
+    asked = records.where(request.startswith(THREAD_VIEW) | request.startswith(THREAD_REPLY))
+    return asked.select(
+        "path", "offset", "ip", F.regexp_extract("request", r"(?s)\A.*?&tid=([0-9]*)", 1).alias("thread_id"),
+        request.startswith(THREAD_VIEW).alias("is_view"),
+    ).where("thread_id != ''")
+
+
+def thread_activity(requests: DataFrame) -> DataFrame:
+    """(thread_id, views, readers, replies) from ``thread_requests``; readers are distinct clients."""
+    per = requests.groupBy("thread_id", "ip").agg(
+        F.count(F.when(F.col("is_view"), 1)).alias("views"), F.count(F.when(~F.col("is_view"), 1)).alias("replies")
+    )
+    return per.groupBy("thread_id").agg(
+        F.sum("views").alias("views"), F.count(F.when(F.col("views") > 0, 1)).alias("readers"),
+        F.sum("replies").alias("replies"),
+    )
+
+
 def late_lines(records: DataFrame, block_bytes: int = 1 << 20) -> DataFrame:
     """(path, offset, lateness_seconds) of lines written before a line above them.
 

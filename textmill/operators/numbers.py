@@ -73,3 +73,23 @@ def sum_by_frequency(lines: DataFrame) -> DataFrame:
     """One row ``total``: the sum over distinct values of value x frequency."""
     freq = value_frequencies(lines)
     return _one_total(freq.agg(F.sum(F.col("value").cast("decimal(19,0)") * F.col("frequency").cast("decimal(18,0)")).cast("bigint").alias("total")))
+
+
+def totals_with_malformed(lines: DataFrame, way: str) -> DataFrame:
+    """(malformed, total): the total and the malformed lines from one parse of the input.
+
+    Each malformed line (path, offset, value) is a group of its own and all other lines form the
+    one whose ``malformed`` is null; tasks add up before the shuffle. ``way`` says what is added:
+    tokens, subtotals of lines, or distinct values times their frequency.
+    """
+    parsed = parse_number_lines(lines)
+    bad = F.when(F.col("malformed"), F.struct("path", "offset", "value")).alias("malformed")
+    numbers = F.when(~F.col("malformed"), F.col("numbers"))
+    if way == "line":
+        terms = parsed.select(bad, exact_sum(numbers).alias("v"))
+    else:
+        terms = parsed.select(bad, F.explode_outer(numbers).alias("v"))
+    if way == "frequency":
+        counts = terms.groupBy("malformed", "v").agg(F.count(F.lit(1)).alias("n"))
+        terms = counts.select("malformed", (F.col("v").cast("decimal(19,0)") * F.col("n").cast("decimal(18,0)")).alias("v"))
+    return terms.groupBy("malformed").agg(total(F.col("v")).alias("total"))

@@ -237,3 +237,33 @@ def item_rating_counts(records: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.avg("rating").alias("mean_rating"),
     )
+
+
+def best_rated(targets: DataFrame) -> DataFrame:
+    """(user_id, hidden_item_id): the best-rated item of users with two or more, the smaller one
+    of equally rated items. ``targets`` has one rating per user and item."""
+    best = F.max_by("item_id", F.struct("rating", (-F.col("item_id")).alias("_smaller")))
+    users = targets.groupBy("user_id").agg(best.alias("hidden_item_id"), F.count(F.lit(1)).alias("_items"))
+    return users.where("_items >= 2").drop("_items")
+
+
+def without_hidden(rows: DataFrame, hidden: DataFrame) -> DataFrame:
+    """Rows of (user_id, item_id, ...) that are not about a user's hidden item."""
+    names = hidden.select("user_id", F.col("hidden_item_id").alias("item_id"))
+    return rows.join(names, ["user_id", "item_id"], "left_anti")
+
+
+def hidden_ranks(scores: DataFrame, rated: DataFrame, hidden: DataFrame) -> DataFrame:
+    """(user_id, hidden_item_id, hidden_rank): where each hidden item stands among the user's
+    unrated items of a positive score; null if it has none.
+
+    The rank is one more than the number of better items, so no user's scores are sorted. ``scores``
+    are read twice; callers write them first.
+    """
+    own = scores.where("score > 0").join(hidden.withColumnRenamed("hidden_item_id", "item_id"), ["user_id", "item_id"]).select(
+        "user_id", F.col("item_id").alias("_hidden"), F.col("score").alias("_score"))
+    better = (F.col("score") > F.col("_score")) | ((F.col("score") == F.col("_score")) & (F.col("item_id") < F.col("_hidden")))
+    ahead = scores.join(own, "user_id").where(better).join(rated.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    n_ahead = ahead.groupBy("user_id").agg(F.count(F.lit(1)).alias("_ahead"))
+    ranks = own.join(n_ahead, "user_id", "left").select("user_id", (F.coalesce("_ahead", F.lit(0)) + 1).alias("hidden_rank"))
+    return hidden.join(ranks, "user_id", "left").select("user_id", "hidden_item_id", "hidden_rank")

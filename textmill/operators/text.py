@@ -39,6 +39,17 @@ def word_count_by_file(lines: DataFrame, col: str = "value") -> DataFrame:
     return words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_tfidf(counts: DataFrame) -> DataFrame:
+    """(path, word, n, files, weight) from (path, word, n): weight = n x ln(F / files).
+
+    ``files`` is how many files hold the word, F how many hold any. The number of files of a word
+    is joined back, so that words of every file are spread over many tasks by Spark's skew handling.
+    """
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = counts.select("path").distinct().agg(F.count(F.lit(1))).scalar()
+    return counts.join(files, "word").select("path", "word", "n", "files", (F.col("n") * F.ln(all_files / F.col("files"))).alias("weight"))
+
+
 def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     """(rank, word, n) for the ``n`` most frequent words; ties by word in byte order.
 
@@ -95,29 +106,24 @@ def _heavy_hitter_summaries(capacity: int):
     return summarize
 
 
-def frequent_words_approx(
-    lines: DataFrame,
-    col: str = "value",
-    support: float = 0.001,
-    error: float = 0.0001,
-) -> DataFrame:
+def word_summaries(lines: DataFrame, col: str = "value", error: float = 0.0001) -> DataFrame:
+    """(word, count, tokens): a bounded summary of the tokens of each task, in one pass.
+
+    A row with a null word holds the number of tokens that the task has read. Added up over the
+    tasks, a word's count misses less than ``error`` of all tokens.
+    """
+    words = lines.select(F.explode(tokens(F.col(col))).alias("token"))
+    return words.mapInPandas(_heavy_hitter_summaries(math.ceil(1.0 / error)), "word string, count bigint, tokens bigint")
+
+
+def frequent_words_approx(summaries: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """(word, n_approx) for every token with at least ``support`` of all occurrences.
 
-    One pass over the tokens with a bounded summary per task (``_heavy_hitter_summaries``);
-    the summaries are merged by summing counts per word, which keeps the total undercount of
-    any word below ``error`` x T. A word is reported when its merged count reaches
+    ``summaries`` come from ``word_summaries`` with the same ``error``. They are read twice, so
+    callers write them first. A word is reported when its added count reaches
     (support - error) x T, so every word at ``support`` appears and none below
     support - error does.
     """
-    capacity = int(math.ceil(1.0 / error))
-    words = lines.select(F.explode(tokens(F.col(col))).alias("token"))
-    summaries = words.mapInPandas(
-        _heavy_hitter_summaries(capacity), "word string, count bigint, tokens bigint"
-    )
-    merged = summaries.groupBy("word").agg(
-        F.sum("count").alias("n_approx"), F.sum("tokens").alias("tokens")
-    )
-    total = merged.agg(F.sum("tokens")).scalar()
-    return merged.where(
-        F.col("word").isNotNull() & (F.col("n_approx") >= F.lit(support - error) * total)
-    ).select("word", "n_approx")
+    total = summaries.agg(F.sum("tokens")).scalar()
+    merged = summaries.where("word is not null").groupBy("word").agg(F.sum("count").alias("n_approx"))
+    return merged.where(F.col("n_approx") >= F.lit(support - error) * total)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions import weather as W
@@ -58,6 +58,25 @@ def truncated_mean(readings: DataFrame, keys: tuple[str, ...] = ("year",)) -> Da
     )
 
 
+def among_largest(readings: DataFrame, n: int = 5) -> DataFrame:
+    """Readings not below the ``n``-th largest distinct temperature.
+
+    They hold the ``n`` largest readings, so copies of a line need to be dropped among these only.
+    """
+    largest = readings.select("temperature").distinct().orderBy(F.col("temperature").desc()).limit(n)
+    return readings.where(F.col("temperature") >= largest.agg(F.min("temperature")).scalar())
+
+
+def among_largest_per_year(readings: DataFrame, n: int = 5) -> DataFrame:
+    """The same for each year."""
+    w = Window.partitionBy("year").orderBy(F.col("temperature").desc())
+    distinct = readings.select("year", "temperature").distinct()
+    largest = distinct.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
+    return readings.join(largest.groupBy("year").agg(F.min("temperature").alias("_least")), "year").where(
+        F.col("temperature") >= F.col("_least")
+    ).drop("_least")
+
+
 def top_n(readings: DataFrame, n: int = 5, pad_zeros: bool = False) -> DataFrame:
     """(rank, temperature): the n largest readings, equal values kept as separate rows.
 
@@ -89,8 +108,8 @@ def top_n_per_year(readings: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def station_records(lines: DataFrame) -> DataFrame:
-    """Usable lines as (path, offset, station, year, temperature, quality)."""
+def station_records(lines: DataFrame, *more: Column) -> DataFrame:
+    """Usable lines as (path, offset, station, year, temperature, quality) and ``more`` columns."""
     v = F.col("value")
     return lines.where(W.is_usable(v)).select(
         "path",
@@ -99,6 +118,49 @@ def station_records(lines: DataFrame) -> DataFrame:
         W.year(v).alias("year"),
         W.temperature(v).alias("temperature"),
         W.quality(v).alias("quality"),
+        *more,
+    )
+
+
+def monthly_readings(lines: DataFrame) -> DataFrame:
+    """(path, offset, station, year, month, temperature) of the present readings."""
+    rows = station_records(lines, W.month(F.col("value")).alias("month"))
+    return present_readings(rows).select("path", "offset", "station", "year", "month", "temperature")
+
+
+def monthly_anomalies(readings: DataFrame) -> DataFrame:
+    """(station, year, month, mean_temperature, normal_temperature, anomaly).
+
+    The normal is the mean of a station's readings in that calendar month of all years. Both
+    means are truncated toward zero before they are subtracted. The normals are added up from
+    one sum per station and month, so readings are shuffled once.
+    """
+    sums = readings.groupBy("station", "year", "month").agg(F.sum("temperature").alias("total"), F.count("*").alias("n"))
+    years = Window.partitionBy("station", "month")
+    all_years = sums.select("*", F.sum("total").over(years).alias("all_total"), F.sum("n").over(years).alias("all_n"))
+    means = all_years.select(
+        "station", "year", "month", F.expr("total div n").cast("int").alias("mean_temperature"),
+        F.expr("all_total div all_n").cast("int").alias("normal_temperature"),
+    )
+    return means.withColumn("anomaly", F.col("mean_temperature") - F.col("normal_temperature"))
+
+
+def yearly_statistics(records: DataFrame) -> DataFrame:
+    """(year, max_temperature, avg_temperature, avg_quality_temperature) in one aggregation.
+
+    The first two are over present readings, the last over those whose quality passes; a
+    statistic without readings is null.
+    """
+    t = F.col("temperature")
+    present = F.when(W.is_present(t), t)
+    passing = F.when(W.passes_quality(t, F.col("quality")), t)
+    sums = records.groupBy("year").agg(
+        F.max(present).alias("max_temperature"), F.sum(present).alias("s"), F.count(present).alias("n"),
+        F.sum(passing).alias("qs"), F.count(passing).alias("qn"),
+    )
+    mean = lambda total, n: F.when(F.col(n) > 0, F.expr(f"{total} div nullif({n}, 0)")).cast("int")
+    return sums.select(
+        "year", "max_temperature", mean("s", "n").alias("avg_temperature"), mean("qs", "qn").alias("avg_quality_temperature")
     )
 
 

@@ -53,9 +53,10 @@ def access_log_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None
     """Quarantine malformed lines, clean the rest and write 'ip<TAB> time<TAB> url' lines
     per source file in offset order (one folder per file)."""
     out = out_dir or new_run_dir(spark, "access_log_cleaning")
-    commit_table(malformed_access_lines(spark, data_dir), f"{out}/quarantine")
-    cleaned = page_views(spark, data_dir).select("path", "offset", "ip", "time", "url")
-    result = spark.read.parquet(commit_table(cleaned, f"{out}/cleaned"))
+    rows = distinct_lines(ops.cleaned_or_malformed(raw_lines(spark, data_dir)))
+    parsed = spark.read.parquet(commit_table(rows, f"{out}/parsed"))
+    commit_table(parsed.where("value is not null").select("path", "offset", "value"), f"{out}/quarantine")
+    result = parsed.where("value is null").select("path", "offset", "ip", "time", "url")
     (
         result.orderBy("path", "offset")
         .select("path", F.concat_ws("\t ", "ip", "time", "url").alias("value"))
@@ -136,6 +137,19 @@ def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_lines(records(spark, data_dir, "ts"))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.page_transitions(page_views(spark, data_dir, "ip", "ts", "url"))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.visitor_retention(all_views(spark, data_dir))
+
+
+def thread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = ops.thread_requests(ops.access_log_records(raw_lines(spark, data_dir)))
+    return ops.thread_activity(distinct_lines(requests))
+
+
 # SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _ACCESS_PARTS = r"""
     SELECT path, "offset", value, v,
@@ -274,3 +288,27 @@ HOURLY_PAGE_VIEWS_SQL = f"""
 SELECT date_trunc('hour', ts) AS window_start, CAST(count(*) AS BIGINT) AS page_views
 FROM ({_VIEWS}) GROUP BY 1
 """
+
+PAGE_TRANSITIONS_SQL = f"""
+SELECT from_page, to_page, count(*) AS transitions
+FROM (SELECT split_part(url, '&', 1) AS to_page, ts, lag(split_part(url, '&', 1)) OVER w AS from_page, lag(ts) OVER w AS before
+      FROM ({_VIEWS}) WINDOW w AS (PARTITION BY ip ORDER BY ts, path, "offset"))
+WHERE epoch(ts) - epoch(before) <= 1800 GROUP BY 1, 2
+"""
+
+VISITOR_RETENTION_SQL = f"""
+SELECT strftime(first, '%Y%m%d') AS first_date, CAST(day - first AS INTEGER) AS days_after, count(DISTINCT ip) AS ips
+FROM (SELECT ip, CAST(ts AS DATE) AS day, min(CAST(ts AS DATE)) OVER (PARTITION BY ip) AS first FROM ({_VIEWS}))
+GROUP BY 1, 2
+"""
+
+THREAD_ACTIVITY_SQL = f"""
+SELECT thread_id, count(*) FILTER (WHERE view) AS views, count(DISTINCT ip) FILTER (WHERE view) AS readers,
+       count(*) FILTER (WHERE NOT view) AS replies
+FROM (SELECT ip, starts_with(request, 'GET ') AS view,
+             regexp_extract(substr(request, strpos(request, '&tid=') + 5), '^[0-9]*') AS thread_id
+      FROM ({ACCESS_LOG_RECORDS_SQL})
+      WHERE strpos(request, '&tid=') > 0 AND (starts_with(request, 'GET /forum.php?mod=viewthread&')
+            OR starts_with(request, 'POST /forum.php?mod=post&action=reply&')))
+WHERE thread_id <> '' GROUP BY thread_id
+"""

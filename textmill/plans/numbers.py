@@ -17,31 +17,32 @@ def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_table(spark, data_dir, TABLE)
 
 
-def _total_job(spark, data_dir, out_dir, label, total_fn) -> DataFrame:
+def _total_job(spark, data_dir, out_dir, label, way) -> DataFrame:
     """Quarantine malformed lines, compute the total, write it as one text line."""
     out = out_dir or new_run_dir(spark, label)
-    lines = number_lines(spark, data_dir)
-    commit_table(ops.malformed_number_lines(lines), f"{out}/quarantine")
-    total = spark.read.parquet(commit_table(total_fn(lines), f"{out}/total"))
+    sums = spark.read.parquet(commit_table(ops.totals_with_malformed(number_lines(spark, data_dir), way), f"{out}/sums"))
+    commit_table(sums.where("malformed is not null").select("malformed.*"), f"{out}/quarantine")
+    total = sums.where("malformed is null and total is not null").select("total")
+    total = spark.read.parquet(commit_table(total, f"{out}/total"))
     write_text_lines(total.select(F.col("total").cast("string").alias("value")), f"{out}/text")
     return total
 
 
 def number_total(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total of all integer tokens, token by token."""
-    return _total_job(spark, data_dir, out_dir, "number_total", ops.sum_numbers)
+    return _total_job(spark, data_dir, out_dir, "number_total", "token")
 
 
 def number_total_by_line(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total as the sum of line subtotals."""
-    return _total_job(spark, data_dir, out_dir, "number_total_by_line", ops.sum_by_line)
+    return _total_job(spark, data_dir, out_dir, "number_total_by_line", "line")
 
 
 def number_total_by_frequency(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Total as the sum over distinct values of value x frequency."""
-    return _total_job(spark, data_dir, out_dir, "number_total_by_frequency", ops.sum_by_frequency)
+    return _total_job(spark, data_dir, out_dir, "number_total_by_frequency", "frequency")
 
 
 def line_sums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from textmill.operators import recommend as ops
 from textmill.session import new_run_dir
 from textmill.sources import files
+from textmill.sources.key_values import read_cooccurrence
 from textmill.sources.lines import distinct_lines, line_table
 from textmill.sources.sinks import commit_table, write_text_lines
 
@@ -201,6 +202,29 @@ def recommendation_resume(spark: SparkSession, data_dir: str, work_dir: str | No
     return run_recommender(spark, data_dir, work_dir or new_run_dir(spark, "recommendation"))
 
 
+def recommendation_holdout_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hide the best-rated item of each user of the scoring files and find where it ranks.
+
+    Co-occurrence counts of the remaining lines are written as 'i:j<TAB>n' text, and scores are
+    computed from that text. ``summary`` below the output folder tells how many users were
+    evaluated and which share of them has the hidden item among the best ten.
+    """
+    out = out_dir or new_run_dir(spark, "recommendation_holdout")
+    lines = spark.read.parquet(commit_table(records(spark, data_dir), f"{out}/ratings"))
+    wanted = ops.unique_ratings(ops.in_scoring_files(lines))
+    hidden = spark.read.parquet(commit_table(ops.best_rated(wanted), f"{out}/hidden"))
+    counts = spark.read.parquet(commit_table(ops.multiplicities(ops.without_hidden(lines, hidden)), f"{out}/remaining"))
+    write_text_lines(ops.cooccurrence_lines(ops.cooccurrence(counts, counted=True)), f"{out}/cooccurrence")
+
+    known = ops.without_hidden(wanted, hidden).join(hidden, "user_id", "left_semi")
+    scored = ops.sum_scores(ops.partial_scores(known, read_cooccurrence(spark, f"{out}/cooccurrence")))
+    scores = spark.read.parquet(commit_table(scored, f"{out}/scores"))
+    ranks = spark.read.parquet(commit_table(ops.hidden_ranks(scores, counts, hidden), f"{out}/ranks"))
+    hit = F.coalesce(F.col("hidden_rank") <= 10, F.lit(False)).cast("double")
+    commit_table(ranks.agg(F.count(F.lit(1)).alias("users"), F.avg(hit).alias("share_in_best_ten")), f"{out}/summary")
+    return ranks
+
+
 # SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _RATINGS = r"""
     SELECT path, "offset", user_id, item_id, rating FROM (
@@ -286,3 +310,23 @@ SELECT item_id, CAST(count(*) AS BIGINT) AS ratings, CAST(count(DISTINCT user_id
        avg(rating) AS mean_rating
 FROM ({_RATINGS}) GROUP BY item_id
 """
+
+RECOMMENDATION_HOLDOUT_EVALUATION_SQL = f"""
+WITH ratings AS MATERIALIZED ({_RATINGS}), targets AS MATERIALIZED ({_TARGETS}),
+hidden AS (SELECT user_id, item_id AS hidden_item_id FROM targets
+           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, item_id) = 1
+                   AND count(*) OVER (PARTITION BY user_id) > 1),
+counts AS MATERIALIZED (SELECT r.user_id, r.item_id, count(*) AS m FROM ratings r
+           LEFT JOIN hidden h ON h.user_id = r.user_id AND h.hidden_item_id = r.item_id
+           WHERE h.user_id IS NULL GROUP BY 1, 2),
+pairs AS MATERIALIZED (SELECT a.item_id AS i, b.item_id AS j, sum(a.m * b.m) AS n
+           FROM counts a JOIN counts b USING (user_id) GROUP BY 1, 2),
+scores AS (SELECT t.user_id, j AS item_id, sum(rating * n) AS score
+           FROM targets t JOIN hidden h USING (user_id) JOIN pairs ON i = t.item_id
+           WHERE t.item_id <> hidden_item_id GROUP BY 1, 2),
+ranked AS (SELECT s.user_id, s.item_id, row_number() OVER (PARTITION BY s.user_id ORDER BY score DESC, s.item_id) AS rank
+           FROM scores s LEFT JOIN counts c ON c.user_id = s.user_id AND c.item_id = s.item_id
+           WHERE score > 0 AND c.user_id IS NULL)
+SELECT h.user_id, hidden_item_id, rank AS hidden_rank
+FROM hidden h LEFT JOIN ranked r ON r.user_id = h.user_id AND r.item_id = hidden_item_id
+"""

@@ -57,7 +57,17 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.frequent_words_approx(text_lines(spark, data_dir))
+    """Frequent tokens from one pass over the text, whose small summaries are kept as a table."""
+    summaries = ops.word_summaries(text_lines(spark, data_dir))
+    kept = commit_table(summaries, f"{new_run_dir(spark, 'frequent_words')}/summaries")
+    return ops.frequent_words_approx(spark.read.parquet(kept))
+
+
+def word_tfidf_by_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How characteristic each word is of each file; the counts per file are kept as a table."""
+    out = out_dir or new_run_dir(spark, "word_tfidf_by_file")
+    counts = commit_table(ops.word_count_by_file(text_lines(spark, data_dir)), f"{out}/counts")
+    return ops.word_tfidf(spark.read.parquet(counts))
 
 
 # SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
@@ -94,3 +104,8 @@ WORD_TOKENS_SQL = f"""
 SELECT path, "offset", CAST(generate_subscripts(toks, 1) AS INTEGER) AS position, unnest(toks) AS token
 FROM ({_TEXT_TOKENS})
 """
+
+WORD_TFIDF_BY_FILE_SQL = f"""
+SELECT path, word, n, files, n * ln((SELECT count(DISTINCT path) FROM ({WORD_COUNT_BY_FILE_SQL})) / files) AS weight
+FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM ({WORD_COUNT_BY_FILE_SQL}))
+"""

@@ -7,11 +7,13 @@ shuffle carries a few small columns rather than whole lines; maxima skip it enti
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textmill.operators import weather as ops
 from textmill.session import new_run_dir
-from textmill.sources.lines import distinct_lines, line_table
-from textmill.sources.sinks import commit_table, delimited, write_text_lines
+from textmill.sources.key_values import read_year_values
+from textmill.sources.lines import distinct_lines, line_table, read_text_lines, tag_source, union_inputs
+from textmill.sources.sinks import commit_table, delimited, write_delimited, write_text_lines
 
 TABLE = "weather_lines"
 
@@ -73,10 +75,14 @@ def _present_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_lines(ops.present_readings(records(spark, data_dir)))
 
 
+def _largest_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_lines(ops.among_largest(ops.present_readings(records(spark, data_dir)), 5))
+
+
 def top_five_temperatures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The five highest present readings, ranked; written as 'rank<TAB>temperature' lines."""
     out = out_dir or new_run_dir(spark, "top_five_temperatures")
-    ranked = spark.read.parquet(commit_table(ops.top_n(_present_once(spark, data_dir), 5), f"{out}/result"))
+    ranked = spark.read.parquet(commit_table(ops.top_n(_largest_once(spark, data_dir), 5), f"{out}/result"))
     write_text_lines(ranked.withColumn("_line", delimited(["rank", "temperature"])), f"{out}/text",
                      "_line", ["rank"])
     return ranked
@@ -84,11 +90,12 @@ def top_five_temperatures(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def top_five_temperatures_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five of the present readings plus five zeros (so never negative)."""
-    return ops.top_n(_present_once(spark, data_dir), 5, pad_zeros=True)
+    return ops.top_n(_largest_once(spark, data_dir), 5, pad_zeros=True)
 
 
 def top_temperatures_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.top_n_per_year(_present_once(spark, data_dir), 5)
+    readings = ops.present_readings(records(spark, data_dir))
+    return ops.top_n_per_year(distinct_lines(ops.among_largest_per_year(readings, 5)), 5)
 
 
 def station_yearly_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +125,29 @@ def yearly_median_temperature_approx(spark: SparkSession, data_dir: str) -> Data
     return ops.median_approx(_present_once(spark, data_dir))
 
 
+def station_monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder each month was than the station's mean for that calendar month."""
+    return ops.monthly_anomalies(distinct_lines(ops.monthly_readings(raw_lines(spark, data_dir))))
+
+
+YEARLY_STATISTICS = ("max_temperature", "avg_temperature", "avg_quality_temperature")
+
+
+def yearly_temperature_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Yearly maximum, mean and quality-filtered mean, exchanged as text.
+
+    Each statistic is written as 'year<TAB>value' lines in a folder of its own; the report is built
+    from these files, read as one input and told apart by folder.
+    """
+    out = out_dir or new_run_dir(spark, "yearly_temperature_report")
+    statistics = spark.read.parquet(commit_table(ops.yearly_statistics(distinct_lines(records(spark, data_dir))), f"{out}/statistics"))
+    for name in YEARLY_STATISTICS:
+        write_delimited(statistics.where(F.col(name).isNotNull()), f"{out}/{name}", ["year", name], order_by=["year"])
+    written = union_inputs(*(tag_source(read_text_lines(spark, f"{out}/{name}")) for name in YEARLY_STATISTICS))
+    return read_year_values(written).groupBy("year").agg(
+        *(F.max(F.when(F.col("source") == name, F.col("number"))).alias(name) for name in YEARLY_STATISTICS))
+
+
 # SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _WEATHER = r"""
     SELECT path, "offset", value,
@@ -200,3 +230,18 @@ STATION_YEARLY_MEAN_TEMPERATURE_SQL = f"""
 SELECT station, year, CAST(CAST(sum(temperature) AS BIGINT) // count(*) AS INTEGER) AS avg_temperature
 FROM ({_PRESENT}) GROUP BY station, year
 """
+
+STATION_MONTHLY_ANOMALIES_SQL = f"""
+SELECT *, mean_temperature - normal_temperature AS anomaly FROM (
+    SELECT station, year, month, CAST(total // n AS INTEGER) AS mean_temperature,
+           CAST(CAST(sum(total) OVER w AS BIGINT) // CAST(sum(n) OVER w AS BIGINT) AS INTEGER) AS normal_temperature
+    FROM (SELECT station, year, substr(value, 20, 2) AS month, CAST(sum(temperature) AS BIGINT) AS total, count(*) AS n
+          FROM ({_PRESENT}) GROUP BY 1, 2, 3)
+    WINDOW w AS (PARTITION BY station, month))
+"""
+
+YEARLY_TEMPERATURE_REPORT_SQL = f"""
+SELECT year, max_temperature, m.avg_temperature, q.avg_temperature AS avg_quality_temperature
+FROM ({YEARLY_MAX_TEMPERATURE_SQL}) JOIN ({YEARLY_MEAN_TEMPERATURE_SQL}) m USING (year)
+FULL JOIN ({YEARLY_QUALITY_MEAN_TEMPERATURE_SQL}) q USING (year)
+"""

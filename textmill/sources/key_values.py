@@ -1,9 +1,10 @@
-"""Read the recommender's text outputs back into typed tables.
+"""Read text outputs of the jobs back into typed tables.
 
 Layouts (a tab separates key and value):
     user vectors     'user<TAB>item:rating,item:rating'
     co-occurrence    'i:j<TAB>n'
     scores           'user<TAB>item,score'
+    yearly values    'year<TAB>value'
 """
 
 from __future__ import annotations
@@ -51,3 +52,10 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
         F.substring_index("rest", ",", 1).cast("bigint").alias("item_id"),
         F.substring_index("rest", ",", -1).cast("double").alias("score"),
     )
+
+
+def read_year_values(lines: DataFrame) -> DataFrame:
+    """``lines`` of 'year<TAB>value' with the columns ``year`` and ``number``."""
+    number = F.substring_index("value", "\t", -1)
+    return lines.withColumns({
+        "year": F.substring(F.col("value"), F.lit(1), F.length("value") - F.length(number) - 1), "number": number.cast("int")})
