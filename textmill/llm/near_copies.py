@@ -5,9 +5,9 @@ of these minima in its own order; texts under one node share a prefix. Matching
 long prefixes, which only close copies share, and goes on with shorter ones until the chance
 that two texts at the threshold meet under some node reaches the target recall. Under each node
 every text is paired with the node's first one, never with all others, so a node with a third
-of all texts gives as many pairs as it has texts. The trees meet in different nodes, so similar
-texts are paired in many ways. Each pair is then verified on the exact sets, and texts that are
-linked, directly or through others, form a class.
+of all texts gives as many pairs as it has texts. Every node has an order of its own, so the texts
+of a group take turns in being first and are compared with different ones. Each pair is then
+verified on the exact sets, and texts that are linked, directly or through others, form a class.
 
 Texts with the same set of shingles are one text from the start.
 """
@@ -84,10 +84,26 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(_set_ids(flat, first)), lists], ["set_id", "shingles"])
 
 
-def _pairs_under(rows: DataFrame, node: str) -> DataFrame:
-    """Each text under a node with the node's first one."""
-    heads = rows.groupBy(node).agg(F.min("set_id").alias("head"), F.max("set_id").alias("_last")).filter("head < _last").drop("_last")
-    return rows.join(heads, node)
+def _texts_under(rows: DataFrame, node: str) -> DataFrame:
+    """Texts that share a node with others, each with the node's first one (``head``).
+
+    Every node has an order of its own.
+    """
+    first = lambda column: F.min_by(column, F.xxhash64("set_id", node))
+    heads = rows.groupBy(node).agg(
+        first("set_id").alias("head"), first("size").alias("head_size"), first("copies").alias("head_copies"), F.min("set_id").alias("_least"), F.max("set_id").alias("_last"))
+    return rows.join(heads.filter("_least < _last").drop("_least", "_last"), node)
+
+
+def _pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each text with its node's first one, the greater id as ``set_id``. Sets of very different
+    sizes cannot be similar and are left out."""
+    alike = F.least("size", "head_size") >= threshold * F.greatest("size", "head_size")
+    greater = F.col("set_id") > F.col("head")
+    one, other = F.struct("set_id", "copies"), F.struct(F.col("head").alias("set_id"), F.col("head_copies").alias("copies"))
+    both = texts.filter((F.col("set_id") != F.col("head")) & alike).select(
+        F.when(greater, one).otherwise(other).alias("x"), F.when(greater, other).otherwise(one).alias("y"))
+    return both.select("x.*", F.col("y.set_id").alias("head"), F.col("y.copies").alias("head_copies"))
 
 
 def linked_classes(links: DataFrame) -> DataFrame:
@@ -136,14 +152,10 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
         F.min(F.struct("doc_id", "content")).alias("row"), F.count("*").alias("copies"), F.first("size").alias("size"),
         F.first("short").alias("short"), F.first("long").alias("long")), "shingle-sets")
 
-    under = sets.select("set_id", "size", F.explode(F.arrays_zip("short", "long")).alias("node"))
-    met = written(_pairs_under(under.select("set_id", "size", "node.short", "node.long"), "short"), "tree-nodes")
-    closer = _pairs_under(met.drop("head"), "long")
-    pairs = met.select("set_id", "size", "head").union(closer.select("set_id", "size", "head")).filter("set_id != head").distinct()
-    other = sets.select(F.col("set_id").alias("head"), F.col("size").alias("head_size"))
-    # Sets of very different sizes cannot be similar.
-    pairs = written(pairs.join(other, "head").filter(
-        F.least("size", "head_size") >= threshold * F.greatest("size", "head_size")).select("set_id", "head"), "candidate-pairs")
+    under = sets.select("set_id", "size", "copies", F.explode(F.arrays_zip("short", "long")).alias("node"))
+    met = written(_texts_under(under.select("set_id", "size", "copies", "node.short", "node.long"), "short"), "tree-nodes")
+    closer = _texts_under(met.drop("head", "head_size", "head_copies"), "long")
+    pairs = written(_pairs(met, threshold).union(_pairs(closer, threshold)).distinct(), "candidate-pairs")
 
     wanted = pairs.select("set_id").union(pairs.select("head")).distinct().join(sets.select("set_id", "row.*"), "set_id").select("doc_id", "content")
     chosen = rows_of(rows, wanted)
@@ -151,11 +163,11 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     heads = exact.select(F.col("set_id").alias("head"), F.col("shingles").alias("head_shingles"))
     shared = F.size(F.array_intersect("shingles", "head_shingles"))
     similar = shared >= threshold * (F.size("shingles") + F.size("head_shingles") - shared)
-    links = written(pairs.join(exact, "set_id").join(heads, "head").filter(similar).select(F.col("set_id").alias("a"), F.col("head").alias("b")), "links")
+    links = written(pairs.join(exact, "set_id").join(heads, "head").filter(similar).select(
+        F.col("set_id").alias("a"), F.col("head").alias("b"), "copies", "head_copies"), "links")
 
     labels = linked_classes(links)
-    ends = links.union(links.select("b", "a")).distinct()
-    counted = ends.join(sets.select(F.col("set_id").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("others"))
+    counted = links.select("a", F.col("head_copies").alias("n")).union(links.select("b", "copies")).groupBy("a").agg(F.sum("n").alias("others"))
     member = sets.select("set_id", "row", "copies").join(labels, "set_id", "left").join(counted.withColumnRenamed("a", "set_id"), "set_id", "left").select(
         "set_id", "row", F.coalesce("label", "set_id").alias("label"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
     first = member.groupBy("label").agg(F.min("row").alias("first"))
