@@ -8,6 +8,8 @@ every text is paired with the node's first one, never with all others, so a node
 of all texts gives as many pairs as it has texts. Every node has an order of its own, so the texts
 of a group take turns in being first and are compared with different ones. Each pair is then
 verified on the exact sets, and texts that are linked, directly or through others, form a class.
+Texts linked to the same first ones need no links of their own to them all for that: one each, and
+those between the first ones, lead to the same classes.
 
 Texts with the same set of shingles are one text from the start.
 """
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.llm.tables import written
@@ -96,14 +98,25 @@ def _texts_under(rows: DataFrame, node: str) -> DataFrame:
 
 
 def _pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """Each text with its node's first one, the greater id as ``set_id``. Sets of very different
-    sizes cannot be similar and are left out."""
+    """Each text with its node's first one, the greater id as ``set_id``; ``member`` is the one that
+    was not first. Sets of very different sizes cannot be similar and are left out."""
     alike = F.least("size", "head_size") >= threshold * F.greatest("size", "head_size")
     greater = F.col("set_id") > F.col("head")
     one, other = F.struct("set_id", "copies"), F.struct(F.col("head").alias("set_id"), F.col("head_copies").alias("copies"))
     both = texts.filter((F.col("set_id") != F.col("head")) & alike).select(
-        F.when(greater, one).otherwise(other).alias("x"), F.when(greater, other).otherwise(one).alias("y"))
-    return both.select("x.*", F.col("y.set_id").alias("head"), F.col("y.copies").alias("head_copies"))
+        F.when(greater, one).otherwise(other).alias("x"), F.when(greater, other).otherwise(one).alias("y"), F.col("set_id").alias("member"))
+    return both.select("x.*", F.col("y.set_id").alias("head"), F.col("y.copies").alias("head_copies"), "member")
+
+
+def _spanning(links: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that lead to the same classes as ``links``, but are far fewer in large groups.
+
+    Each ``member`` is linked to the least of the first texts it was compared with, and so are the
+    others of these. A text is a member once in each tree and depth, so no window is large.
+    """
+    first = F.when(F.col("member") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    met = links.select("member", first.alias("first")).withColumn("least", F.min("first").over(Window.partitionBy("member")))
+    return met.select("member", "least").union(met.select("first", "least")).toDF("a", "b").filter("a != b").distinct().checkpoint()
 
 
 def linked_classes(links: DataFrame) -> DataFrame:
@@ -155,7 +168,8 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     under = sets.select("set_id", "size", "copies", F.explode(F.arrays_zip("short", "long")).alias("node"))
     met = written(_texts_under(under.select("set_id", "size", "copies", "node.short", "node.long"), "short"), "tree-nodes")
     closer = _texts_under(met.drop("head", "head_size", "head_copies"), "long")
-    pairs = written(_pairs(met, threshold).union(_pairs(closer, threshold)).distinct(), "candidate-pairs")
+    pairs = written(_pairs(met, threshold).union(_pairs(closer, threshold)).groupBy(
+        "set_id", "copies", "head", "head_copies").agg(F.min("member").alias("member")), "candidate-pairs")
 
     wanted = pairs.select("set_id").union(pairs.select("head")).distinct().join(sets.select("set_id", "row.*"), "set_id").select("doc_id", "content")
     chosen = rows_of(rows, wanted)
@@ -164,9 +178,9 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     shared = F.size(F.array_intersect("shingles", "head_shingles"))
     similar = shared >= threshold * (F.size("shingles") + F.size("head_shingles") - shared)
     links = written(pairs.join(exact, "set_id").join(heads, "head").filter(similar).select(
-        F.col("set_id").alias("a"), F.col("head").alias("b"), "copies", "head_copies"), "links")
+        F.col("set_id").alias("a"), F.col("head").alias("b"), "copies", "head_copies", "member"), "links")
 
-    labels = linked_classes(links)
+    labels = linked_classes(_spanning(links))
     counted = links.select("a", F.col("head_copies").alias("n")).union(links.select("b", "copies")).groupBy("a").agg(F.sum("n").alias("others"))
     member = sets.select("set_id", "row", "copies").join(labels, "set_id", "left").join(counted.withColumnRenamed("a", "set_id"), "set_id", "left").select(
         "set_id", "row", F.coalesce("label", "set_id").alias("label"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
