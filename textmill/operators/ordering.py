@@ -48,6 +48,13 @@ def malformed_pair_lines(lines: DataFrame) -> DataFrame:
     return parse_int_pairs(lines).where("malformed").select("path", "offset", "value")
 
 
+def pairs_or_malformed(lines: DataFrame) -> DataFrame:
+    """(path, offset, first, second, value): ``value`` is the line if it is unreadable, else null."""
+    return parse_int_pairs(lines).select(
+        "path", "offset", "first", "second", F.when(F.col("malformed"), F.col("value")).alias("value")
+    )
+
+
 def unsigned32(c: Column) -> Column:
     """Sort key that orders an int as an unsigned 32-bit number: 0, 1, ..., -2, -1."""
     return c.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))

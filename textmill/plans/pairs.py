@@ -46,9 +46,11 @@ def pair_secondary_sort_report(
 ) -> DataFrame:
     """Quarantine malformed lines, build the grouped report and write it as text lines."""
     out = out_dir or new_run_dir(spark, "pair_secondary_sort_report")
-    lines = line_table(spark, data_dir, TABLE)
-    commit_table(ops.malformed_pair_lines(lines), f"{out}/quarantine")
-    report = spark.read.parquet(commit_table(ops.grouped_report(ops.int_pairs(lines)), f"{out}/report"))
+    rows = ops.pairs_or_malformed(line_table(spark, data_dir, TABLE))
+    parsed = spark.read.parquet(commit_table(rows, f"{out}/parsed"))
+    commit_table(parsed.where("value is not null").select("path", "offset", "value"), f"{out}/quarantine")
+    report = ops.grouped_report(parsed.where("value is null").select("first", "second"))
+    report = spark.read.parquet(commit_table(report, f"{out}/report"))
     write_text_lines(report, f"{out}/text", "value", ["line_no"])
     return report
 
