@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from tests.compare import as_bag
 from tests.lines import line_rows
+from textmill.operators import logs as log_ops
 from textmill.plans import logs, numbers, text, weather
 from textmill.sources.lines import LINE_SCHEMA
 from textmill.streaming import jobs
@@ -59,6 +62,29 @@ def test_number_total_stream_quarantines_and_resumes(spark, scratch):
     assert [r.value for r in spark.read.parquet(f"{scratch}/work/quarantine").collect()] == ["3 x"]
 
 
+def test_later_runs_read_the_kept_result_and_newer_batches_only(spark, scratch):
+    data, work = f"{scratch}/data", f"{scratch}/work"
+    for i, words in enumerate(["red fox", "fox", "blue fox"]):
+        append_file(spark, data, "text_lines", line_rows([words], f"corpus/t0/{i}.txt"))
+        got = jobs.word_count_stream(spark, data, work)
+        if i == 1:  # a made-up row, seen only by a run that reads old changes again
+            spark.createDataFrame([("lost", 9)], "word string, n bigint").write.mode("overwrite").parquet(f"{work}/counts/batch_id=0")
+    assert sorted(tuple(r) for r in got.collect()) == [("blue", 1), ("fox", 3), ("red", 1)]
+
+
+def test_a_busy_client_is_cut_into_sessions_by_several_tasks(spark):
+    views = spark.range(40_000).selectExpr("concat('10.0.0.', id % 1) as ip", "timestampadd(SECOND, id * 5, timestamp_ntz'2026-05-01 00:00:00') as ts")
+    plan = log_ops.session_spans(views)._jdf.queryExecution().executedPlan().toString()
+    assert "chunk" in re.findall(r"hashpartitioning\([^)]*", plan)[-1]  # the first shuffle is the lowest in the plan
+    assert [(r.start % 86400, r.end - r.start, r.n) for r in log_ops.session_spans(views).collect()] == [(0, 199_995, 40_000)]
+
+
+def test_overlapping_spans_merge(spark):
+    spans = [("a", 0, 9000, 7), ("a", 100, 200, 2), ("a", 10_800, 10_900, 1), ("a", 12_701, 12_701, 1), ("b", 0, 0, 1)]
+    merged = log_ops.merge_spans(spark.createDataFrame(spans, "ip string, start bigint, end bigint, n bigint"), 1800)
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", 0, 10_900, 10), ("a", 12_701, 12_701, 1), ("b", 0, 0, 1)]
+
+
 def weather_line(year, signed, quality="1"):
     return "0" * 15 + year + "0" * 68 + signed + quality
 

@@ -238,18 +238,12 @@ def sliding_request_counts(records: DataFrame, length: str = "10 minutes", slide
     )
 
 
-def sessions(
-    views: DataFrame,
-    gap_seconds: int = 30 * 60,
-    chunk_seconds: int = 60 * 60,
-) -> DataFrame:
-    """(ip, session_start, session_end, page_views): runs of an ip's views with no gap
-    over ``gap_seconds``.
+def session_spans(views: DataFrame, gap_seconds: int = 30 * 60, chunk_seconds: int = 60 * 60) -> DataFrame:
+    """(ip, start, end, n): runs of an ip's views with no gap over ``gap_seconds``, in epoch seconds.
 
-    Two levels, so that one very active client is not sessionized in a single task:
-    sessions are first cut inside (ip, chunk of ``chunk_seconds``) windows, then adjacent
-    chunk-local sessions of an ip are merged when the gap between them is small enough.
-    The merge sees one row per local session, bounded by the time span, not by traffic.
+    Two levels, so that one very active client is not sessionized in a single task: runs are
+    first cut inside (ip, chunk of ``chunk_seconds``) windows, then those of an ip are merged.
+    The merge sees one row per local run, bounded by the time span, not by traffic.
     """
     t = views.select("ip", L.epoch_seconds(F.col("ts")).alias("t")).withColumn(
         "chunk", F.floor(F.col("t") / chunk_seconds)
@@ -262,24 +256,40 @@ def sessions(
         .groupBy("ip", "chunk", "_sid")
         .agg(F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n"))
     )
-    w2 = Window.partitionBy("ip").orderBy("start")
-    prev_end = F.lag("end").over(w2)
-    merged = (
-        local.withColumn(
-            "_new", F.when(prev_end.isNull() | (F.col("start") - prev_end > gap_seconds), 1).otherwise(0)
+    return merge_spans(local.select("ip", "start", "end", "n"), gap_seconds)
+
+
+def merge_spans(spans: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Join an ip's spans (ip, start, end, n) that overlap or lie at most ``gap_seconds`` apart."""
+    by_start = Window.partitionBy("ip").orderBy("start")
+    end_before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn(
+            "_new", F.when(end_before.isNull() | (F.col("start") - end_before > gap_seconds), 1).otherwise(0)
         )
-        .withColumn("_gid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_gid", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("ip", "_gid")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
+        .drop("_gid")
     )
-    return merged.select(
+
+
+def as_sessions(spans: DataFrame) -> DataFrame:
+    """(ip, session_start, session_end, page_views) of merged spans."""
+    return spans.select(
         "ip",
         L.from_epoch_seconds(F.col("start")).alias("session_start"),
         L.from_epoch_seconds(F.col("end")).alias("session_end"),
-        F.col("n").cast("bigint").alias("page_views"),
+        F.col("n").alias("page_views"),
     )
 
 
+def sessions(views: DataFrame, gap_seconds: int = 30 * 60, chunk_seconds: int = 60 * 60) -> DataFrame:
+    """(ip, session_start, session_end, page_views): runs of an ip's views with no gap
+    over ``gap_seconds``."""
+    return as_sessions(session_spans(views, gap_seconds, chunk_seconds))
+
+
 def page_transitions(views: DataFrame, gap_seconds: int = 30 * 60, chunk_seconds: int = 60 * 60) -> DataFrame:
     """(from_page, to_page, transitions): pages that a client opens at most ``gap_seconds`` apart,
     one directly after the other.

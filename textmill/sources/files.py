@@ -34,6 +34,15 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def last_partition(spark: SparkSession, folder: str, column: str) -> int | None:
+    """The greatest N of the folders ``column=N`` in ``folder``; None if there is none."""
+    if not exists(spark, folder):
+        return None
+    fs, hpath = _fs_and_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return max((int(x.partition("=")[2]) for x in names if x.startswith(f"{column}=")), default=None)
+
+
 def attempt_path(target: str) -> str:
     """A fresh sibling folder for one write attempt of ``target``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textmill.sources import files
 from textmill.sources.lines import LINE_SCHEMA
+from textmill.sources.sinks import commit_table
 
 BATCH_COLUMN = "batch_id"
 
@@ -41,11 +42,12 @@ class BatchCommitter:
     The rows go to an attempt folder that is renamed into place after Spark commits it. When
     a restarted query replays batch N, an already committed ``batch_id=N`` is kept as is,
     so nothing is lost or written twice; attempt folders start with '_' and are skipped by
-    readers.
+    readers. ``change`` makes the rows to write from those of the micro-batch.
     """
 
-    def __init__(self, out_dir: str):
+    def __init__(self, out_dir: str, change: Callable[[DataFrame], DataFrame] | None = None):
         self.out_dir = out_dir.rstrip("/")
+        self.change = change or (lambda batch: batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -53,7 +55,7 @@ class BatchCommitter:
         if files.is_committed(spark, target):
             return
         attempt = files.attempt_path(target)
-        batch.write.mode("errorifexists").parquet(attempt)
+        self.change(batch).write.mode("errorifexists").parquet(attempt)
         if not files.rename(spark, attempt, target) and not files.is_committed(spark, target):
             raise RuntimeError(f"could not commit batch {batch_id} to {target}")
 
@@ -65,16 +67,33 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """All committed batches (with ``batch_id``); empty when none was written yet."""
-    if not files.exists(spark, out_dir):
-        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} int")
-    return spark.read.parquet(out_dir)
-
+def fold_batches(
+    spark: SparkSession, out_dir: str, schema: str, fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows (``schema``) that ``fold`` makes of all committed batches.
 
-def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Newest value of each key in an update-mode change log."""
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
-    )
-    return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+    ``fold`` gets changes with their ``batch_id`` and must accept its own result among them. That
+    is kept as ``<out_dir>-folded/batch_id=N``, so a later call reads it and newer batches only.
+    """
+    kept = f"{out_dir.rstrip('/')}-folded"
+    last, done = (files.last_partition(spark, folder, BATCH_COLUMN) for folder in (out_dir, kept))
+    if last is None:
+        return spark.createDataFrame([], schema)
+    if done != last:
+        changes = spark.read.schema(f"{schema}, {BATCH_COLUMN} int").parquet(out_dir)
+        if done is not None:
+            before = spark.read.schema(schema).parquet(f"{kept}/{BATCH_COLUMN}={done}")
+            changes = changes.where(F.col(BATCH_COLUMN) > done).unionByName(before.withColumn(BATCH_COLUMN, F.lit(done)))
+        commit_table(fold(changes), f"{kept}/{BATCH_COLUMN}={last}")
+    return spark.read.schema(schema).parquet(f"{kept}/{BATCH_COLUMN}={last}")
+
+
+def latest_per_key(spark: SparkSession, out_dir: str, keys: str, values: str) -> DataFrame:
+    """Newest ``values`` of each key in an update-mode change log; both are given with their types."""
+    names = lambda columns: [c.split()[0] for c in columns.split(",") if c]
+
+    def newest(changes: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*names(values)), F.col(BATCH_COLUMN)).alias("_latest")
+        return changes.groupBy(*names(keys)).agg(latest).select(*names(keys), "_latest.*")
+
+    return fold_batches(spark, out_dir, ", ".join(filter(None, (keys, values))), newest)

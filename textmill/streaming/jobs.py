@@ -3,19 +3,18 @@
 Each job runs with an ``availableNow`` trigger: it processes every file that has arrived,
 commits, and stops; calling it again with the same ``work_dir`` picks up only new files.
 Aggregates run in update mode into a ``BatchCommitter`` change log, and the current result
-is the newest row per key. Replayed copies of a line are dropped with streaming
+is the newest row per key; it is kept, so the next call reads it and newer changes only. Replayed copies of a line are dropped with streaming
 de-duplication on (path, offset) where a table has replays and the result depends on them.
 For large key sets, run the session with the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from textmill.functions import logs as L
 from textmill.operators import logs as log_ops
 from textmill.operators import numbers as number_ops
 from textmill.operators import weather as weather_ops
@@ -23,18 +22,19 @@ from textmill.functions.text import tokens
 from textmill.session import new_run_dir
 from textmill.sources.lines import LINE_KEY
 from textmill.streaming.io import (
+    BATCH_COLUMN,
     BatchCommitter,
+    fold_batches,
     latest_per_key,
     line_stream,
-    read_batches,
     run_to_end,
 )
 
 
-def _start_changes(df: DataFrame, work: str, name: str, mode: str = "update"):
+def _start_changes(df: DataFrame, work: str, name: str, change: Callable[[DataFrame], DataFrame] | None = None):
     return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(BatchCommitter(f"{work}/{name}"))
+        df.writeStream.outputMode("update")
+        .foreachBatch(BatchCommitter(f"{work}/{name}", change))
         .option("checkpointLocation", f"{work}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .start()
@@ -64,8 +64,7 @@ def word_count_stream(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     run_to_end(_start_changes(counts, work, "counts"))
-    changes = read_batches(spark, f"{work}/counts", "word string, n bigint")
-    return latest_per_key(changes, ["word"], ["n"])
+    return latest_per_key(spark, f"{work}/counts", "word string", "n bigint")
 
 
 def number_total_stream(
@@ -79,9 +78,7 @@ def number_total_stream(
     totals = values.groupBy().agg(number_ops.total(F.col("v")).alias("total"), F.count(F.lit(1)).alias("tokens"))
     run_to_end(_start_changes(totals, work, "totals"))
     run_to_end(quarantine)
-    changes = read_batches(spark, f"{work}/totals", "total bigint, tokens bigint")
-    latest = changes.agg(F.max_by(F.struct("total", "tokens"), F.col("batch_id")).alias("t"))
-    return latest.where(F.col("t.tokens") > 0).select(F.col("t.total").alias("total"))
+    return latest_per_key(spark, f"{work}/totals", "", "total bigint, tokens bigint").where("tokens > 0").select("total")
 
 
 def _weather_readings(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -96,8 +93,7 @@ def yearly_max_temperature_stream(
     work = work_dir or new_run_dir(spark, "yearly_max_temperature_stream")
     maxima = weather_ops.max_temperature(_weather_readings(spark, data_dir, max_files_per_trigger))
     run_to_end(_start_changes(maxima, work, "maxima"))
-    changes = read_batches(spark, f"{work}/maxima", "year string, max_temperature int")
-    return latest_per_key(changes, ["year"], ["max_temperature"])
+    return latest_per_key(spark, f"{work}/maxima", "year string", "max_temperature int")
 
 
 def yearly_mean_temperature_stream(
@@ -110,8 +106,7 @@ def yearly_mean_temperature_stream(
         F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("readings")
     )
     run_to_end(_start_changes(sums, work, "sums"))
-    changes = read_batches(spark, f"{work}/sums", "year string, total bigint, readings bigint")
-    latest = latest_per_key(changes, ["year"], ["total", "readings"])
+    latest = latest_per_key(spark, f"{work}/sums", "year string", "total bigint, readings bigint")
     return latest.select(
         "year", F.expr("total div readings").cast("int").alias("avg_temperature")
     )
@@ -150,8 +145,7 @@ def hourly_page_views_stream(
         F.count(F.lit(1)).alias("page_views")
     )
     run_to_end(_start_changes(hourly, work, "hourly"))
-    changes = read_batches(spark, f"{work}/hourly", "window_start timestamp_ntz, page_views bigint")
-    return latest_per_key(changes, ["window_start"], ["page_views"])
+    return latest_per_key(spark, f"{work}/hourly", "window_start timestamp_ntz", "page_views bigint")
 
 
 def hourly_status_counts_stream(
@@ -165,49 +159,7 @@ def hourly_status_counts_stream(
         F.count(F.lit(1)).alias("requests")
     )
     run_to_end(_start_changes(hourly, work, "hourly"))
-    changes = read_batches(spark, f"{work}/hourly", "window_start timestamp_ntz, status string, requests bigint")
-    return latest_per_key(changes, ["window_start", "status"], ["requests"])
-
-
-SESSION_SCHEMA = "ip string, session_start timestamp_ntz, session_end timestamp_ntz, page_views bigint"
-SESSION_STATE = "starts array<bigint>, ends array<bigint>, views array<bigint>"
-
-
-def _merge_sessions(gap_seconds: int):
-    """State per ip: its sessions as sorted (start, end, views) lists in epoch seconds.
-
-    New views are merged in with the sessions by one sweep over intervals ordered by start:
-    an interval joins the current session when it begins at most ``gap_seconds`` after the
-    session's last view. A late view can thus extend or bridge earlier sessions.
-    """
-
-    def update(key, batches, state):
-        starts, ends, views = ([], [], [])
-        if state.exists:
-            starts, ends, views = (list(x) for x in state.get)
-        new = pd.concat(list(batches))["t"].astype("int64").tolist()
-        intervals = sorted(
-            [(s, e, n) for s, e, n in zip(starts, ends, views)] + [(t, t, 1) for t in new]
-        )
-        merged: list[list[int]] = []
-        for s, e, n in intervals:
-            if merged and s - merged[-1][1] <= gap_seconds:
-                merged[-1][1] = max(merged[-1][1], e)
-                merged[-1][2] += n
-            else:
-                merged.append([s, e, n])
-        state.update(([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged]))
-        epoch = pd.Timestamp("1970-01-01")
-        yield pd.DataFrame(
-            {
-                "ip": [key[0]] * len(merged),
-                "session_start": [epoch + pd.Timedelta(seconds=m[0]) for m in merged],
-                "session_end": [epoch + pd.Timedelta(seconds=m[1]) for m in merged],
-                "page_views": [m[2] for m in merged],
-            }
-        )
-
-    return update
+    return latest_per_key(spark, f"{work}/hourly", "window_start timestamp_ntz, status string", "requests bigint")
 
 
 def ip_sessions_stream(
@@ -217,20 +169,16 @@ def ip_sessions_stream(
     max_files_per_trigger: int | None = None,
     gap_seconds: int = 30 * 60,
 ) -> DataFrame:
-    """Sessions per ip kept as streaming state; each update rewrites that ip's sessions."""
+    """Sessions per ip; a late view can extend earlier sessions or join two of them.
+
+    Each batch is cut into sessions of its own, by the same two levels as in the batch job, and
+    only these are added to the change log. Merging them with the earlier ones gives the result.
+    """
     work = work_dir or new_run_dir(spark, "ip_sessions_stream")
-    views = _page_views(_access_records(spark, data_dir, max_files_per_trigger))
-    timed = views.select("ip", L.epoch_seconds(F.col("ts")).alias("t"))
-    sessions = timed.groupBy("ip").applyInPandasWithState(
-        _merge_sessions(gap_seconds),
-        SESSION_SCHEMA,
-        SESSION_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    run_to_end(_start_changes(sessions, work, "sessions"))
-    changes = read_batches(spark, f"{work}/sessions", SESSION_SCHEMA)
-    newest = changes.groupBy("ip").agg(F.max("batch_id").alias("batch_id"))
-    return changes.join(newest, ["ip", "batch_id"]).select(
-        "ip", "session_start", "session_end", "page_views"
+    views = _page_views(_access_records(spark, data_dir, max_files_per_trigger)).select("ip", "ts")
+    run_to_end(_start_changes(views, work, "spans", lambda batch: log_ops.session_spans(batch, gap_seconds)))
+    merged = fold_batches(
+        spark, f"{work}/spans", "ip string, start bigint, end bigint, n bigint",
+        lambda spans: log_ops.merge_spans(spans.drop(BATCH_COLUMN), gap_seconds),
     )
+    return log_ops.as_sessions(merged)
