@@ -16,6 +16,7 @@ Texts with the same set of shingles are one text from the start.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,10 +37,22 @@ _FACTORS = _RANDOM.integers(1, 2**63, N_MINIMA, dtype=np.uint64) * np.uint64(2)
 _TREES = np.stack([_RANDOM.permutation(N_MINIMA)[:LONGEST] for _ in range(N_TREES)])
 
 
+def meeting_chance(similarity: float, depth: int) -> float:
+    """Chance that two texts share a prefix of ``depth`` in some tree.
+
+    All trees draw on the same minima, so this depends on how many of them are equal.
+    """
+    chance = 0.0
+    for equal in range(N_MINIMA + 1):
+        share = math.comb(N_MINIMA, equal) * similarity**equal * (1 - similarity) ** (N_MINIMA - equal)
+        chance += share * (1 - (1 - math.comb(equal, depth) / math.comb(N_MINIMA, depth)) ** N_TREES)
+    return chance
+
+
 def prefix_lengths(threshold: float, recall: float) -> tuple[int, int]:
     """The longest prefix to match and the one at which the forest reaches ``recall``."""
     depth = LONGEST
-    while depth > 1 and 1 - (1 - threshold**depth) ** N_TREES < recall:
+    while depth > 1 and meeting_chance(threshold, depth) < recall:
         depth -= 1
     return LONGEST, depth
 
