@@ -11,6 +11,10 @@ verified on the exact sets, and texts that are linked, directly or through other
 Texts linked to the same first ones need no links of their own to them all for that: one each, and
 those between the first ones, lead to the same classes.
 
+Two similar texts may share nodes only with first ones that are like neither, as among many texts
+with a long passage in common. Hence all texts that share a node with another are also joined
+across classes, exactly, on their rarest shingles.
+
 Texts with the same set of shingles are one text from the start.
 """
 
@@ -150,6 +154,45 @@ def linked_classes(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _similar(pairs: DataFrame, exact: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``pairs`` (``set_id``, ``head``) whose sets have a Jaccard similarity of ``threshold``."""
+    heads = exact.select(F.col("set_id").alias("head"), F.col("shingles").alias("head_shingles"))
+    shared = F.size(F.array_intersect("shingles", "head_shingles"))
+    similar = shared >= threshold * (F.size("shingles") + F.size("head_shingles") - shared)
+    return pairs.join(exact, "set_id").join(heads, "head").filter(similar).select(*pairs.columns)
+
+
+def _across(exact: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (``set_id``, ``head``) of similar sets with different labels, and both labels.
+
+    Every set is put in one order: shingles of a single class, then the others from rare to common.
+    Two sets share nothing before their first common shingle, so what follows it must be
+    long enough in both for the similarity asked for. Shingles of a single class are never common.
+    """
+    known = exact.join(labels, "set_id", "left").select("set_id", F.coalesce("label", "set_id").alias("label"), F.size("shingles").alias("size"), "shingles")
+    each = known.select("set_id", "label", "size", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("label").alias("_least"), F.max("label").alias("_last")).filter("_least < _last")
+    ordered = each.join(common.select("shingle", "n"), "shingle").groupBy("set_id", "label", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    # ``rest`` counts the shingles from this one on. A little less than the exact bound is
+    # asked for, since all pairs are verified.
+    bound = threshold - 1e-9
+    least = 2 * bound / (1 + bound)
+    begins = written(ordered.filter(F.size("common") >= bound * F.col("size")).select(
+        "set_id", "label", "size", F.size("common").alias("_n"), F.posexplode("common").alias("_at", "x")).select(
+        "set_id", "label", "size", "x.shingle", (F.col("_n") - F.col("_at")).alias("rest")).filter(F.col("rest") >= bound * F.col("size")), "rare-shingles")
+    smaller = begins.filter(F.col("rest") >= least * F.col("size"))
+    larger = begins.select("shingle", *(F.col(c).alias(f"head_{c}") for c in ("set_id", "label", "size", "rest")))
+    met = smaller.join(larger, "shingle").filter(
+        (F.col("label") != F.col("head_label")) & (F.col("size") <= F.col("head_size")) & (F.col("size") >= bound * F.col("head_size"))
+        & (F.least("rest", "head_rest") >= least / 2 * (F.col("size") + F.col("head_size"))))
+    # Sets of one size meet both ways round.
+    ids, of = F.array("set_id", "head_set_id"), F.array("label", "head_label")
+    turned = F.when(F.col("set_id") > F.col("head_set_id"), F.lit(0)).otherwise(F.lit(1))
+    pairs = met.select(ids[turned].alias("set_id"), ids[1 - turned].alias("head"), of[turned].alias("label"), of[1 - turned].alias("head_label")).distinct()
+    return _similar(pairs, exact, threshold)
+
+
 def rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id and text ``wanted`` (``doc_id``, ``content``) names, each once."""
     # A null id matches a null one; no two texts share both the id 0 and the hash by chance.
@@ -184,19 +227,22 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     pairs = written(_pairs(met, threshold).union(_pairs(closer, threshold)).groupBy(
         "set_id", "copies", "head", "head_copies").agg(F.min("member").alias("member")), "candidate-pairs")
 
-    wanted = pairs.select("set_id").union(pairs.select("head")).distinct().join(sets.select("set_id", "row.*"), "set_id").select("doc_id", "content")
+    wanted = met.select("set_id").distinct().join(sets.select("set_id", "row.*"), "set_id").select("doc_id", "content")
     chosen = rows_of(rows, wanted)
     exact = written(chosen.select("text").mapInArrow(_shingle_sets, "set_id bigint, shingles array<bigint>").dropDuplicates(["set_id"]), "exact-sets")
-    heads = exact.select(F.col("set_id").alias("head"), F.col("shingles").alias("head_shingles"))
-    shared = F.size(F.array_intersect("shingles", "head_shingles"))
-    similar = shared >= threshold * (F.size("shingles") + F.size("head_shingles") - shared)
-    links = written(pairs.join(exact, "set_id").join(heads, "head").filter(similar).select(
-        F.col("set_id").alias("a"), F.col("head").alias("b"), "copies", "head_copies", "member"), "links")
+    columns = [F.col("set_id").alias("a"), F.col("head").alias("b"), "copies", "head_copies"]
+    links = written(_similar(pairs, exact, threshold).select(*columns, "member"), "links")
 
     labels = linked_classes(_spanning(links))
+    across = written(_across(exact, labels, threshold), "links-across")
+    joined = linked_classes(across.select(F.col("label").alias("a"), F.col("head_label").alias("b")).distinct())
+    labels = sets.select("set_id").join(labels, "set_id", "left").select("set_id", F.coalesce("label", "set_id").alias("_before")).join(
+        joined.withColumnRenamed("set_id", "_before"), "_before", "left").select("set_id", F.coalesce("label", "_before").alias("label"))
+    copies = sets.select("set_id", "copies")
+    links = links.drop("member").union(across.join(copies, "set_id").join(copies.toDF("head", "head_copies"), "head").select(*columns))
     counted = links.select("a", F.col("head_copies").alias("n")).union(links.select("b", "copies")).groupBy("a").agg(F.sum("n").alias("others"))
-    member = sets.select("set_id", "row", "copies").join(labels, "set_id", "left").join(counted.withColumnRenamed("a", "set_id"), "set_id", "left").select(
-        "set_id", "row", F.coalesce("label", "set_id").alias("label"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+    member = sets.select("set_id", "row", "copies").join(labels, "set_id").join(counted.withColumnRenamed("a", "set_id"), "set_id", "left").select(
+        "set_id", "row", "label", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
     first = member.groupBy("label").agg(F.min("row").alias("first"))
     known = member.join(first, "label").select("set_id", "n_links", "first")
     return signed.select("doc_id", "content", "set_id").join(known, "set_id", "left").select(
