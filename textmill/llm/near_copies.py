@@ -13,7 +13,9 @@ those between the first ones, lead to the same classes.
 
 Two similar texts may share nodes only with first ones that are like neither, as among many texts
 with a long passage in common. Hence all texts that share a node with another are also joined
-across classes, exactly, on their rarest shingles.
+across classes, exactly, on their rarest shingles. Links are counted last: in each class every
+set is compared with every other, many at a time as products of matrices, so that a class of many
+thousand different texts needs no row for each pair.
 
 Texts with the same set of shingles are one text from the start.
 """
@@ -34,6 +36,8 @@ from textmill.session import checkpoint_root
 
 SHINGLE = 5
 N_MINIMA, N_TREES, LONGEST = 96, 32, 12
+#: Sets, and shingles in them, that a block of a large class has on average at most.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1, 2**63, N_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -110,7 +114,7 @@ def _texts_under(rows: DataFrame, node: str) -> DataFrame:
     """
     first = lambda column: F.min_by(column, F.xxhash64("set_id", node))
     heads = rows.groupBy(node).agg(
-        first("set_id").alias("head"), first("size").alias("head_size"), first("copies").alias("head_copies"), F.min("set_id").alias("_least"), F.max("set_id").alias("_last"))
+        first("set_id").alias("head"), first("size").alias("head_size"), F.min("set_id").alias("_least"), F.max("set_id").alias("_last"))
     return rows.join(heads.filter("_least < _last").drop("_least", "_last"), node)
 
 
@@ -118,11 +122,8 @@ def _pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """Each text with its node's first one, the greater id as ``set_id``; ``member`` is the one that
     was not first. Sets of very different sizes cannot be similar and are left out."""
     alike = F.least("size", "head_size") >= threshold * F.greatest("size", "head_size")
-    greater = F.col("set_id") > F.col("head")
-    one, other = F.struct("set_id", "copies"), F.struct(F.col("head").alias("set_id"), F.col("head_copies").alias("copies"))
-    both = texts.filter((F.col("set_id") != F.col("head")) & alike).select(
-        F.when(greater, one).otherwise(other).alias("x"), F.when(greater, other).otherwise(one).alias("y"), F.col("set_id").alias("member"))
-    return both.select("x.*", F.col("y.set_id").alias("head"), F.col("y.copies").alias("head_copies"), "member")
+    return texts.filter((F.col("set_id") != F.col("head")) & alike).select(
+        F.greatest("set_id", "head").alias("set_id"), F.least("set_id", "head").alias("head"), F.col("set_id").alias("member"))
 
 
 def _spanning(links: DataFrame) -> DataFrame:
@@ -193,6 +194,55 @@ def _across(exact: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
     return _similar(pairs, exact, threshold)
 
 
+def _count_similar(threshold: float):
+    """Count links between two blocks of a class, or inside one; a set's count adds up the copies of the others."""
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        block, copies = group["block"].to_numpy(), group["copies"].to_numpy().astype(np.float64)
+        sizes = group["size"].to_numpy().astype(np.int64)
+        flat = pa.concat_arrays([x.flatten() for x in group["shingles"].chunks]).to_numpy()
+        _, column, held = np.unique(flat, return_inverse=True, return_counts=True)
+        # A shingle of one set alone is not shared.
+        column = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[column]
+        row = np.repeat(np.arange(len(sizes)), sizes)[column >= 0]
+        column = column[column >= 0]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        one, other = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        shared = np.zeros((len(one), len(other)), np.float32)
+        for begin in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, [begin, begin + 4096])
+            has = np.zeros((len(sizes), min(4096, int(column[-1]) + 1 - begin)), np.float32)
+            has[row[a:b], column[a:b] - begin] = 1
+            shared += has[one] @ has[other].T
+        shared = shared.astype(np.float64)
+        similar = shared >= threshold * (sizes[one][:, None] + sizes[other] - shared)
+        found = np.zeros(len(sizes))
+        if block.min() == block.max():
+            np.fill_diagonal(similar, False)
+        else:
+            found[other] = copies[one] @ similar
+        found[one] = similar @ copies[other]
+        return pa.table({"set_id": group["set_id"], "others": found.astype(np.int64)})
+
+    return run
+
+
+def _links_inside(exact: DataFrame, member: DataFrame, threshold: float) -> DataFrame:
+    """``set_id`` and ``others``, the texts of all other sets of its class (``label``) that are similar.
+
+    A large class is dealt into blocks, and each two blocks are compared in a group of their own.
+    """
+    sized = exact.withColumn("size", F.size("shingles").cast("long"))
+    classes = member.join(sized.select("set_id", "size"), "set_id").groupBy("label").agg(F.count("*").alias("n"), F.sum("size").alias("total")).filter("n > 1")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    dealt = member.join(classes.select("label", blocks.alias("blocks")), "label").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    met = dealt.join(sized, "set_id").withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.select("set_id", "label", "copies", "size", "shingles", "block", F.least("block", "_with").alias("one"), F.greatest("block", "_with").alias("other")).groupBy(
+        "label", "one", "other").applyInArrow(_count_similar(threshold), "set_id bigint, others bigint").groupBy("set_id").agg(F.sum("others").alias("others"))
+
+
 def rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id and text ``wanted`` (``doc_id``, ``content``) names, each once."""
     # A null id matches a null one; no two texts share both the id 0 and the hash by chance.
@@ -207,8 +257,8 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     Words are runs of letters, ASCII digits and characters beyond ASCII, lower-cased (A-Z); a
     text of fewer than five words is one shingle. Returns a row for each row of ``docs``
     (``doc_id``, ``text``): ``doc_id``, ``content`` (a hash of the text), ``class_id`` (the smallest
-    ``doc_id`` of the class), ``n_links`` (rows with the same set of shingles, and those of texts
-    that were compared with this one and are similar) and ``first_content`` (the smallest content
+    ``doc_id`` of the class), ``n_links`` (rows with the same set of shingles, and those of all
+    other texts of the class that are similar to this one) and ``first_content`` (the smallest content
     hash among the rows that have the class's id). Texts without words are alike to none and are
     classes of their own; repeated rows are copies. Other columns are ignored.
     """
@@ -221,27 +271,23 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
         F.min(F.struct("doc_id", "content")).alias("row"), F.count("*").alias("copies"), F.first("size").alias("size"),
         F.first("short").alias("short"), F.first("long").alias("long")), "shingle-sets")
 
-    under = sets.select("set_id", "size", "copies", F.explode(F.arrays_zip("short", "long")).alias("node"))
-    met = written(_texts_under(under.select("set_id", "size", "copies", "node.short", "node.long"), "short"), "tree-nodes")
-    closer = _texts_under(met.drop("head", "head_size", "head_copies"), "long")
-    pairs = written(_pairs(met, threshold).union(_pairs(closer, threshold)).groupBy(
-        "set_id", "copies", "head", "head_copies").agg(F.min("member").alias("member")), "candidate-pairs")
+    under = sets.select("set_id", "size", F.explode(F.arrays_zip("short", "long")).alias("node"))
+    met = written(_texts_under(under.select("set_id", "size", "node.short", "node.long"), "short"), "tree-nodes")
+    closer = _texts_under(met.drop("head", "head_size"), "long")
+    pairs = written(_pairs(met, threshold).union(_pairs(closer, threshold)).groupBy("set_id", "head").agg(F.min("member").alias("member")), "candidate-pairs")
 
     wanted = met.select("set_id").distinct().join(sets.select("set_id", "row.*"), "set_id").select("doc_id", "content")
     chosen = rows_of(rows, wanted)
     exact = written(chosen.select("text").mapInArrow(_shingle_sets, "set_id bigint, shingles array<bigint>").dropDuplicates(["set_id"]), "exact-sets")
-    columns = [F.col("set_id").alias("a"), F.col("head").alias("b"), "copies", "head_copies"]
-    links = written(_similar(pairs, exact, threshold).select(*columns, "member"), "links")
+    links = written(_similar(pairs, exact, threshold).select(F.col("set_id").alias("a"), F.col("head").alias("b"), "member"), "links")
 
     labels = linked_classes(_spanning(links))
-    across = written(_across(exact, labels, threshold), "links-across")
-    joined = linked_classes(across.select(F.col("label").alias("a"), F.col("head_label").alias("b")).distinct())
-    labels = sets.select("set_id").join(labels, "set_id", "left").select("set_id", F.coalesce("label", "set_id").alias("_before")).join(
-        joined.withColumnRenamed("set_id", "_before"), "_before", "left").select("set_id", F.coalesce("label", "_before").alias("label"))
-    copies = sets.select("set_id", "copies")
-    links = links.drop("member").union(across.join(copies, "set_id").join(copies.toDF("head", "head_copies"), "head").select(*columns))
-    counted = links.select("a", F.col("head_copies").alias("n")).union(links.select("b", "copies")).groupBy("a").agg(F.sum("n").alias("others"))
-    member = sets.select("set_id", "row", "copies").join(labels, "set_id").join(counted.withColumnRenamed("a", "set_id"), "set_id", "left").select(
+    across = _across(exact, labels, threshold).select(F.col("label").alias("a"), F.col("head_label").alias("b")).distinct()
+    joined = linked_classes(across).withColumnRenamed("set_id", "_before")
+    labels = sets.select("set_id", "row", "copies").join(labels, "set_id", "left").withColumn("_before", F.coalesce("label", "set_id")).drop("label")
+    labels = written(labels.join(joined, "_before", "left").select("set_id", "row", "copies", F.coalesce("label", "_before").alias("label")), "classes")
+    counted = _links_inside(exact, labels.select("set_id", "label", "copies"), threshold)
+    member = labels.join(counted, "set_id", "left").select(
         "set_id", "row", "label", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
     first = member.groupBy("label").agg(F.min("row").alias("first"))
     known = member.join(first, "label").select("set_id", "n_links", "first")
