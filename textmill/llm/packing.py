@@ -25,16 +25,18 @@ from textmill.llm.words import chunks
 
 #: The split of byte-level BPE vocabularies of 50k ids: contractions, letters, digits, other signs, blanks.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Strings that are one token of these vocabularies wherever a text holds them.
+SPECIAL = {"<|endoftext|>": 50256}
 MAX_OPEN = 4096
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 @functools.cache
 def tokenizer(rank_file: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from lines of ``base64 rank``; special tokens are plain text."""
+    """A byte-level BPE tokenizer from lines of ``base64 rank``, with the tokens of SPECIAL."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(rank_file, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(rank_file, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 class LevelPacker:
@@ -110,7 +112,7 @@ class LevelPacker:
 
 def _pack(rank_file: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(rank_file).encode_ordinary
+        encode = functools.partial(tokenizer(rank_file).encode, allowed_special="all")
         packer = LevelPacker(size)
         sequence = TaskContext.get().partitionId() << 33
 
