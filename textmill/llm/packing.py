@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from textmill.llm.words import chunks
 
@@ -27,6 +29,8 @@ from textmill.llm.words import chunks
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Strings that are one token of these vocabularies wherever a text holds them.
 SPECIAL = {"<|endoftext|>": 50256}
+#: Runs of blanks of which ``tiktoken`` would use up the stack; such a text goes to ``tokenizers``, which is slower.
+LONG_BLANKS = re.compile(r"\s{100000}")
 MAX_OPEN = 4096
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -39,6 +43,32 @@ def tokenizer(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(rank_file, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@functools.cache
+def _slow_tokenizer(rank_file: str, special: bool) -> Tokenizer:
+    """The same vocabulary from the ``.json`` file beside the rank file."""
+    found = Tokenizer.from_file(rank_file.removesuffix(".tiktoken") + ".json")
+    found.encode_special_tokens = not special
+    return found
+
+
+def _has_long_blanks(text: str) -> bool:
+    return len(text) >= 100_000 and LONG_BLANKS.search(text) is not None
+
+
+def encode_special(rank_file: str, text: str) -> list[int]:
+    """Ids of a text in which the strings of SPECIAL are one token each."""
+    if _has_long_blanks(text):
+        return _slow_tokenizer(rank_file, True).encode(text, add_special_tokens=False).ids
+    return tokenizer(rank_file).encode(text, allowed_special="all")
+
+
+def encode_plain(rank_file: str, text: str) -> list[int]:
+    """Ids of a text in which the strings of SPECIAL are ordinary text."""
+    if _has_long_blanks(text):
+        return _slow_tokenizer(rank_file, False).encode(text, add_special_tokens=False).ids
+    return tokenizer(rank_file).encode_ordinary(text)
+
+
 class LevelPacker:
     """Windows of one task. A piece is (text, first token, ids); closed windows go to ``closed``."""
 
@@ -112,7 +142,6 @@ class LevelPacker:
 
 def _pack(rank_file: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(tokenizer(rank_file).encode, allowed_special="all")
         packer = LevelPacker(size)
         sequence = TaskContext.get().partitionId() << 33
 
@@ -131,7 +160,7 @@ def _pack(rank_file: str, size: int, end_id: int):
 
         for batch in chunks(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or ""), end_id], "<u4")
+                ids = np.array([*encode_special(rank_file, text or ""), end_id], "<u4")
                 packer.add((doc_id, len(ids)), ids)
             if windows := packer.take():
                 yield rows(windows)

@@ -1,6 +1,6 @@
 """The corpus operators with production settings, over the tables of a data folder.
 
-Each function takes the session and a folder with ``documents``, ``benchmark`` and ``labels``
+Each function takes the session and a folder with ``documents``, ``benchmark``, ``labels`` and ``embeddings``
 (Parquet) and covers every row and every whole text.
 """
 
@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.llm.alignment import align_tokens
 from textmill.llm.benchmark_overlap import find_items
 from textmill.llm.class_model import score_texts
+from textmill.llm.content_sort import find_exact_copies
 from textmill.llm.license_scan import scan_licenses
 from textmill.llm.line_rules import judge_texts
 from textmill.llm.near_copies import join_near_copies
@@ -20,6 +22,7 @@ from textmill.llm.packing import pack_texts
 from textmill.llm.secret_ledger import scan_versions
 from textmill.llm.tables import remainder
 from textmill.llm.toxicity import learn, score_toxicity
+from textmill.llm.whitening import whiten
 from textmill.sources.lines import read_table
 
 
@@ -93,3 +96,19 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every text."""
     found = scan_licenses(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"), "notices")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the equal one that stays, and how many are equal."""
+    return find_exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight main components of every embedding, with variance 1."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of every document in two vocabularies cover each other."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokens(read_table(spark, data_dir, "documents"), rank_file(), model_file)
