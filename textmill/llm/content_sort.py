@@ -34,8 +34,7 @@ def _splitters(rows: DataFrame, key: Column, ranges: int) -> list[str]:
     n = rows.count()
     share = min(1.0, SAMPLES * ranges / max(n, 1))
     sampled = sorted(x.key for x in rows.sample(share, seed=1).select(key.alias("key")).collect())
-    step = max(1, len(sampled) // ranges)
-    return [*sampled[step::step][: ranges - 1], LAST]
+    return [*(sampled[len(sampled) * k // ranges] for k in range(1, ranges) if sampled), LAST]
 
 
 def _range_of(key: Column, splitters: Column, n: int) -> Column:
