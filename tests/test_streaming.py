@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import pytest
+
 from tests.compare import as_bag
-from tests.lines import line_rows
+from tests.lines import line_df, line_rows
 from textmill.operators import logs as log_ops
-from textmill.plans import logs, numbers, text, weather
+from textmill.operators.coverage import line_runs, merge_runs, not_covered
+from textmill.plans import logs, numbers, recommend, text, weather
 from textmill.sources.lines import LINE_SCHEMA
 from textmill.streaming import jobs
 
@@ -131,3 +135,74 @@ def test_log_streams_resume_with_late_and_replayed_lines(spark, scratch):
     assert sorted((r.window_start.hour, r.page_views) for r in hourly) == [(10, 3)]
     quarantine = spark.read.parquet(f"{work}/access_log_cleaning_stream/quarantine").collect()
     assert [r.value for r in quarantine] == ["not a log line"]
+
+
+def test_total_may_leave_64_bits_between_batches(spark, scratch):
+    a = line_rows(["9223372036854775807 1"], "numbers/n0.txt")
+    data, work = f"{scratch}/data", f"{scratch}/work"
+    append_file(spark, data, "number_lines", a)
+    with pytest.raises(Exception, match="OVERFLOW|overflow"):
+        jobs.number_total_stream(spark, data, work).collect()
+    append_file(spark, data, "number_lines", line_rows(["-1"], "numbers/n1.txt"))
+    assert [r.total for r in jobs.number_total_stream(spark, data, work).collect()] == [9223372036854775807]
+
+
+def test_runs_of_lines_grow_with_gaps_only(spark):
+    rng = random.Random(5)
+    rows = line_rows(["é" * rng.randint(0, 9) for _ in range(500)])
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    assert [(r.first, r.last, r.next) for r in line_runs(lines, 64).collect()] == [(0, rows[-1][1], rows[-1][1] + len(rows[-1][2].encode()) + 1)]
+    runs, seen = line_runs(lines.limit(0)), set()
+    for block_bytes in (50, 1000, 1 << 20):
+        for _ in range(3):  # pieces of the file in any order, some of them again
+            begin = rng.randrange(500)
+            part = rows[begin : begin + rng.randint(1, 150)]
+            new = not_covered(spark.createDataFrame(part + part[:3], LINE_SCHEMA), runs, block_bytes).collect()
+            assert {r.offset for r in new} == {r[1] for r in part} - seen
+            seen |= {r[1] for r in part}
+            runs = spark.createDataFrame(merge_runs(runs.unionByName(line_runs(spark.createDataFrame(part, LINE_SCHEMA), block_bytes))).collect(), runs.schema)
+    offsets = [r[1] for r in rows]
+    gaps = sum(x in seen and (i == 0 or offsets[i - 1] not in seen) for i, x in enumerate(offsets))
+    assert runs.count() == gaps
+
+
+def test_a_line_after_replaced_bytes_is_new(spark):
+    # U+FFFD has three bytes but stands for one in this made-up file, so offsets are closer than they seem.
+    lines = spark.createDataFrame([("f", 0, "a\ufffd"), ("f", 3, ""), ("f", 4, "b")], LINE_SCHEMA)
+    runs = line_runs(lines.where("offset = 0"))
+    assert sorted(r.offset for r in not_covered(lines, runs).collect()) == [3, 4]
+    assert not_covered(lines, merge_runs(runs.unionByName(line_runs(lines)))).count() == 0
+
+
+def test_replays_leave_little_behind(spark, scratch):
+    data, work = f"{scratch}/data", f"{scratch}/work"
+    rows = line_rows([log_line("10.0.0.1", f"01/May/2026:10:{i // 60:02}:{i % 60:02}") for i in range(900)], "logs/web00/a.log")
+    for part in (rows[:300], rows[100:600], rows[:600], rows[600:]):
+        append_file(spark, data, "access_lines", part)
+        views = jobs.hourly_page_views_stream(spark, data, work)
+    assert [r.page_views for r in views.collect()] == [900]
+    assert spark.read.parquet(f"{work}/seen/batch_id=3").count() == 1
+
+
+def test_cooccurrence_follows_arriving_ratings(spark, scratch):
+    rng = random.Random(6)
+    rows = line_rows(["user,item,rating", *(f"{rng.randint(1, 12)},{rng.randint(1, 9)},{rng.randint(1, 10) / 2}" for _ in range(400))], "recommend/u00.csv")
+    data, work = f"{scratch}/data", f"{scratch}/work"
+    for part in (rows[:150], rows[100:300], rows[:50] + rows[300:]):
+        append_file(spark, data, "rating_lines", part)
+        got = jobs.item_cooccurrence_stream(spark, data, work).collect()
+        assert as_bag(got) == as_bag(recommend.item_cooccurrence(spark, data).collect())
+    assert [r.value for r in spark.read.parquet(f"{work}/quarantine").collect()] == ["user,item,rating"]
+
+
+def test_a_batch_stopped_before_its_end_is_repeated(spark, scratch):
+    data, work = f"{scratch}/data", f"{scratch}/work"
+    append_file(spark, data, "rating_lines", line_rows(["1,1,5", "1,2,5"], "recommend/u0.csv"))
+    fail = lambda *_: (_ for _ in ()).throw(RuntimeError("stopped on purpose"))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(jobs.rating_ops, "added_cooccurrence", fail)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            jobs.item_cooccurrence_stream(spark, data, work)
+    append_file(spark, data, "rating_lines", line_rows(["1,1,5", "1,2,5", "1,1,4"], "recommend/u0.csv"))
+    got = {(r.item_id, r.other_item_id): r.n for r in jobs.item_cooccurrence_stream(spark, data, work).collect()}
+    assert got == {(1, 1): 4, (1, 2): 2, (2, 1): 2, (2, 2): 1}

@@ -37,10 +37,15 @@ def line_sums(lines: DataFrame) -> DataFrame:
     return _exact_line_sums(lines).withColumn("line_sum", F.col("line_sum").cast("bigint"))
 
 
+def exact_total(values: Column) -> Column:
+    """Sum as a decimal, which has room for any number of 64-bit terms."""
+    return F.sum(values.cast("decimal(28,0)"))
+
+
 def total(values: Column) -> Column:
     """Sum as bigint. Terms are added as decimals, so only the total itself can leave the 64-bit
     range, which fails the job."""
-    return F.sum(values.cast("decimal(28,0)")).cast("bigint")
+    return exact_total(values).cast("bigint")
 
 
 def _one_total(totals: DataFrame) -> DataFrame:

@@ -97,3 +97,10 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: str, values: str) ->
         return changes.groupBy(*names(keys)).agg(latest).select(*names(keys), "_latest.*")
 
     return fold_batches(spark, out_dir, ", ".join(filter(None, (keys, values))), newest)
+
+
+def added_up(spark: SparkSession, out_dir: str, keys: str, values: str) -> DataFrame:
+    """Sums of ``values`` per key over all batches, each of which holds what its lines add."""
+    names = lambda columns: [c.split()[0] for c in columns.split(",")]
+    add = lambda changes: changes.groupBy(*names(keys)).agg(*(F.sum(x).alias(x) for x in names(values)))
+    return fold_batches(spark, out_dir, f"{keys}, {values}", add)

@@ -2,10 +2,10 @@
 
 Each job runs with an ``availableNow`` trigger: it processes every file that has arrived,
 commits, and stops; calling it again with the same ``work_dir`` picks up only new files.
-Aggregates run in update mode into a ``BatchCommitter`` change log, and the current result
-is the newest row per key; it is kept, so the next call reads it and newer changes only. Replayed copies of a line are dropped with streaming
-de-duplication on (path, offset) where a table has replays and the result depends on them.
-For large key sets, run the session with the RocksDB state store provider.
+Where a feed never replays lines, or the result ignores replays, aggregates run in update mode
+into a ``BatchCommitter`` change log and the current result is the newest row per key. Other jobs
+skip lines seen in earlier batches (``streaming.replays``), commit what the new ones add, and sum
+that up. Either result is kept, so the next call reads it and newer batches only.
 """
 
 from __future__ import annotations
@@ -17,24 +17,27 @@ from pyspark.sql import functions as F
 
 from textmill.operators import logs as log_ops
 from textmill.operators import numbers as number_ops
+from textmill.operators import recommend as rating_ops
 from textmill.operators import weather as weather_ops
 from textmill.functions.text import tokens
 from textmill.session import new_run_dir
-from textmill.sources.lines import LINE_KEY
+from textmill.sources.lines import distinct_lines
 from textmill.streaming.io import (
     BATCH_COLUMN,
     BatchCommitter,
+    added_up,
     fold_batches,
     latest_per_key,
     line_stream,
     run_to_end,
 )
+from textmill.streaming.replays import commit_batch, process_new_lines
 
 
-def _start_changes(df: DataFrame, work: str, name: str, change: Callable[[DataFrame], DataFrame] | None = None):
+def _start_changes(df: DataFrame, work: str, name: str):
     return (
         df.writeStream.outputMode("update")
-        .foreachBatch(BatchCommitter(f"{work}/{name}", change))
+        .foreachBatch(BatchCommitter(f"{work}/{name}"))
         .option("checkpointLocation", f"{work}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .start()
@@ -70,15 +73,23 @@ def word_count_stream(
 def number_total_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Running total of the integer tokens, with malformed lines quarantined."""
+    """Running total of the integer tokens, with malformed lines quarantined.
+
+    The total is kept as a decimal, so it may leave the 64-bit range between two batches; only a
+    result outside that range fails.
+    """
     work = work_dir or new_run_dir(spark, "number_total_stream")
     parsed = number_ops.parse_number_lines(line_stream(spark, data_dir, "number_lines", max_files_per_trigger))
     quarantine = _start_append(parsed.where("malformed").select("path", "offset", "value"), work, "quarantine")
-    values = parsed.where(~F.col("malformed")).select(F.explode("numbers").alias("v"))
-    totals = values.groupBy().agg(number_ops.total(F.col("v")).alias("total"), F.count(F.lit(1)).alias("tokens"))
-    run_to_end(_start_changes(totals, work, "totals"))
-    run_to_end(quarantine)
-    return latest_per_key(spark, f"{work}/totals", "", "total bigint, tokens bigint").where("tokens > 0").select("total")
+    try:
+        values = parsed.where(~F.col("malformed")).select(F.explode("numbers").alias("v"))
+        totals = values.groupBy().agg(number_ops.exact_total(F.col("v")).alias("total"), F.count(F.lit(1)).alias("tokens"))
+        run_to_end(_start_changes(totals, work, "totals"))
+        run_to_end(quarantine)
+    finally:
+        quarantine.stop()
+    latest = latest_per_key(spark, f"{work}/totals", "", "total decimal(38), tokens bigint").where("tokens > 0")
+    return latest.select(F.col("total").cast("bigint").alias("total"))
 
 
 def _weather_readings(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -99,53 +110,49 @@ def yearly_max_temperature_stream(
 def yearly_mean_temperature_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Yearly truncated means; sums and counts are kept as state, each line counted once."""
+    """Yearly truncated means from sums and counts, each line counted once."""
     work = work_dir or new_run_dir(spark, "yearly_mean_temperature_stream")
-    readings = _weather_readings(spark, data_dir, max_files_per_trigger).dropDuplicates(LINE_KEY)
-    sums = readings.groupBy("year").agg(
-        F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("readings")
-    )
-    run_to_end(_start_changes(sums, work, "sums"))
-    latest = latest_per_key(spark, f"{work}/sums", "year string", "total bigint, readings bigint")
-    return latest.select(
-        "year", F.expr("total div readings").cast("int").alias("avg_temperature")
-    )
-
 
-def _access_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    return log_ops.parse_access_lines(line_stream(spark, data_dir, "access_lines", max_files_per_trigger))
+    def add(new: DataFrame, batch_id: int) -> None:
+        readings = distinct_lines(weather_ops.present_readings(weather_ops.weather_records(new)))
+        sums = readings.groupBy("year").agg(F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("readings"))
+        commit_batch(sums, f"{work}/sums", batch_id)
 
-
-def _page_views(parsed: DataFrame) -> DataFrame:
-    records = parsed.where("well_formed").select("path", "offset", "ip", "ts", "request", "status", "bytes")
-    return log_ops.clean_access_log(records).dropDuplicates(LINE_KEY)
+    process_new_lines(line_stream(spark, data_dir, "weather_lines", max_files_per_trigger), work, add)
+    sums = added_up(spark, f"{work}/sums", "year string", "total bigint, readings bigint")
+    return sums.select("year", F.expr("total div readings").cast("int").alias("avg_temperature"))
 
 
 def access_log_cleaning_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Cleaned log rows appended exactly once; malformed lines go to a quarantine sink."""
+    """Cleaned log rows committed exactly once; malformed lines go to ``<work_dir>/quarantine``."""
     work = work_dir or new_run_dir(spark, "access_log_cleaning_stream")
-    parsed = _access_records(spark, data_dir, max_files_per_trigger)
-    bad = parsed.where(~F.col("well_formed")).select("path", "offset", "value").dropDuplicates(LINE_KEY)
-    quarantine = _start_append(bad, work, "quarantine")
-    cleaned = _page_views(parsed).select("path", "offset", "ip", "time", "url")
-    run_to_end(_start_append(cleaned, work, "cleaned"))
-    run_to_end(quarantine)
-    return spark.read.parquet(f"{work}/cleaned")
+
+    def clean(new: DataFrame, batch_id: int) -> None:
+        parsed = commit_batch(distinct_lines(log_ops.cleaned_or_malformed(new)), f"{work}/parsed", batch_id)
+        commit_batch(parsed.where("value is not null").select("path", "offset", "value"), f"{work}/quarantine", batch_id)
+
+    process_new_lines(line_stream(spark, data_dir, "access_lines", max_files_per_trigger), work, clean)
+    cleaned = "path string, offset bigint, ip string, time string, url string, value string"
+    return spark.read.schema(cleaned).parquet(f"{work}/parsed").where("value is null").drop("value", BATCH_COLUMN)
+
+
+def _page_views(lines: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of the page views, each line once."""
+    views = log_ops.clean_access_log(log_ops.access_log_records(lines))
+    return distinct_lines(views.select("path", "offset", *columns)).select(*columns)
 
 
 def hourly_page_views_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Page views per hour of written time; late lines update their hour's count."""
+    """Page views per hour of written time; late lines add to their hour's count."""
     work = work_dir or new_run_dir(spark, "hourly_page_views_stream")
-    views = _page_views(_access_records(spark, data_dir, max_files_per_trigger))
-    hourly = views.groupBy(F.window("ts", "1 hour").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("page_views")
-    )
-    run_to_end(_start_changes(hourly, work, "hourly"))
-    return latest_per_key(spark, f"{work}/hourly", "window_start timestamp_ntz", "page_views bigint")
+    process_new_lines(
+        line_stream(spark, data_dir, "access_lines", max_files_per_trigger), work,
+        lambda new, batch_id: commit_batch(log_ops.hourly_page_views(_page_views(new, "ts")), f"{work}/hourly", batch_id))
+    return added_up(spark, f"{work}/hourly", "window_start timestamp_ntz", "page_views bigint")
 
 
 def hourly_status_counts_stream(
@@ -153,13 +160,14 @@ def hourly_status_counts_stream(
 ) -> DataFrame:
     """Well-formed requests per hour of written time and status, static ones included."""
     work = work_dir or new_run_dir(spark, "hourly_status_counts_stream")
-    requests = _access_records(spark, data_dir, max_files_per_trigger).where("well_formed")
-    once = requests.select("path", "offset", "ts", "status").dropDuplicates(LINE_KEY)
-    hourly = once.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "status").agg(
-        F.count(F.lit(1)).alias("requests")
-    )
-    run_to_end(_start_changes(hourly, work, "hourly"))
-    return latest_per_key(spark, f"{work}/hourly", "window_start timestamp_ntz, status string", "requests bigint")
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        once = distinct_lines(log_ops.access_log_records(new).select("path", "offset", "ts", "status"))
+        hours = once.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "status")
+        commit_batch(hours.agg(F.count(F.lit(1)).alias("requests")), f"{work}/hourly", batch_id)
+
+    process_new_lines(line_stream(spark, data_dir, "access_lines", max_files_per_trigger), work, add)
+    return added_up(spark, f"{work}/hourly", "window_start timestamp_ntz, status string", "requests bigint")
 
 
 def ip_sessions_stream(
@@ -175,10 +183,37 @@ def ip_sessions_stream(
     only these are added to the change log. Merging them with the earlier ones gives the result.
     """
     work = work_dir or new_run_dir(spark, "ip_sessions_stream")
-    views = _page_views(_access_records(spark, data_dir, max_files_per_trigger)).select("ip", "ts")
-    run_to_end(_start_changes(views, work, "spans", lambda batch: log_ops.session_spans(batch, gap_seconds)))
+    process_new_lines(
+        line_stream(spark, data_dir, "access_lines", max_files_per_trigger), work,
+        lambda new, batch_id: commit_batch(log_ops.session_spans(_page_views(new, "ip", "ts"), gap_seconds), f"{work}/spans", batch_id))
     merged = fold_batches(
         spark, f"{work}/spans", "ip string, start bigint, end bigint, n bigint",
         lambda spans: log_ops.merge_spans(spans.drop(BATCH_COLUMN), gap_seconds),
     )
     return log_ops.as_sessions(merged)
+
+
+def item_cooccurrence_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Item co-occurrence counts kept up to date as rating files arrive.
+
+    A batch adds the products of its new ratings with each other and with the earlier ones of the
+    same users. Earlier lines are not read again, only the counts made of them: how often a user
+    rated an item, in ``<work_dir>/rated``. The sums over ``<work_dir>/cooccurrence`` are right
+    after every batch. Rejected lines go to ``<work_dir>/quarantine``.
+    """
+    work = work_dir or new_run_dir(spark, "item_cooccurrence_stream")
+    rated = "user_id bigint, item_id bigint, m bigint"
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        lines = rating_ops.parse_rating_lines(new).select(
+            "path", "offset", "user_id", "item_id", F.when(~F.col("valid"), F.col("value")).alias("value"))
+        parsed = commit_batch(distinct_lines(lines), f"{work}/parsed", batch_id)
+        commit_batch(parsed.where("value is not null").select("path", "offset", "value"), f"{work}/quarantine", batch_id)
+        counts = commit_batch(rating_ops.multiplicities(parsed.where("value is null")), f"{work}/rated", batch_id)
+        earlier = spark.read.schema(f"{rated}, {BATCH_COLUMN} int").parquet(f"{work}/rated").where(F.col(BATCH_COLUMN) < batch_id)
+        commit_batch(rating_ops.added_cooccurrence(counts, earlier.drop(BATCH_COLUMN)), f"{work}/cooccurrence", batch_id)
+
+    process_new_lines(line_stream(spark, data_dir, "rating_lines", max_files_per_trigger), work, add)
+    return added_up(spark, f"{work}/cooccurrence", "item_id bigint, other_item_id bigint", "n bigint")
