@@ -107,6 +107,10 @@ CASES = {
     "visitor_retention": (logs.visitor_retention, logs.VISITOR_RETENTION_SQL),
     "thread_activity": (logs.thread_activity, logs.THREAD_ACTIVITY_SQL),
     "recommendation_holdout_evaluation": (recommend.recommendation_holdout_evaluation, recommend.RECOMMENDATION_HOLDOUT_EVALUATION_SQL),
+    "missing_temperature_fill": (weather.missing_temperature_fill, weather.MISSING_TEMPERATURE_FILL_SQL),
+    "peak_open_sessions": (logs.peak_open_sessions, logs.PEAK_OPEN_SESSIONS_SQL),
+    "traffic_totals": (logs.traffic_totals, logs.TRAFFIC_TOTALS_SQL),
+    "item_cooccurrence_stream": (streams.item_cooccurrence_stream, recommend.ITEM_COOCCURRENCE_SQL),
     "file_inventory": (custom.file_inventory, custom.FILE_INVENTORY_SQL),
 }
 

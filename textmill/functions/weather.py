@@ -61,3 +61,13 @@ def is_present(temperature_col: Column) -> Column:
 def passes_quality(temperature_col: Column, quality_col: Column) -> Column:
     """Not +9999 and a passing quality code (so -9999 with a passing code is kept)."""
     return (temperature_col != MISSING) & quality_col.isin(*PASSING_QUALITY)
+
+
+def observed_minute(value: Column) -> Column:
+    """Minutes since 1970 of the observation; null where that is no valid time."""
+    text = observed(value)
+    part = lambda start, width: F.substring(text, start, width).try_cast("int")
+    hour, minute = part(9, 2), part(11, 2)
+    day = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), F.lit(0), F.lit(0), F.lit(0))
+    minutes = F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), day) + hour * 60 + minute
+    return F.when(text.rlike(r"\A[0-9]{12}\z") & (part(1, 4) > 0) & (hour < 24) & (minute < 60), minutes)

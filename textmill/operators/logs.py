@@ -380,3 +380,67 @@ def late_lines(records: DataFrame, block_bytes: int = 1 << 20) -> DataFrame:
         .where(F.col("_latest") > F.col("t"))
         .select("path", "offset", (F.col("_latest") - F.col("t")).cast("bigint").alias("lateness_seconds"))
     )
+
+
+def peak_sessions(spans: DataFrame) -> DataFrame:
+    """(hour_start, peak_sessions) of ``session_spans``: the most sessions open in one second of each hour.
+
+    A sweep over starts and ends: sessions never meet each other. Changes are added up per second,
+    then inside each hour, and the hour begins with the sum of all hours before it.
+    """
+    hour = lambda t: t - F.pmod(t, F.lit(3600))
+    begin, end = F.col("start"), F.col("end")
+    change = lambda at, by: F.struct(at.alias("t"), by.cast("bigint").alias("change"))
+    # Every hour a session touches gets a change of 0 at its beginning, so quiet hours are there too.
+    hours = F.transform(F.sequence(hour(begin), hour(end), F.lit(3600).cast("bigint")), lambda t: change(t, F.lit(0)))
+    events = spans.select(F.inline(F.concat(hours, F.array(change(begin, F.lit(1)), change(end + 1, F.lit(-1))))))
+    seconds = events.groupBy("t").agg(F.sum("change").alias("change")).withColumn("hour", hour(F.col("t")))
+    # One row per hour of the log, whatever its traffic.
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = seconds.groupBy("hour").agg(F.sum("change").alias("change")).select(
+        "hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("hour").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    highest = seconds.select("hour", F.sum("change").over(inside).alias("open")).groupBy("hour").agg(F.max("open").alias("open"))
+    peaks = highest.join(before, "hour").select(
+        L.from_epoch_seconds(F.col("hour")).alias("hour_start"), (F.col("before") + F.col("open")).alias("peak_sessions"))
+    return peaks.where("peak_sessions > 0")
+
+
+def traffic_totals(records: DataFrame) -> DataFrame:
+    """(level, date, status, requests, unique_ips, total_bytes) per date and status, per date, per
+    status and over all; ``level`` tells them apart, and what a row totals over is null.
+
+    Lines are reduced to one row per date, status and client first, from which all levels follow.
+    """
+    size = F.when(F.col("bytes").rlike(r"\A[0-9]+\z"), F.col("bytes").cast("decimal(38,0)"))
+    clients = records.select(F.substring(L.compact_time(F.col("ts")), 1, 8).alias("date"), "status", "ip", size.alias("size")).groupBy(
+        "date", "status", "ip").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    levels = {0: "date_status", 1: "date", 2: "status", 3: "all"}  # by which of (date, status) are totalled over
+    totals = clients.groupingSets([["date", "status"], ["date"], ["status"], []], "date", "status").agg(
+        F.grouping_id().alias("level"), F.sum("n").alias("requests"), F.count_distinct("ip").alias("unique_ips"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total_bytes"))
+    names = F.create_map(*(F.lit(x) for pair in levels.items() for x in pair))
+    return totals.withColumn("level", names[F.col("level").cast("int")]).select("level", "date", "status", "requests", "unique_ips", "total_bytes")
+
+
+def daily_ip_sketches(views: DataFrame, precision: int = 14) -> DataFrame:
+    """(date, ips): a sketch of each day's clients, at most 2**precision bytes, that can be merged.
+
+    The relative error of a count is about 1 / sqrt(2**precision): 0.8% by default. A line that is
+    read twice changes nothing.
+    """
+    days = views.select(F.substring("time", 1, 8).alias("date"), "ip")
+    return days.groupBy("date").agg(F.hll_sketch_agg("ip", F.lit(precision)).alias("ips"))
+
+
+def unique_ips_by_date_range(sketches: DataFrame) -> DataFrame:
+    """(first_date, last_date, unique_ips_approx) of every range of dates that have a sketch.
+
+    The sketch of a range is that of the range a day shorter merged with one day's.
+    """
+    dates = sketches.select(F.to_date("date", "yyyyMMdd").alias("day"), "date", "ips")
+    last = dates.agg(F.max("day")).scalar()
+    ranges = dates.select(F.col("date").alias("first_date"), F.explode(F.sequence(F.col("day"), last)).alias("day"))
+    growing = Window.partitionBy("first_date").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.join(dates, "day").select(
+        "first_date", F.col("date").alias("last_date"), F.hll_sketch_estimate(F.hll_union_agg("ips").over(growing)).alias("unique_ips_approx"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions import weather as W
+from textmill.operators.asof import last_known
 from textmill.operators.positions import rank_rows
 from textmill.sources.lines import distinct_lines
 
@@ -208,3 +209,20 @@ def median_approx(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     return readings.groupBy("year").agg(
         F.percentile_approx("temperature", 0.5, accuracy).cast("int").alias("median_temperature")
     )
+
+
+def filled_temperatures(lines: DataFrame, minutes: int = 180) -> DataFrame:
+    """(path, offset, station, observed, source_observed, filled_temperature) of missing readings.
+
+    Each is filled with the station's last present reading of the ``minutes`` before it, from any
+    file; of several at that time the one with the smallest path and offset counts. A repeated line
+    counts once.
+    """
+    v = F.col("value")
+    timed = station_records(lines, W.observed(v).alias("observed"), W.observed_minute(v).alias("minute")).where("minute is not null")
+    first = F.struct("path", "offset", "observed", "temperature")
+    present = present_readings(timed).groupBy("station", "minute").agg(F.min(first).alias("first"))
+    known = present.select("station", "minute", F.col("first.observed").alias("observed"), F.col("first.temperature").alias("temperature"))
+    missing = distinct_lines(timed.where(~W.is_present(F.col("temperature"))).select("path", "offset", "station", "observed", "minute"))
+    return last_known(missing, known, "station", "minute", minutes).select(
+        "path", "offset", "station", "observed", F.col("known.observed").alias("source_observed"), F.col("known.temperature").alias("filled_temperature"))

@@ -145,6 +145,26 @@ def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.visitor_retention(all_views(spark, data_dir))
 
 
+def peak_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most client sessions open at the same moment, per hour."""
+    return ops.peak_sessions(ops.session_spans(page_views(spark, data_dir, "ip", "ts")))
+
+
+def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, clients and bytes by day and status, with all subtotals."""
+    return ops.traffic_totals(records(spark, data_dir, "ip", "ts", "status", "bytes"))
+
+
+def unique_ips_by_date_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct clients of every range of dates, from sketches written once per date.
+
+    ``out_dir`` keeps the sketches; further ranges need only them (``ops.unique_ips_by_date_range``).
+    """
+    out = out_dir or new_run_dir(spark, "unique_ips_by_date_range")
+    path = commit_table(ops.daily_ip_sketches(all_views(spark, data_dir)), f"{out}/sketches")
+    return ops.unique_ips_by_date_range(spark.read.parquet(path))
+
+
 def thread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = ops.thread_requests(ops.access_log_records(raw_lines(spark, data_dir)))
     return ops.thread_activity(distinct_lines(requests))
@@ -312,3 +332,25 @@ FROM (SELECT ip, starts_with(request, 'GET ') AS view,
             OR starts_with(request, 'POST /forum.php?mod=post&action=reply&')))
 WHERE thread_id <> '' GROUP BY thread_id
 """
+
+PEAK_OPEN_SESSIONS_SQL = f"""
+WITH s AS ({IP_SESSIONS_SQL}),
+     hours AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', session_start), session_end, INTERVAL 1 HOUR)) AS t FROM s)
+SELECT date_trunc('hour', t) AS hour_start, max(n) AS peak_sessions
+FROM (SELECT t, count(*) AS n FROM (SELECT session_start AS t FROM s UNION SELECT t FROM hours) JOIN s ON t BETWEEN session_start AND session_end GROUP BY t)
+GROUP BY 1
+"""
+
+TRAFFIC_TOTALS_SQL = f"""
+SELECT CASE grouping_id(date, status) WHEN 0 THEN 'date_status' WHEN 1 THEN 'date' WHEN 2 THEN 'status' ELSE 'all' END AS level,
+       date, status, count(*) AS requests, count(DISTINCT ip) AS unique_ips,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(bytes, '[0-9]+') THEN CAST(bytes AS BIGINT) END), 0) AS BIGINT) AS total_bytes
+FROM (SELECT *, strftime(ts, '%Y%m%d') AS date FROM ({ACCESS_LOG_RECORDS_SQL}))
+GROUP BY GROUPING SETS ((date, status), (date), (status), ()) HAVING count(*) > 0
+"""
+
+EXACT_UNIQUE_IPS_BY_DATE_RANGE_SQL = f"""
+WITH v AS (SELECT DISTINCT substr(time, 1, 8) AS date, ip FROM ({_VIEWS})), d AS (SELECT DISTINCT date FROM v)
+SELECT a.date AS first_date, b.date AS last_date, count(DISTINCT ip) AS unique_ips
+FROM d a JOIN d b ON a.date <= b.date JOIN v ON v.date BETWEEN a.date AND b.date GROUP BY 1, 2
+"""

@@ -130,6 +130,11 @@ def station_monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_anomalies(distinct_lines(ops.monthly_readings(raw_lines(spark, data_dir))))
 
 
+def missing_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each missing temperature with the station's last present reading of the three hours before."""
+    return ops.filled_temperatures(raw_lines(spark, data_dir))
+
+
 YEARLY_STATISTICS = ("max_temperature", "avg_temperature", "avg_quality_temperature")
 
 
@@ -245,3 +250,15 @@ SELECT year, max_temperature, m.avg_temperature, q.avg_temperature AS avg_qualit
 FROM ({YEARLY_MAX_TEMPERATURE_SQL}) JOIN ({YEARLY_MEAN_TEMPERATURE_SQL}) m USING (year)
 FULL JOIN ({YEARLY_QUALITY_MEAN_TEMPERATURE_SQL}) q USING (year)
 """
+
+_TIMED = f"""
+    SELECT *, try_strptime(observed, '%Y%m%d%H%M') AS t FROM ({_WEATHER}) WHERE regexp_full_match(observed, '[0-9]{{12}}')
+"""
+
+MISSING_TEMPERATURE_FILL_SQL = f"""
+SELECT m.path, m."offset", m.station, m.observed, p.observed AS source_observed, p.temperature AS filled_temperature
+FROM ({_TIMED}) m LEFT JOIN ({_TIMED}) p
+  ON abs(p.temperature) <> 9999 AND p.station = m.station AND p.t BETWEEN m.t - INTERVAL 3 HOURS AND m.t
+WHERE abs(m.temperature) = 9999 AND m.t IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY m.path, m."offset" ORDER BY p.t DESC, p.path, p."offset") = 1
+"""
