@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.lines import line_df, line_rows, write_table
 from textmill.operators import ordering as ops
+from textmill.operators.positions import expand_runs
 from textmill.plans import custom, pairs as jobs
 
 LINES = ["10 2", "2 9", "2 -1", "", "2", "-3 4", "2 9 77", "10 1"]
@@ -87,3 +88,15 @@ def test_report_job_writes_text(spark, scratch):
     jobs.pair_secondary_sort_report(spark, data, out)
     assert [r.value for r in spark.read.text(f"{out}/text").collect()][:2] == ["-" * 48, "-3\t4"]
     assert [r.value for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["7 x"]
+
+
+def test_a_common_pair_is_spread_over_many_tasks(spark):
+    rows = spark.range(60_000).selectExpr("cast(if(id % 2 = 0, 7, id % 500) as int) as first", "cast(if(id % 2 = 0, -7, id % 11) as int) as second")
+    sorted_rows = expand_runs(ops.counted_pairs(rows), ["first", "second"], piece=1000)
+    got = sorted_rows.withColumn("task", F.spark_partition_id()).toPandas().sort_values("pos")
+    assert got.pos.tolist() == [*range(1, 60_001)]
+    pairs = [*zip(got["first"], got["second"])]
+    assert pairs == sorted(pairs) == sorted((r.first, r.second) for r in rows.collect())
+    common = got[(got["first"] == 7) & (got["second"] == -7)]
+    assert len(common) == 30_000 and common.groupby("task").size().max() < 10_000
+    assert expand_runs(ops.counted_pairs(rows.limit(0)), ["first", "second"]).count() == 0

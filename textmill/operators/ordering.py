@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textmill.functions.text import int32_or_null, tokens
 from textmill.operators.barrier import evaluate_once
 from textmill.operators.errors import keep_well_formed
-from textmill.operators.positions import with_position
+from textmill.operators.positions import expand_runs
 
 SEPARATOR = "-" * 48  # the line written before each group of the report
 
@@ -66,14 +66,18 @@ def sort_keys(unsigned: bool) -> list[Column]:
     return [F.col("first"), F.col("second")]
 
 
+def counted_pairs(pairs: DataFrame) -> DataFrame:
+    """(first, second, copies): each distinct pair once."""
+    return pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def secondary_sort(pairs: DataFrame, unsigned: bool = False) -> DataFrame:
     """(pos, first, second): all pairs ordered by first then second, duplicates kept.
 
-    Range partitioning on both values spreads even one very common first value over
-    many tasks; positions come from per-partition counts, not a one-task window.
+    Distinct pairs are sorted with their counts and expanded after that, so neither a very common
+    first value nor a very common pair meets in one task.
     """
-    ranged = with_position(pairs.select("first", "second"), sort_keys(unsigned), "pos")
-    return ranged.select("pos", "first", "second")
+    return expand_runs(counted_pairs(pairs), sort_keys(unsigned)).select("pos", "first", "second")
 
 
 def partitioned_sort(pairs: DataFrame, num_partitions: int) -> DataFrame:
@@ -94,8 +98,7 @@ def ordered_groups(pairs: DataFrame) -> DataFrame:
     Equal (first, second) pairs are counted before the shuffle and expanded after it, so a
     group that repeats values ships one row per distinct value.
     """
-    counted = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("copies"))
-    grouped = counted.groupBy("first").agg(
+    grouped = counted_pairs(pairs).groupBy("first").agg(
         F.sort_array(F.collect_list(F.struct("second", "copies"))).alias("_runs")
     )
     seconds = F.flatten(
@@ -116,18 +119,11 @@ def group_sizes(pairs: DataFrame) -> DataFrame:
 def grouped_report(pairs: DataFrame) -> DataFrame:
     """(line_no, value): sorted 'first<TAB>second' lines, a separator before each group.
 
-    Separators are the distinct first values tagged 0, pairs are tagged 1; one global
-    order on (first, tag, second) numbers them all.
+    Separators are the distinct first values without a second one, which comes first in one global
+    order of distinct pairs; lines are written out after that.
     """
-    seps = pairs.groupBy("first").agg(F.lit(0).alias("tag")).select(
-        "first", "tag", F.lit(None).cast("int").alias("second"), F.lit(SEPARATOR).alias("value")
-    )
-    rows = pairs.select(
-        "first",
-        F.lit(1).alias("tag"),
-        "second",
-        F.concat_ws("\t", F.col("first").cast("string"), F.col("second").cast("string")).alias("value"),
-    )
-    report = seps.unionByName(rows)
-    numbered = with_position(report, ["first", "tag", "second"], "line_no")
-    return numbered.select("line_no", "value")
+    counted = counted_pairs(pairs)
+    seps = counted.select("first").distinct().select("first", F.lit(None).cast("int").alias("second"), F.lit(1).cast("long").alias("copies"))
+    numbered = expand_runs(seps.unionByName(counted), ["first", "second"], name="line_no")
+    line = F.concat_ws("\t", F.col("first").cast("string"), F.col("second").cast("string"))
+    return numbered.select("line_no", F.when(F.col("second").isNull(), SEPARATOR).otherwise(line).alias("value"))

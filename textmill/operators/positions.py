@@ -6,6 +6,10 @@ rows are range-partitioned on the order instead and checkpointed (written to the
 running sum over the (tiny) table of partition counts gives each partition's first position,
 and that table is broadcast back. Without the checkpoint, two reads of the range exchange may
 sample different bounds and disagree.
+
+Where many rows are equal, no range can part them. ``expand_runs`` therefore sorts each distinct row
+once, with its number of copies, takes positions from running sums of these numbers, and makes the
+copies last, in pieces.
 """
 
 from __future__ import annotations
@@ -48,10 +52,7 @@ def with_position(
         .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
-    )
+    starts = _first_positions(counts)
     # One row per partition: a bounded broadcast.
     return (
         ranged.join(F.broadcast(starts), "_part")
@@ -60,6 +61,42 @@ def with_position(
     )
 
 
+def _first_positions(parts: DataFrame) -> DataFrame:
+    """(_part, _before) from (_part, _rows): how many rows all earlier partitions have."""
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+
+
+def expand_runs(
+    counted: DataFrame,
+    order_by: Sequence[str | Column],
+    copies: str = "copies",
+    name: str = "pos",
+    num_partitions: int | None = None,
+    piece: int = 1 << 18,
+) -> DataFrame:
+    """Every row of ``counted`` as often as its column ``copies`` says, numbered 1, 2, ... in the
+    order of ``order_by``, which tells all rows of ``counted`` apart.
+
+    A row with more than ``piece`` copies is made by several tasks.
+    """
+    n = _partitions(counted, num_partitions)
+    checkpoint_root(counted.sparkSession)  # makes sure a checkpoint folder is set
+    ranged = counted.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    starts = _first_positions(ranged.groupBy("_part").agg(F.sum(copies).alias("_rows")))
+    inside = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per partition: a bounded broadcast.
+    placed = ranged.withColumn("_inside", F.sum(copies).over(inside)).join(F.broadcast(starts), "_part").withColumn(
+        "_end", F.col("_before") + F.col("_inside"))
+    rows = [c for c in counted.columns if c != copies]
+    first = F.col("_end") - F.col(copies) + 1
+    short = placed.where(F.col(copies) <= piece).select(*rows, F.explode(F.sequence(first, F.col("_end"))).alias(name))
+    pieces = placed.where(F.col(copies) > piece).select(*rows, "_end", F.explode(F.sequence(first, F.col("_end"), F.lit(piece).cast("long"))).alias("_from"))
+    dealt = pieces.repartition(n, "_from")
+    last = F.least(F.col("_from") + (piece - 1), F.col("_end"))
+    return short.unionByName(dealt.select(*rows, F.explode(F.sequence(F.col("_from"), last)).alias(name)))
+
+
 def with_group_position(
     df: DataFrame,
     group_by: Sequence[str],
