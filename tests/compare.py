@@ -13,7 +13,7 @@ LINE_TABLES = ("text_lines", "number_lines", "pair_lines", "weather_lines", "acc
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for name in LINE_TABLES:
+    for name in (*LINE_TABLES, "events"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con.execute(sql).fetchall()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
-from textmill.plans import custom, logs, numbers, pairs, recommend, text, weather
+from textmill.plans import custom, events, logs, numbers, pairs, recommend, text, weather
 from textmill.streaming import jobs as streams
 
 CASES = {
@@ -111,6 +111,8 @@ CASES = {
     "peak_open_sessions": (logs.peak_open_sessions, logs.PEAK_OPEN_SESSIONS_SQL),
     "traffic_totals": (logs.traffic_totals, logs.TRAFFIC_TOTALS_SQL),
     "item_cooccurrence_stream": (streams.item_cooccurrence_stream, recommend.ITEM_COOCCURRENCE_SQL),
+    "group_function_sql": (custom.group_function_sql, custom.GROUP_FUNCTION_SQL),
+    "event_properties": (events.event_properties, events.EVENT_PROPERTIES_SQL),
     "file_inventory": (custom.file_inventory, custom.FILE_INVENTORY_SQL),
 }
 

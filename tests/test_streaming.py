@@ -206,3 +206,25 @@ def test_a_batch_stopped_before_its_end_is_repeated(spark, scratch):
     append_file(spark, data, "rating_lines", line_rows(["1,1,5", "1,2,5", "1,1,4"], "recommend/u0.csv"))
     got = {(r.item_id, r.other_item_id): r.n for r in jobs.item_cooccurrence_stream(spark, data, work).collect()}
     assert got == {(1, 1): 4, (1, 2): 2, (2, 1): 2, (2, 2): 1}
+
+
+def test_sessions_close_once_and_late_views_are_set_aside(spark, scratch):
+    rng = random.Random(7)
+    data, work = f"{scratch}/data", f"{scratch}/work"
+    stamp = lambda t: f"01/May/2026:{t // 3600:02}:{t % 3600 // 60:02}:{t % 60:02}"
+    rows, seen, latest, late = [], [], None, set()
+    for batch, hour in enumerate((0, 5, 3, 12)):
+        own = [(f"10.0.0.{rng.randint(1, 4)}", hour * 3600 + rng.randint(0, 4 * 3600)) for _ in range(40)]
+        part = line_rows([log_line(ip, stamp(t)) for ip, t in own], f"logs/web0{batch}/a.log")
+        late |= {(path, offset) for (path, offset, _), (_, t) in zip(part, own) if latest is not None and t < latest - 3600}
+        latest = max(t for _, t in own + [("", latest or 0)])
+        append_file(spark, data, "access_lines", part + rows[:5])
+        rows += part
+        closed = [tuple(r) for r in jobs.closed_sessions_stream(spark, data, work, delay_seconds=3600).collect()]
+        assert set(seen) <= set(closed)
+        seen = closed
+    on_time = spark.createDataFrame([r for r in rows if r[:2] not in late], LINE_SCHEMA)
+    expected = log_ops.sessions(log_ops.clean_access_log(log_ops.access_log_records(on_time))).collect()
+    over = [tuple(r) for r in expected if r.session_end.hour * 3600 + r.session_end.minute * 60 + r.session_end.second + 1800 < latest - 3600]
+    assert sorted(closed) == sorted(over) and len(over) > 3
+    assert {(r.path, r.offset) for r in spark.read.parquet(f"{work}/late").collect()} == late != set()

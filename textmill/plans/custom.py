@@ -7,10 +7,13 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from textmill.functions.text import TOKEN_PATTERN
 from textmill.operators import custom, inventory
-from textmill.operators.ordering import int_pairs
+from textmill.operators.ordering import counted_pairs, int_pairs
+from textmill.operators.table_functions import register_group_function
+from textmill.plans.pairs import INT_PAIR_RECORDS_SQL
 from textmill.sources.lines import line_table, read_table, spread
 
 LINE_TABLES = ("text_lines", "number_lines", "pair_lines", "weather_lines", "access_lines", "rating_lines")
@@ -76,6 +79,40 @@ def reduce_groups_udaf(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+class Clusters:
+    """How many clusters the ordered second values of a first value form, for each allowed gap."""
+
+    def __init__(self, *gaps: int):
+        self.gaps, self.counts, self.pairs, self.last = gaps, [0] * len(gaps), 0, None
+
+    @staticmethod
+    def columns(*gaps: int) -> StructType:
+        out = StructType().add("first", IntegerType()).add("pairs", LongType())
+        for gap in gaps:
+            out.add(f"clusters_{gap}", LongType())
+        return out
+
+    def add(self, row) -> None:
+        for i, gap in enumerate(self.gaps):
+            self.counts[i] += self.last is None or row["second"] - self.last > gap
+        self.first, self.last = row["first"], row["second"]
+        self.pairs += row["copies"]
+
+    def rows(self):
+        yield (self.first, self.pairs, *self.counts)
+
+
+def group_function_sql(spark: SparkSession, data_dir: str, gaps: tuple[int, ...] = (1, 10, 1000)) -> DataFrame:
+    """Clusters of second values per first value, by a Python function called from SQL.
+
+    There is a column for each gap that the call names. Equal pairs are counted first.
+    """
+    register_group_function(spark, "clusters", Clusters)
+    counted = counted_pairs(int_pairs(line_table(spark, data_dir, "pair_lines")))
+    arguments = ", ".join(str(int(gap)) for gap in gaps)
+    return spark.sql(f"SELECT * FROM clusters(TABLE(SELECT * FROM {{pairs}}) PARTITION BY first ORDER BY (second), {arguments})", pairs=counted)
+
+
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: spread(read_table(spark, data_dir, name)) for name in LINE_TABLES}
     return inventory.file_inventory(tables)
@@ -94,3 +131,11 @@ FILE_INVENTORY_SQL = " UNION ALL ".join(
     """
     for name in LINE_TABLES
 )
+
+GROUP_FUNCTION_SQL = f"""
+SELECT first, CAST(sum(copies) AS BIGINT) AS pairs, count(*) FILTER (WHERE gap IS NULL OR gap > 1) AS clusters_1,
+       count(*) FILTER (WHERE gap IS NULL OR gap > 10) AS clusters_10, count(*) FILTER (WHERE gap IS NULL OR gap > 1000) AS clusters_1000
+FROM (SELECT *, CAST(second AS BIGINT) - lag(second) OVER (PARTITION BY first ORDER BY second) AS gap
+      FROM (SELECT first, second, count(*) AS copies FROM ({INT_PAIR_RECORDS_SQL}) GROUP BY 1, 2))
+GROUP BY first
+"""

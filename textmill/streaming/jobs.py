@@ -19,6 +19,7 @@ from textmill.operators import logs as log_ops
 from textmill.operators import numbers as number_ops
 from textmill.operators import recommend as rating_ops
 from textmill.operators import weather as weather_ops
+from textmill.functions.logs import epoch_seconds
 from textmill.functions.text import tokens
 from textmill.session import new_run_dir
 from textmill.sources.lines import distinct_lines
@@ -141,7 +142,7 @@ def access_log_cleaning_stream(
 def _page_views(lines: DataFrame, *columns: str) -> DataFrame:
     """The named columns of the page views, each line once."""
     views = log_ops.clean_access_log(log_ops.access_log_records(lines))
-    return distinct_lines(views.select("path", "offset", *columns)).select(*columns)
+    return distinct_lines(views.select(*dict.fromkeys(("path", "offset", *columns)))).select(*columns)
 
 
 def hourly_page_views_stream(
@@ -193,6 +194,47 @@ def ip_sessions_stream(
     return log_ops.as_sessions(merged)
 
 
+def closed_sessions_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    gap_seconds: int = 30 * 60,
+    delay_seconds: int = 6 * 60 * 60,
+) -> DataFrame:
+    """Client sessions that are over, each committed once to ``<work_dir>/closed``.
+
+    Views may come up to ``delay_seconds`` behind the latest one of earlier batches. That time is the
+    watermark: a session that ended more than ``gap_seconds`` before it can't go on, so it is closed
+    and no longer kept. Views older than the watermark go to ``<work_dir>/late`` and change nothing.
+    """
+    work = work_dir or new_run_dir(spark, "closed_sessions_stream")
+    open_spans = "ip string, start bigint, end bigint, n bigint, closed boolean"
+
+    def close(new: DataFrame, batch_id: int) -> None:
+        session = new.sparkSession
+        before = lambda name, schema: session.read.schema(schema).parquet(f"{work}/{name}/{BATCH_COLUMN}={batch_id - 1}")
+        views = commit_batch(_page_views(new, "path", "offset", "ip", "ts"), f"{work}/views", batch_id)
+        passed = before("watermark", "t bigint").first().t if batch_id else None
+        at = epoch_seconds(F.col("ts"))
+        on_time, known = views, session.createDataFrame([], open_spans)
+        if batch_id:
+            known = before("spans", open_spans).where("not closed")
+        if passed is not None:
+            on_time = views.where(at >= passed)
+            commit_batch(views.where(at < passed), f"{work}/late", batch_id)
+        latest = F.greatest(F.max(at) - delay_seconds, F.lit(passed).cast("bigint")).alias("t")
+        now = commit_batch(views.agg(latest), f"{work}/watermark", batch_id).first().t
+        spans = log_ops.merge_spans(known.drop("closed").unionByName(log_ops.session_spans(on_time.select("ip", "ts"), gap_seconds)), gap_seconds)
+        over = F.coalesce(F.col("end") + gap_seconds < F.lit(now).cast("bigint"), F.lit(False))
+        spans = commit_batch(spans.withColumn("closed", over), f"{work}/spans", batch_id)
+        commit_batch(log_ops.as_sessions(spans.where("closed")), f"{work}/closed", batch_id)
+
+    process_new_lines(line_stream(spark, data_dir, "access_lines", max_files_per_trigger), work, close)
+    closed = "ip string, session_start timestamp_ntz, session_end timestamp_ntz, page_views bigint"
+    return spark.read.schema(closed).parquet(f"{work}/closed").drop(BATCH_COLUMN)
+
+
 def item_cooccurrence_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
