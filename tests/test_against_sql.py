@@ -113,6 +113,10 @@ CASES = {
     "item_cooccurrence_stream": (streams.item_cooccurrence_stream, recommend.ITEM_COOCCURRENCE_SQL),
     "group_function_sql": (custom.group_function_sql, custom.GROUP_FUNCTION_SQL),
     "event_properties": (events.event_properties, events.EVENT_PROPERTIES_SQL),
+    "recommendation_item_exposure": (recommend.recommendation_item_exposure, recommend.RECOMMENDATION_ITEM_EXPOSURE_SQL),
+    "station_temperature_trend": (weather.station_temperature_trend, weather.STATION_TEMPERATURE_TREND_SQL),
+    "registration_funnel": (logs.registration_funnel, logs.REGISTRATION_FUNNEL_SQL),
+    "word_index": (text.word_index, text.WORD_INDEX_SQL),
     "file_inventory": (custom.file_inventory, custom.FILE_INVENTORY_SQL),
 }
 

@@ -444,3 +444,30 @@ def unique_ips_by_date_range(sketches: DataFrame) -> DataFrame:
     growing = Window.partitionBy("first_date").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return ranges.join(dates, "day").select(
         "first_date", F.col("date").alias("last_date"), F.hll_sketch_estimate(F.hll_union_agg("ips").over(growing)).alias("unique_ips_approx"))
+
+
+#: What a visitor asks for at each step from reading the forum to writing in it.
+FUNNEL = ("GET /forum.php", "GET /member.php?mod=register", "POST /member.php?mod=register", "POST /forum.php?mod=post&action=reply&")
+
+
+def funnel_requests(records: DataFrame, steps: tuple[str, ...] = FUNNEL) -> DataFrame:
+    """(step, ip, t): when each client took each step, as the request's beginning tells.
+
+    Of the first step only the earliest time is kept, and a later step once per second, so a client
+    that reads a lot has few rows. Repeated lines change nothing.
+    """
+    request, t = F.col("request"), L.epoch_seconds(F.col("ts"))
+    taken = F.array_compact(F.array(*(F.when(request.startswith(x), F.lit(i)) for i, x in enumerate(steps))))
+    rows = records.select("ip", t.alias("t"), F.explode(taken).alias("step"))
+    return rows.groupBy("step", "ip", F.when(F.col("step") > 0, F.col("t")).alias("_at")).agg(F.min("t").alias("t")).drop("_at")
+
+
+def funnel(requests: DataFrame, names: tuple[str, ...] = ("visitors", "opened_form", "submitted", "replied")) -> DataFrame:
+    """(date, names...): of the clients that took the first step on a date, how many took each
+    further one, not before the step before it."""
+    reached = requests.where("step = 0").select("ip", F.col("t").alias("t0"))
+    for i in range(1, len(names)):
+        later = requests.where(F.col("step") == i).join(reached.select("ip", f"t{i - 1}"), "ip").where(F.col("t") >= F.col(f"t{i - 1}"))
+        reached = reached.join(later.groupBy("ip").agg(F.min("t").alias(f"t{i}")), "ip", "left")
+    date = F.substring(L.compact_time(L.from_epoch_seconds(F.col("t0"))), 1, 8)
+    return reached.groupBy(date.alias("date")).agg(*(F.count(f"t{i}").alias(name) for i, name in enumerate(names)))

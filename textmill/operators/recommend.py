@@ -284,3 +284,11 @@ def hidden_ranks(scores: DataFrame, rated: DataFrame, hidden: DataFrame) -> Data
     n_ahead = ahead.groupBy("user_id").agg(F.count(F.lit(1)).alias("_ahead"))
     ranks = own.join(n_ahead, "user_id", "left").select("user_id", (F.coalesce("_ahead", F.lit(0)) + 1).alias("hidden_rank"))
     return hidden.join(ranks, "user_id", "left").select("user_id", "hidden_item_id", "hidden_rank")
+
+
+def item_exposure(records: DataFrame, recommended: DataFrame) -> DataFrame:
+    """(item_id, raters, recommended_to): distinct users who rated each item, and rows of
+    ``recommended`` (one per user and item) that hold it."""
+    raters = records.select("user_id", "item_id").distinct().groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
+    lists = recommended.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    return raters.join(lists, "item_id", "left").select("item_id", "raters", F.coalesce("n", F.lit(0)).alias("recommended_to"))

@@ -127,3 +127,9 @@ def frequent_words_approx(summaries: DataFrame, support: float = 0.001, error: f
     total = summaries.agg(F.sum("tokens")).scalar()
     merged = summaries.where("word is not null").groupBy("word").agg(F.sum("count").alias("n_approx"))
     return merged.where(F.col("n_approx") >= F.lit(support - error) * total)
+
+
+def word_index(lines: DataFrame, col: str = "value") -> DataFrame:
+    """(word, path, offsets): where the lines of each file are that hold a word, in order, each once."""
+    words = lines.select("path", "offset", F.explode(F.array_distinct(tokens(F.col(col)))).alias("word"))
+    return words.groupBy("word", "path").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))

@@ -226,3 +226,11 @@ def filled_temperatures(lines: DataFrame, minutes: int = 180) -> DataFrame:
     missing = distinct_lines(timed.where(~W.is_present(F.col("temperature"))).select("path", "offset", "station", "observed", "minute"))
     return last_known(missing, known, "station", "minute", minutes).select(
         "path", "offset", "station", "observed", F.col("known.observed").alias("source_observed"), F.col("known.temperature").alias("filled_temperature"))
+
+
+def temperature_trends(readings: DataFrame) -> DataFrame:
+    """(station, years, trend): slope of the line through a station's yearly means, in the unit of
+    the readings per year. Stations with one year are left out."""
+    means = readings.groupBy("station", "year").agg(F.avg("temperature").alias("mean"))
+    slope = F.regr_slope("mean", F.col("year").cast("double"))
+    return means.groupBy("station").agg(F.count(F.lit(1)).alias("years"), slope.alias("trend")).where("years >= 2")

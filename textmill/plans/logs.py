@@ -165,6 +165,13 @@ def unique_ips_by_date_range(spark: SparkSession, data_dir: str, out_dir: str |
     return ops.unique_ips_by_date_range(spark.read.parquet(path))
 
 
+def registration_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many visitors go on to open the registration form, submit it and write a reply."""
+    out = out_dir or new_run_dir(spark, "registration_funnel")
+    requests = commit_table(ops.funnel_requests(ops.access_log_records(raw_lines(spark, data_dir))), f"{out}/requests")
+    return ops.funnel(spark.read.parquet(requests))
+
+
 def thread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = ops.thread_requests(ops.access_log_records(raw_lines(spark, data_dir)))
     return ops.thread_activity(distinct_lines(requests))
@@ -354,3 +361,13 @@ WITH v AS (SELECT DISTINCT substr(time, 1, 8) AS date, ip FROM ({_VIEWS})), d AS
 SELECT a.date AS first_date, b.date AS last_date, count(DISTINCT ip) AS unique_ips
 FROM d a JOIN d b ON a.date <= b.date JOIN v ON v.date BETWEEN a.date AND b.date GROUP BY 1, 2
 """
+
+REGISTRATION_FUNNEL_SQL = f"""
+WITH r AS ({ACCESS_LOG_RECORDS_SQL}),
+     a AS (SELECT ip, min(ts) AS t FROM r WHERE starts_with(request, 'GET /forum.php') GROUP BY ip),
+     b AS (SELECT ip, min(ts) AS t FROM r JOIN a USING (ip) WHERE starts_with(request, 'GET /member.php?mod=register') AND ts >= t GROUP BY ip),
+     c AS (SELECT ip, min(ts) AS t FROM r JOIN b USING (ip) WHERE starts_with(request, 'POST /member.php?mod=register') AND ts >= t GROUP BY ip),
+     d AS (SELECT ip, min(ts) AS t FROM r JOIN c USING (ip) WHERE starts_with(request, 'POST /forum.php?mod=post&action=reply&') AND ts >= t GROUP BY ip)
+SELECT strftime(a.t, '%Y%m%d') AS date, count(*) AS visitors, count(b.t) AS opened_form, count(c.t) AS submitted, count(d.t) AS replied
+FROM a LEFT JOIN b USING (ip) LEFT JOIN c USING (ip) LEFT JOIN d USING (ip) GROUP BY 1
+"""

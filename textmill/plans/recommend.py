@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from textmill.operators import recommend as ops
 from textmill.session import new_run_dir
 from textmill.sources import files
-from textmill.sources.key_values import read_cooccurrence
+from textmill.sources.key_values import read_cooccurrence, read_scores, read_user_vectors
 from textmill.sources.lines import distinct_lines, line_table
 from textmill.sources.sinks import commit_table, write_text_lines
 
@@ -202,6 +202,22 @@ def recommendation_resume(spark: SparkSession, data_dir: str, work_dir: str | No
     return run_recommender(spark, data_dir, work_dir or new_run_dir(spark, "recommendation"))
 
 
+def recommendation_item_exposure(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
+    """How many users rated each item, and how many get it among their ``n`` recommendations.
+
+    Steps exchange text: co-occurrence is counted from 'user<TAB>item:rating,item:rating' lines,
+    and recommendations are ranked from 'user<TAB>item,score' lines.
+    """
+    out = out_dir or new_run_dir(spark, "recommendation_item_exposure")
+    lines = spark.read.parquet(commit_table(records(spark, data_dir), f"{out}/ratings"))
+    write_text_lines(ops.user_vector_lines(ops.user_vectors(lines)), f"{out}/user_vectors")
+    wanted = ops.unique_ratings(ops.in_scoring_files(lines))
+    cooc = ops.cooccurrence_from_vectors(read_user_vectors(spark, f"{out}/user_vectors"), wanted)
+    write_text_lines(ops.score_lines(ops.sum_scores(ops.partial_scores(wanted, cooc))), f"{out}/scores")
+    best = ops.top_unrated(read_scores(spark, f"{out}/scores"), lines, n, wanted)
+    return ops.item_exposure(lines, best)
+
+
 def recommendation_holdout_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hide the best-rated item of each user of the scoring files and find where it ranks.
 
@@ -330,3 +346,9 @@ ranked AS (SELECT s.user_id, s.item_id, row_number() OVER (PARTITION BY s.user_i
 SELECT h.user_id, hidden_item_id, rank AS hidden_rank
 FROM hidden h LEFT JOIN ranked r ON r.user_id = h.user_id AND r.item_id = hidden_item_id
 """
+
+RECOMMENDATION_ITEM_EXPOSURE_SQL = f"""
+SELECT item_id, count(DISTINCT r.user_id) AS raters, coalesce(any_value(n), 0) AS recommended_to
+FROM ({_RATINGS}) r LEFT JOIN (SELECT item_id, count(*) AS n FROM ({TOP_RECOMMENDATIONS_UNRATED_SQL}) GROUP BY 1) USING (item_id)
+GROUP BY item_id
+"""

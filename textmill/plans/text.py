@@ -70,6 +70,16 @@ def word_tfidf_by_file(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ops.word_tfidf(spark.read.parquet(counts))
 
 
+def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index of the lines that hold each word, kept as ``<out_dir>/index``.
+
+    The table is sorted by word over all its files, so a filter on ``word`` reads the few parts whose
+    smallest and greatest word enclose it.
+    """
+    out = out_dir or new_run_dir(spark, "word_index")
+    return spark.read.parquet(commit_table(ops.word_index(text_lines(spark, data_dir)).orderBy("word", "path"), f"{out}/index"))
+
+
 # SQL statements of what the jobs above return, over a view per table; the tests run them in DuckDB.
 _TEXT_TOKENS = r"""
     SELECT path, "offset", regexp_extract_all(value, '[^ \t\n\r\f]+') AS toks
@@ -109,3 +119,8 @@ WORD_TFIDF_BY_FILE_SQL = f"""
 SELECT path, word, n, files, n * ln((SELECT count(DISTINCT path) FROM ({WORD_COUNT_BY_FILE_SQL})) / files) AS weight
 FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM ({WORD_COUNT_BY_FILE_SQL}))
 """
+
+WORD_INDEX_SQL = f"""
+SELECT word, path, list("offset" ORDER BY "offset") AS offsets
+FROM (SELECT DISTINCT path, "offset", unnest(toks) AS word FROM ({_TEXT_TOKENS})) GROUP BY word, path
+"""

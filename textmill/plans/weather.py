@@ -135,6 +135,12 @@ def missing_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.filled_temperatures(raw_lines(spark, data_dir))
 
 
+def station_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each station has warmed or cooled, in tenths of a degree per year."""
+    readings = ops.present_readings(ops.station_records(raw_lines(spark, data_dir))).where(F.col("year").rlike(r"\A[0-9]{4}\z"))
+    return ops.temperature_trends(distinct_lines(readings.select("path", "offset", "station", "year", "temperature")))
+
+
 YEARLY_STATISTICS = ("max_temperature", "avg_temperature", "avg_quality_temperature")
 
 
@@ -262,3 +268,9 @@ FROM ({_TIMED}) m LEFT JOIN ({_TIMED}) p
 WHERE abs(m.temperature) = 9999 AND m.t IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY m.path, m."offset" ORDER BY p.t DESC, p.path, p."offset") = 1
 """
+
+STATION_TEMPERATURE_TREND_SQL = f"""
+SELECT station, count(*) AS years, regr_slope(mean, CAST(year AS DOUBLE)) AS trend
+FROM (SELECT station, year, avg(temperature) AS mean FROM ({_PRESENT}) WHERE regexp_full_match(year, '[0-9]{{4}}') GROUP BY 1, 2)
+GROUP BY station HAVING count(*) >= 2
+"""
