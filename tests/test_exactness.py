@@ -68,6 +68,15 @@ def test_long_texts_do_not_cross_the_shuffle(spark, data_root, job):
     assert keys and not any(re.search(r"\b(request|url|value)#", k) for k in keys)
 
 
+@pytest.mark.parametrize("job, columns", [("top_urls", {"url"}), ("access_log_export", {"ip", "time", "url"}), ("page_transitions", {"ip", "ts", "url"})])
+def test_only_needed_columns_are_compared_for_repeats(spark, data_root, job, columns):
+    repeats = getattr(log_jobs, {"access_log_export": "page_views"}.get(job, job))
+    frame = repeats(spark, f"{data_root}/sf0.001", *(sorted(columns) if job == "access_log_export" else ()))
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    first_shuffle = re.findall(r"hashpartitioning\(([^)]*)\)", plan)[-1]  # the lowest in the plan
+    assert set(re.findall(r"(\w+)#", first_shuffle)) == {"path", "offset"} | columns
+
+
 def test_recommender_texts_and_whole_matrix(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
     matrix = recommend_jobs.item_cooccurrence(spark, data, f"{scratch}/c")

@@ -87,21 +87,6 @@ def last_quote(line: Column) -> Column:
     return F.when(from_end > 0, F.length(line) - from_end + 1).otherwise(F.lit(0))
 
 
-def has_request(line: Column) -> Column:
-    return last_quote(line) > first_quote(line)
-
-
-def request(line: Column) -> Column:
-    """Text between the first and the last double quote."""
-    first, last = first_quote(line), last_quote(line)
-    return F.substring(line, first + 1, last - first - 1)
-
-
-def trailer_fields(line: Column) -> Column:
-    """The space-separated fields after the last double quote."""
-    return F.split(F.trim(F.substring(line, last_quote(line) + 1, F.length(line))), " ")
-
-
 def is_static(request_col: Column, targets: tuple[str, ...] = STATIC_TARGETS) -> Column:
     cond = F.lit(False)
     for target in targets:

@@ -290,17 +290,22 @@ def sessions(views: DataFrame, gap_seconds: int = 30 * 60, chunk_seconds: int =
     return as_sessions(session_spans(views, gap_seconds, chunk_seconds))
 
 
+def page(url: Column) -> Column:
+    """The url before its first '&'."""
+    return F.substring_index(url, "&", 1)
+
+
 def page_transitions(views: DataFrame, gap_seconds: int = 30 * 60, chunk_seconds: int = 60 * 60) -> DataFrame:
     """(from_page, to_page, transitions): pages that a client opens at most ``gap_seconds`` apart,
     one directly after the other.
 
-    A page is the url before its first '&'; views of one time are ordered by path and offset.
+    Views of one time are ordered by path and offset.
     Views are put in order inside (ip, chunk of ``chunk_seconds``), then the last view of each
     chunk meets the first of the client's next one, so a very active client is spread over
     many tasks.
     """
     t = views.select(
-        "ip", "path", "offset", L.epoch_seconds(F.col("ts")).alias("t"), F.substring_index("url", "&", 1).alias("page")
+        "ip", "path", "offset", L.epoch_seconds(F.col("ts")).alias("t"), page(F.col("url")).alias("page")
     ).withColumn("chunk", F.floor(F.col("t") / chunk_seconds))
     inside = Window.partitionBy("ip", "chunk").orderBy("t", "path", "offset")
     steps = t.select(F.lag(F.struct("t", "page")).over(inside).alias("before"), F.struct("t", "page").alias("after"))

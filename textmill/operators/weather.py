@@ -39,11 +39,6 @@ def quality_readings(records: DataFrame) -> DataFrame:
     return records.where(W.passes_quality(F.col("temperature"), F.col("quality")))
 
 
-def once_per_line(records: DataFrame) -> DataFrame:
-    """Count replayed copies of a line once (after filtering, so less travels)."""
-    return distinct_lines(records)
-
-
 def max_temperature(readings: DataFrame, keys: tuple[str, ...] = ("year",)) -> DataFrame:
     """Largest reading per key. A maximum ignores repeated rows, so no de-duplication."""
     return readings.groupBy(*keys).agg(F.max("temperature").alias("max_temperature"))

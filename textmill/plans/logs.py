@@ -67,7 +67,7 @@ def access_log_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def access_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.export_lines(page_views(spark, data_dir))
+    return ops.export_lines(page_views(spark, data_dir, "ip", "time", "url"))
 
 
 def daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.top_urls(page_views(spark, data_dir))
+    return ops.top_urls(page_views(spark, data_dir, "url"))
 
 
 def top_client_ips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.page_transitions(page_views(spark, data_dir, "ip", "ts", "url"))
+    return ops.page_transitions(page_views(spark, data_dir, "ip", "ts", ops.page(F.col("url")).alias("url")))
 
 
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,3 @@ def commit_table(
     if not files.rename(spark, attempt, path):
         raise RuntimeError(f"could not commit {attempt} to {path}")
     return path
-
-
-def read_committed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
