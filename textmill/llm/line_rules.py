@@ -2,7 +2,7 @@
 
 Each line with a word is judged alone, by its punctuation, by signs of navigation and by
 boilerplate phrases. Lines that fail are removed; a text that loses more than ``MAX_LOST`` of
-its words, or that fails one of the two rules on the whole text, is rejected.
+the characters of its lines, or that fails one of the two rules on the whole text, is rejected.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of words in repeated windows
 MAX_LOST = 0.3
 
-#: Prose has a sentence that ends with one of these marks, perhaps inside quotes or brackets.
-SENTENCE_END = r"[.!?;:…。！？][\"'”’»)\]]*([\x20\x09-\x0D]|$)"
+#: Prose has a sentence that ends with one of these marks, perhaps inside quotes or brackets: Latin and
+#: Chinese ones, then Arabic, Urdu, Devanagari, Armenian, Ethiopic, Burmese and Khmer ones.
+SENTENCE_END = r"[.!?;:…。！？؟؛۔।॥։።၊။។][\"'”’»)\]]*([\x20\x09-\x0D]|$)"
 #: Two marks of emphasis or three other signs in a row, glued to words again and again.
 NOISE = r"([!?]{2,}|[#*$%&=~_+<>]{3,})[\x20\x09-\x0D].*([!?]{2,}|[#*$%&=~_+<>]{3,})"
 #: Links or crumbs in a row.

@@ -9,6 +9,7 @@ what is known back to all paths and versions that hold the content.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from textmill.session import new_run_dir
 from textmill.sources.files import exists
 
 FINDINGS = "array<struct<kind:string,start:bigint,end:bigint>>"
+CHUNK = 256
 LEDGER = f"blob string, rules array<string>, findings {FINDINGS}"
 
 
@@ -44,24 +46,50 @@ RULES = (
 )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_chunks(items: Column, advance: Callable[[Column, Column], Column], make: Callable[[Column, Column], Column]) -> Column:
+    """All that ``make(items of a chunk, position)`` gives, in one array.
+
+    The position of a chunk is what ``advance(position, item)`` makes of 0 over all items before it.
+    Arrays and texts that grow item by item are copied each time. They stay within a chunk here, so a
+    text with many items takes time in proportion to their number.
+    """
+    zero = F.lit(0).cast("long")
+    begins = F.sequence(F.lit(0), F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / CHUNK).cast("int"))
+    chunks = F.transform(begins, lambda i: F.slice(items, i * CHUNK + 1, CHUNK))
+    after = lambda at, chunk: F.aggregate(chunk, at, advance)
+    positions = lambda own: F.aggregate(own, F.array(zero), lambda done, chunk: F.concat(done, F.array(after(F.element_at(done, -1), chunk))))
+    return _let(chunks, lambda own: _let(positions(own), lambda at: F.flatten(F.transform(own, lambda chunk, i: make(chunk, F.get(at, i))))))
+
+
 def _matches(text: Column, rule: Rule) -> Column:
     """Spans of a rule's matches in code points; the gaps between matches tell where they stand."""
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("secret"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(FINDINGS).alias("spans"))
+    # The last gap has no match.
+    sizes = lambda found: F.transform(found, lambda x: F.struct(
+        F.length(x["gap"]).cast("long").alias("gap"), F.coalesce(F.length(x["match"]), F.lit(0)).cast("long").alias("match"),
+        F.coalesce(F.length(x["secret"]) >= rule.least, F.lit(False)).alias("is_secret")))
+
+    def spans(chunk: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(FINDINGS).alias("spans"))
+
+        def step(done: Column, x: Column) -> Column:
+            begin = done["at"] + x["gap"]
+            end = begin + x["match"]
+            span = F.struct(F.lit(rule.kind).alias("kind"), begin.alias("start"), end.alias("end"))
+            return F.struct(end.alias("at"), F.when(x["is_secret"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + F.length(x["gap"])
-        end = begin + F.length(F.coalesce(x["match"], F.lit("")))
-        span = F.struct(F.lit(rule.kind).alias("kind"), begin.alias("start"), end.alias("end"))
-        # The last gap has no match.
-        is_secret = F.coalesce(F.length(x["secret"]) >= rule.least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(is_secret, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        return F.aggregate(chunk, start, step, lambda done: done["spans"])
 
-    spans = F.aggregate(found, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(FINDINGS))
+    all_spans = _let(sizes(found), lambda items: _in_chunks(items, lambda at, x: at + x["gap"] + x["match"], spans))
+    return F.when(text.rlike(rule.pattern), all_spans).otherwise(F.array().cast(FINDINGS))
 
 
 def _order(kinds: list[str]) -> Column:
@@ -110,14 +138,20 @@ def scan_versions(versions: DataFrame, keep: list[str], ledger: str | None = Non
 
 def redact(text: Column, findings: Column, mark: str = "[secret]") -> Column:
     """``text`` with every found span, or overlapping spans together, replaced by ``mark``."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+    furthest = lambda at, x: F.greatest(at, x["end"])
+
+    def pieces(chunk: Column, at: Column) -> Column:
+        # The part of the text that the chunk is about, so that no position is sought from the text's beginning.
+        part = F.substring(text, (at + 1).cast("int"), (F.aggregate(chunk, at, furthest) - at).cast("int"))
+        start = lambda own: F.struct(at.alias("at"), F.array().cast("array<string>").alias("pieces"), own.alias("own"))
+
+        def step(done: Column, x: Column) -> Column:
+            between = F.substring(done["own"], (done["at"] - at + 1).cast("int"), F.greatest(x["start"] - done["at"], F.lit(0)).cast("int"))
+            more = F.when(x["start"] >= done["at"], F.array(between, F.lit(mark))).otherwise(F.array().cast("array<string>"))
+            return F.struct(furthest(done["at"], x).alias("at"), F.concat(done["pieces"], more).alias("pieces"), done["own"].alias("own"))
 
-    def step(done: Column, x: Column) -> Column:
-        apart = x["start"] >= done["at"]
-        between = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(x["start"] - done["at"], F.lit(0)).cast("int"))
-        return F.struct(
-            F.greatest(done["at"], x["end"]).alias("at"),
-            F.when(apart, F.concat(done["text"], between, F.lit(mark))).otherwise(done["text"]).alias("text"))
+        return F.aggregate(chunk, start(part), step, lambda done: done["pieces"])
 
-    rest = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(findings) == 0, text).otherwise(F.aggregate(findings, start, step, rest))
+    end = F.aggregate(findings, F.lit(0).cast("long"), furthest)
+    rest = F.substring(text, (end + 1).cast("int"), F.length(text))
+    return F.when(F.size(findings) == 0, text).otherwise(F.concat(F.array_join(_in_chunks(findings, furthest, pieces), ""), rest))

@@ -58,47 +58,47 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("label"), rows], ["label", "terms"])
 
 
-def _evidence(held: np.ndarray, toxic: np.ndarray, n: int, n_toxic: int) -> np.ndarray:
-    """G statistic of each term's link with the label: ``held`` texts have it, ``toxic`` of them toxic."""
-    total = np.zeros(len(held))
-    for seen, row, column in (
-        (toxic, held, n_toxic), (held - toxic, held, n - n_toxic),
-        (n_toxic - toxic, n - held, n_toxic), (n - held - n_toxic + toxic, n - held, n - n_toxic),
-    ):
-        expected = row * (column / n)
-        total += np.where(seen > 0, 2 * seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-12)), 0)
-    return total
-
-
-def fit(terms: list[np.ndarray], labels: np.ndarray, n_factors: int = 4, passes: int = 40, rate: float = 0.1, decay: float = 1e-3, seed: int = 7) -> Machine:
+def _evidence(held: np.ndarray, toxic: np.ndarray, share: float, doubt: float = 10.0) -> np.ndarray:
+    """How much a term says about the label: the fourth power of how far it shifts the log odds.
+
+    ``held`` texts have the term, ``toxic`` of them toxic; ``doubt`` texts of the usual ``share`` are
+    added to both, so a term seen twice says little and one seen ten times in toxic texts a lot.
+    """
+    yes, no = toxic + doubt * share, held - toxic + doubt * (1 - share)
+    return np.log(yes / no * (1 - share) / share) ** 4
+
+
+def fit(terms: list[np.ndarray], labels: np.ndarray, n_factors: int = 4, passes: int = 10, rate: float = 0.1, decay: float = 1e-3, seed: int = 7) -> Machine:
     """Fit by AdaGrad on small batches.
 
-    A term takes part if its link with the label is stronger than the strongest that chance
-    alone would give among all terms; the others keep weights of 0.
+    Every term of two or more texts takes part. Its value is its evidence instead of 1, so the many
+    words that occur anywhere barely move the model and can't learn single texts by heart.
     """
     rng = np.random.default_rng(seed)
     size, n, n_toxic = 1 << BITS, len(terms), float(labels.sum())
+    share = (n_toxic + 0.5) / (n + 1)
     flat, length = np.concatenate([*terms, np.zeros(0, np.int64)]).astype(np.int64), np.array([len(x) for x in terms], np.int64)
     text = np.repeat(np.arange(n), length)
     held, toxic = np.bincount(flat, minlength=size), np.bincount(flat, labels[text], size)
-    met = np.flatnonzero(held)
-    known = met[_evidence(held[met], toxic[met], max(n, 1), n_toxic) > 2 * np.log(len(met) + 1)] if len(met) else met
+    known = np.flatnonzero(held >= 2)
+    value = _evidence(held[known], toxic[known], share)[:, None]
     place = np.full(size, -1)
     place[known] = np.arange(len(known))
     text, flat = text[place[flat] >= 0], place[flat][place[flat] >= 0]
     first = np.searchsorted(text, np.arange(n + 1))
     model = np.concatenate([np.zeros((len(known), 1)), rng.normal(0, 0.05, (len(known), n_factors))], 1)
-    seen, bias, bias_seen = np.full(model.shape, 1e-6), float(np.log((n_toxic + 0.5) / (n - n_toxic + 0.5))), 1e-6
+    seen, bias, bias_seen = np.full(model.shape, 1e-6), float(np.log(share / (1 - share))), 1e-6
     for _ in range(passes if len(known) else 0):
         for own in np.array_split(rng.permutation(n), max(1, n // 64)):
             at = np.concatenate([np.arange(first[i], first[i + 1]) for i in own])
             ends = np.concatenate([[0], np.cumsum(first[own + 1] - first[own])])
             i, row = flat[at], np.repeat(np.arange(len(own)), np.diff(ends))
-            sums = _sums(model[i], ends)
-            squares = _sums(np.square(model[i, 1:]).sum(1, keepdims=True), ends)[:, 0]
+            rows = model[i] * value[i]
+            sums = _sums(rows, ends)
+            squares = _sums(np.square(rows[:, 1:]).sum(1, keepdims=True), ends)[:, 0]
             logit = bias + sums[:, 0] + 0.5 * (np.square(sums[:, 1:]).sum(1) - squares)
             wrong = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[own]
-            step = np.concatenate([np.ones((len(i), 1)), sums[row, 1:] - model[i, 1:]], 1) * wrong[row, None]
+            step = np.concatenate([np.ones((len(i), 1)), sums[row, 1:] - rows[:, 1:]], 1) * wrong[row, None] * value[i]
             here, where = np.unique(i, return_inverse=True)
             slope = np.stack([np.bincount(where, step[:, k], len(here)) for k in range(model.shape[1])], 1) + decay * model[here]
             seen[here] += slope**2
@@ -106,7 +106,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, n_factors: int = 4, passes:
             bias_seen += wrong.sum() ** 2
             bias -= rate * wrong.sum() / np.sqrt(bias_seen)
     out = np.zeros((size, 1 + n_factors), np.float32)
-    out[known] = model
+    out[known] = model * value
     return Machine(bias, out[:, 0], out[:, 1:])
 
 
