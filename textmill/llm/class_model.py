@@ -2,9 +2,8 @@
 
 ``P(w | v) = P(class(w) | class(v)) * P(w | class(w))``. Frequent words are moved between
 classes, pass by pass, to where their neighbours on both sides are likeliest. A word is
-frequent if it makes up at least ``min_share`` of all training tokens, so there are at most
-``1 / min_share`` of them whatever the size of the corpus, and tables about them can be sent to
-every task. Rarer words form classes by their count (1, 2-3, 4-7, ...), and words never seen
+frequent if it was seen ``min_count`` times, so their number grows with the corpus, up to the
+``max_words`` commonest: tables about them can be sent to every task. Rarer words form classes by their count (1, 2-3, 4-7, ...), and words never seen
 are a class of their own. How likely these classes are is learned by leaving out one
 occurrence at a time: a word seen once counts as unseen there. Hence every probability is
 above 0, and those of all words, with one place for all unseen ones, sum to 1.
@@ -227,13 +226,15 @@ def _score(classes: np.ndarray, within: np.ndarray, follows: np.ndarray, end: in
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, n_classes: int = 64, min_share: float = 1e-4, passes: int = 4, inertia: float = 20.0
+    docs: DataFrame, held_out: Column, n_classes: int = 64, min_count: int = 8, max_words: int = 60_000, passes: int = 4, inertia: float = 20.0
 ) -> DataFrame:
     """Log10 probability of each text under a model learned from the texts not ``held_out``.
 
     Words are lower-cased (A-Z) and cut at ASCII blanks. ``inertia`` is the weight, in tokens,
-    of a class's overall share against what was seen after the class before it. ``min_share`` is
-    at least 1 / 65,000, so that a word's place among the frequent ones takes two bytes.
+    of a class's overall share against what was seen after the class before it. Words
+    seen ``min_count`` times in training change classes by exchange, so their number grows with the
+    corpus up to the ``max_words`` commonest: a word's place among them takes two bytes. Rarer
+    words form classes by their count.
 
     Returns a row for each row of ``docs`` (which has ``doc_id`` and ``text``): ``doc_id``,
     ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
@@ -256,8 +257,8 @@ def score_texts(
     band = (F.floor(F.log2("n")) + 1).cast("int")
     bands = once.groupBy(band.alias("band")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     total, distinct = int(bands["n"].sum()), int(bands["words"].sum())
-    # At most 1 / min_share rows.
-    frequent = once.filter(F.col("n") >= max(2.0, min_share * total)).select("word", "n").toPandas()
+    # At most max_words rows.
+    frequent = once.filter(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(max_words).select("word", "n").toPandas()
     by_hash = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(by_hash)
     frequent_words, frequent_counts = by_hash[order], frequent["n"].to_numpy(np.float64)[order]
