@@ -165,45 +165,59 @@ def _entropy(table: np.ndarray) -> float:
     return log(table) - log(table.sum(0)) - log(table.sum(1))
 
 
+def _likeliest(to: np.ndarray, of: np.ndarray):
+    """The class that fits each word's neighbours best. ``near`` has their classes and counts, those
+    after the word (side 0) and before it (side 1)."""
+    gain = np.concatenate([to.T, of])[:, BANDS:]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch.column("near")
+            side, other, n = (x.to_numpy() for x in near.flatten().flatten())
+            counts = np.zeros((len(batch), len(gain)))
+            counts[np.repeat(np.arange(len(batch)), np.diff(near.offsets.to_numpy())), side * len(to) + other] = n
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(BANDS + (counts @ gain).argmax(1))], ["word", "class"])
+
+    return run
+
+
 def exchange_classes(pairs: DataFrame, n_words: int, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
     """Classes of all symbols and the counts of neighbouring classes.
 
     ``pairs``: counts ``n`` of symbol ``a`` before ``b``. Frequent words begin in classes by
     rank. In each pass every second word goes to the class that makes its neighbours likeliest;
-    a pass that makes the text less likely as a whole is undone and ends the search. Spark
-    adds up the neighbours; what a pass returns has at most a row for each word and class.
+    a pass that makes the text less likely as a whole is undone and ends the search. Neighbours are
+    added up and compared in Spark's tasks; the driver has a number for each word and pair of classes.
     """
     spark = pairs.sparkSession
     classes = np.concatenate([np.arange(BANDS), BANDS + np.arange(n_words) % n_classes])
     size = BANDS + n_classes
 
-    def neighbours(of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = F.broadcast(spark.createDataFrame(pd.DataFrame({"symbol": np.arange(len(of)), "class": of})))
-        after, before = np.zeros((len(of), size)), np.zeros((len(of), size))
-        for out, word, other in ((after, "a", "b"), (before, "b", "a")):
-            rows = pairs.join(known, F.col(other) == F.col("symbol")).groupBy(word, "class").agg(F.sum("n").alias("n")).toPandas()
-            out[rows[word].to_numpy(np.int64), rows["class"].to_numpy(np.int64)] = rows["n"]
-        return after, before
+    def known(of: np.ndarray, symbol: str, name: str) -> DataFrame:
+        return F.broadcast(spark.createDataFrame(pd.DataFrame({symbol: np.arange(len(of)), name: of})))
 
-    def table(of: np.ndarray, after: np.ndarray) -> np.ndarray:
+    def table(of: np.ndarray) -> np.ndarray:
+        rows = pairs.join(known(of, "a", "from"), "a").join(known(of, "b", "to"), "b").groupBy("from", "to").agg(F.sum("n").alias("n")).toPandas()
         out = np.zeros((size, size))
-        np.add.at(out, of, after)
+        out[rows["from"].to_numpy(np.int64), rows["to"].to_numpy(np.int64)] = rows["n"]
         return out
 
-    after, before = neighbours(classes)
-    counts = table(classes, after)
+    counts = table(classes)
     for turn in range(passes if n_words > n_classes else 0):
         smooth = counts + 0.1
         to, of = np.log(smooth / smooth.sum(1, keepdims=True)), np.log(smooth / smooth.sum(0))
-        gain = (after @ to.T + before @ of)[BANDS:, BANDS:]
+        sides = [pairs.select(F.col(word).alias("word"), F.col(other).alias("other"), F.lit(i).alias("side"), "n") for i, (word, other) in enumerate(("ab", "ba"))]
+        moving = sides[0].union(sides[1]).where((F.col("word") >= BANDS) & ((F.col("word") - BANDS) % 2 == turn % 2))
+        near = moving.join(known(classes, "other", "class"), "other").groupBy("word", "side", "class").agg(F.sum("n").alias("n"))
+        # At most two counts for each class.
+        near = near.groupBy("word").agg(F.collect_list(F.struct("side", "class", "n")).alias("near"))
+        best = near.mapInArrow(_likeliest(to, of), "word bigint, class bigint").toPandas()
         moved = classes.copy()
-        turns = np.arange(n_words) % 2 == turn % 2
-        moved[BANDS:][turns] = BANDS + gain.argmax(1)[turns]
-        next_after, next_before = neighbours(moved)
-        found = table(moved, next_after)
+        moved[best["word"].to_numpy(np.int64)] = best["class"]
+        found = table(moved)
         if _entropy(found) < _entropy(counts):
             break
-        classes, counts, after, before = moved, found, next_after, next_before
+        classes, counts = moved, found
     return classes, counts
 
 
