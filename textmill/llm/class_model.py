@@ -3,14 +3,16 @@
 ``P(w | v) = P(class(w) | class(v)) * P(w | class(w))``. Frequent words are moved between
 classes, pass by pass, to where their neighbours on both sides are likeliest. A word is
 frequent if it was seen ``min_count`` times, so their number grows with the corpus, up to the
-``max_words`` commonest: tables about them can be sent to every task. Rarer words form classes by their count (1, 2-3, 4-7, ...), and words never seen
-are a class of their own. How likely these classes are is learned by leaving out one
-occurrence at a time: a word seen once counts as unseen there. Hence every probability is
-above 0, and those of all words, with one place for all unseen ones, sum to 1.
+``max_words`` commonest: tables about them can be sent to every task. Rarer words form
+classes by their count (1, 2-3, 4-7, ...), and words never seen are a class of their own. How
+likely these classes are is learned by leaving out one occurrence at a time: a word seen once
+counts as unseen there. Hence every probability is above 0, and those of all words, with one
+place for all unseen ones, sum to 1.
 
 Texts are turned once into blocks of about ``BLOCK_BYTES``. Only the distinct words of each
 block travel, to be counted and to bring their counts back, so a word of a third of all texts
-is one row for each block.
+is one row for each block. The neighbours of each word are gathered once; after that, a pass of
+the exchange only reads them and shuffles nothing but counts of classes.
 """
 
 from __future__ import annotations
@@ -45,18 +47,31 @@ def _values(column: pa.Array, row: int) -> np.ndarray:
     return column[row].values.to_numpy(zero_copy_only=False)
 
 
+def _pressed(numbers: np.ndarray) -> bytes:
+    """Numbers of 32 bits, compressed with equal bytes of all numbers side by side."""
+    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpressed(data: pa.Buffer, n: int) -> np.ndarray:
+    by_place = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(by_place.T).view("<i4").ravel()
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts: their distinct words, how often training texts hold each, and all
     tokens as positions in that list. Each text ends with the token END."""
 
     def block() -> pa.RecordBatch:
         held, sizes = np.concatenate(part["held"]), np.concatenate(part["sizes"])
-        vocabulary, tokens = np.unique(np.concatenate(part["tokens"]), return_inverse=True)
+        vocabulary, tokens, n = np.unique(np.concatenate(part["tokens"]), return_inverse=True, return_counts=True)
+        # Common words get small numbers, which compress best.
+        order = np.argsort(-n, kind="stable")
+        vocabulary, tokens = vocabulary[order], np.argsort(order)[tokens]
         seen = np.bincount(tokens[np.repeat(~held, sizes)], minlength=len(vocabulary))
         arrays = [
             _lists(pa.concat_arrays(part["ids"]), pa.int64()), _lists(held, pa.bool_()),
             _lists(sizes, pa.int32()), _lists(vocabulary.view(np.int64), pa.int64()),
-            _lists(seen, pa.int32()), pa.array([tokens.astype("<i4").tobytes()], pa.binary()),
+            _lists(seen, pa.int32()), pa.array([_pressed(tokens)], pa.binary()),
         ]
         return pa.RecordBatch.from_arrays(arrays, ["ids", "held_out", "sizes", "vocabulary", "seen", "tokens"])
 
@@ -88,24 +103,26 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, np.cumsum(sizes) - sizes)
 
 
-def _symbols(frequent: np.ndarray, band_tokens: np.ndarray, total: int, distinct: int):
-    """Replace words by small numbers: the class of a rare word, or BANDS + the place of a
-    frequent one. All that depends on a rare word itself is summed up for each text."""
+def _symbols(frequent_counts: np.ndarray, band_tokens: np.ndarray, total: int, distinct: int):
+    """Replace words by small numbers: the class of a rare word, or BANDS + the rank of a
+    frequent one. ``told`` has the count of each rare word, and -1 - rank of each frequent one.
+    All that depends on a rare word itself is summed up for each text."""
+    count_of = np.append(frequent_counts, 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 sizes, held = _values(batch.column("sizes"), i), _values(batch.column("held_out"), i)
-                tokens = np.frombuffer(batch.column("tokens")[i].as_buffer(), "<i4")
-                counts = _values(batch.column("counts"), i)
-                vocabulary = _values(batch.column("vocabulary"), i).view(np.uint64)
-                place = np.minimum(np.searchsorted(frequent, vocabulary), max(len(frequent) - 1, 0))
-                common = frequent[place] == vocabulary if len(frequent) else np.zeros(len(vocabulary), bool)
+                tokens = _unpressed(batch.column("tokens")[i].as_buffer(), int(sizes.sum()))
+                told = _values(batch.column("told"), i)
+                common = told < 0
+                rank = np.where(common, -1 - told, len(frequent_counts))
+                counts = np.where(common, count_of[rank], told)
                 band = _band(counts)
                 rare = np.where(common | (counts == 0), 0, np.log10(np.maximum(counts, 1) / np.maximum(band_tokens[band], 1)))
                 base = np.log10((counts + 1) / (total + distinct + 1))
-                seen_as = np.where(common, BANDS + place, band)
-                left_out = np.where(common, BANDS + place, _band(np.maximum(counts - 1, 0)))
+                seen_as = np.where(common, BANDS + rank, band)
+                left_out = np.where(common, BANDS + rank, _band(np.maximum(counts - 1, 0)))
                 # Two numbers for each token: what it is scored as, and what it teaches.
                 symbols = np.stack([seen_as.astype("<u2")[tokens], left_out.astype("<u2")[tokens]])
                 arrays = [
@@ -165,18 +182,37 @@ def _entropy(table: np.ndarray) -> float:
     return log(table) - log(table.sum(0)) - log(table.sum(1))
 
 
-def _likeliest(to: np.ndarray, of: np.ndarray):
-    """The class that fits each word's neighbours best. ``near`` has their classes and counts, those
-    after the word (side 0) and before it (side 1)."""
+def _entries(near: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, side (0 after the word, 1 before it), symbol and count of all neighbours in a batch."""
+    values = near.flatten().to_numpy()
+    return np.repeat(np.arange(len(near)), np.diff(near.offsets.to_numpy())), values >> 16 & 1, values & 0xFFFF, values >> 17
+
+
+def _likeliest(classes: np.ndarray, to: np.ndarray, of: np.ndarray):
+    """The class that fits each word's neighbours best."""
     gain = np.concatenate([to.T, of])[:, BANDS:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = batch.column("near")
-            side, other, n = (x.to_numpy() for x in near.flatten().flatten())
-            counts = np.zeros((len(batch), len(gain)))
-            counts[np.repeat(np.arange(len(batch)), np.diff(near.offsets.to_numpy())), side * len(to) + other] = n
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(BANDS + (counts @ gain).argmax(1))], ["word", "class"])
+            row, side, other, n = _entries(batch.column("near"))
+            counts = np.bincount((row * 2 + side) * len(to) + classes[other], n, len(batch) * len(gain))
+            best = BANDS + (counts.reshape(len(batch), -1) @ gain).argmax(1)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(best)], ["word", "class"])
+
+    return run
+
+
+def _class_pairs(classes: np.ndarray, size: int):
+    """How often one class follows another, added up within a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size * size)
+        for batch in batches:
+            row, side, other, n = _entries(batch.column("near"))
+            pair = classes[batch.column("word").to_numpy()[row]] * size + classes[other]
+            counts += np.bincount(pair, np.where(side == 0, n, 0), size * size)
+        pair = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(counts[pair].astype(np.int64))], ["pair", "n"])
 
     return run
 
@@ -186,32 +222,28 @@ def exchange_classes(pairs: DataFrame, n_words: int, n_classes: int, passes: int
 
     ``pairs``: counts ``n`` of symbol ``a`` before ``b``. Frequent words begin in classes by
     rank. In each pass every second word goes to the class that makes its neighbours likeliest;
-    a pass that makes the text less likely as a whole is undone and ends the search. Neighbours are
-    added up and compared in Spark's tasks; the driver has a number for each word and pair of classes.
+    a pass that makes the text less likely as a whole is undone and ends the search. A word's
+    neighbours are one row, of two entries for each symbol at most. They are compared in
+    Spark's tasks; the driver has a number for each word and pair of classes.
     """
-    spark = pairs.sparkSession
     classes = np.concatenate([np.arange(BANDS), BANDS + np.arange(n_words) % n_classes])
     size = BANDS + n_classes
-
-    def known(of: np.ndarray, symbol: str, name: str) -> DataFrame:
-        return F.broadcast(spark.createDataFrame(pd.DataFrame({symbol: np.arange(len(of)), name: of})))
+    # An entry is one number: the count, then a bit for the side, then 16 bits for the neighbour.
+    entry = lambda word, other, side: F.struct(F.col(word).alias("word"), (F.col("n") * 2**17 + side * 2**16 + F.col(other)).alias("near"))
+    near = written(
+        pairs.select(F.explode(F.array(entry("a", "b", 0), entry("b", "a", 1))).alias("x"))
+        .groupBy("x.word").agg(F.collect_list("x.near").alias("near")), "word-neighbours")
 
     def table(of: np.ndarray) -> np.ndarray:
-        rows = pairs.join(known(of, "a", "from"), "a").join(known(of, "b", "to"), "b").groupBy("from", "to").agg(F.sum("n").alias("n")).toPandas()
-        out = np.zeros((size, size))
-        out[rows["from"].to_numpy(np.int64), rows["to"].to_numpy(np.int64)] = rows["n"]
-        return out
+        rows = near.mapInArrow(_class_pairs(of, size), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+        return np.bincount(rows["pair"].to_numpy(np.int64), rows["n"], size * size).reshape(size, size)
 
     counts = table(classes)
     for turn in range(passes if n_words > n_classes else 0):
         smooth = counts + 0.1
         to, of = np.log(smooth / smooth.sum(1, keepdims=True)), np.log(smooth / smooth.sum(0))
-        sides = [pairs.select(F.col(word).alias("word"), F.col(other).alias("other"), F.lit(i).alias("side"), "n") for i, (word, other) in enumerate(("ab", "ba"))]
-        moving = sides[0].union(sides[1]).where((F.col("word") >= BANDS) & ((F.col("word") - BANDS) % 2 == turn % 2))
-        near = moving.join(known(classes, "other", "class"), "other").groupBy("word", "side", "class").agg(F.sum("n").alias("n"))
-        # At most two counts for each class.
-        near = near.groupBy("word").agg(F.collect_list(F.struct("side", "class", "n")).alias("near"))
-        best = near.mapInArrow(_likeliest(to, of), "word bigint, class bigint").toPandas()
+        moving = near.where((F.col("word") >= BANDS) & ((F.col("word") - BANDS) % 2 == turn % 2))
+        best = moving.mapInArrow(_likeliest(classes, to, of), "word bigint, class bigint").toPandas()
         moved = classes.copy()
         moved[best["word"].to_numpy(np.int64)] = best["class"]
         found = table(moved)
@@ -266,29 +298,30 @@ def score_texts(
     counted = spread.select("block", "place", F.col("x.vocabulary").alias("word"), F.col("x.seen").alias("seen")).select(
         "block", "place", "word", F.sum("seen").over(word).alias("n"),
         (F.row_number().over(word.orderBy("block")) == 1).alias("once"))
-    counted = written(counted, "word-counts")
+    # Only words that may be frequent are needed by name from here on.
+    counted = written(counted.withColumn("word", F.when(F.col("n") >= min_count, F.col("word"))), "word-counts")
     once = counted.filter("once and n > 0")
     band = (F.floor(F.log2("n")) + 1).cast("int")
     bands = once.groupBy(band.alias("band")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     total, distinct = int(bands["n"].sum()), int(bands["words"].sum())
     # At most max_words rows.
     frequent = once.filter(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(max_words).select("word", "n").toPandas()
-    by_hash = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(by_hash)
-    frequent_words, frequent_counts = by_hash[order], frequent["n"].to_numpy(np.float64)[order]
+    frequent["rank"] = np.arange(len(frequent))
+    frequent_counts = frequent["n"].to_numpy(np.float64)
     band_tokens = np.zeros(BANDS + 1)
     band_tokens[bands["band"]] = bands["n"]
     np.subtract.at(band_tokens, _band(frequent_counts), frequent_counts)
 
-    by_block = counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "n"))).getField("n").alias("counts"))
+    ranks = F.broadcast(docs.sparkSession.createDataFrame(frequent[["word", "rank"]], "word bigint, rank bigint"))
+    told = counted.join(ranks, "word", "left").select("block", F.struct("place", F.coalesce(-1 - F.col("rank"), "n").alias("told")).alias("x"))
+    by_block = told.groupBy("block").agg(F.sort_array(F.collect_list("x")).getField("told").alias("told"))
     symbols = written(
-        blocks.join(by_block, "block").drop("block", "seen")
-        .mapInArrow(_symbols(frequent_words, band_tokens, total, distinct), SYMBOLS), "text-symbols")
+        blocks.drop("vocabulary", "seen").join(by_block, "block").drop("block")
+        .mapInArrow(_symbols(frequent_counts, band_tokens, total, distinct), SYMBOLS), "text-symbols")
 
-    place = int(np.searchsorted(frequent_words, END))
-    end = BANDS + place if place < len(frequent_words) and frequent_words[place] == END else 0
-    pairs = written(symbols.mapInArrow(_pairs(end), "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n")), "word-pairs")
-    classes, counts = exchange_classes(pairs, len(frequent_words), n_classes, passes)
+    end = BANDS + int(frequent.loc[frequent["word"] == int(END), "rank"].max()) if (frequent["word"] == int(END)).any() else 0
+    pairs = symbols.mapInArrow(_pairs(end), "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    classes, counts = exchange_classes(pairs, len(frequent), n_classes, passes)
 
     used = counts.sum(0) > 0
     used[0] = True
