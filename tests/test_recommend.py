@@ -93,3 +93,9 @@ def test_holdout_evaluation(spark, scratch):
     assert sorted(tuple(r) for r in ranks.collect()) == [(1, 10, 2), (5, 50, None)]
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/summary").collect()] == [(2, 0.5)]
     assert "20:30\t2" in {r.value for r in spark.read.text(f"{scratch}/out/cooccurrence").collect()}
+
+
+def test_scores_are_added_up_before_any_shuffle(spark):
+    recs = records(spark, RATINGS)
+    plan = ops.item_scores(ops.unique_ratings(recs), ops.cooccurrence(recs))._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan.splitlines()[0]
