@@ -95,6 +95,21 @@ def test_holdout_evaluation(spark, scratch):
     assert "20:30\t2" in {r.value for r in spark.read.text(f"{scratch}/out/cooccurrence").collect()}
 
 
+def test_item_scores_match_the_sum_of_partial_products(spark):
+    # Made-up ratings: some cancel out to a score of zero, and many users share few items.
+    lines = [f"{u},{u * k % 23},{(u + k) % 7 - 3}" for u in range(1, 40) for k in range(1, 9)]
+    recs = records(spark, lines)
+    wanted = ops.unique_ratings(recs.where("user_id % 3 = 0"))
+    cooc = ops.cooccurrence(recs)
+    scores = ops.item_scores(wanted, cooc)
+    every = sorted(tuple(r) for r in ops.sum_scores(ops.partial_scores(wanted, cooc)).collect())
+    assert sorted(tuple(r) for r in scores.collect()) == every and any(r[2] == 0 for r in every)
+    best = sorted(tuple(r) for r in ops.top_unrated(scores, recs, 2).collect())
+    assert sorted(tuple(r) for r in ops.recommend_unrated(recs, wanted, 2).collect()) == best and best
+    reasons = sorted(tuple(r) for r in ops.explain_items(wanted, cooc, 2).collect())
+    assert reasons == sorted(tuple(r) for r in ops.explain_scores(ops.partial_scores(wanted, cooc), 2).collect())
+
+
 def test_scores_are_added_up_before_any_shuffle(spark):
     recs = records(spark, RATINGS)
     plan = ops.item_scores(ops.unique_ratings(recs), ops.cooccurrence(recs))._jdf.queryExecution().optimizedPlan().toString()

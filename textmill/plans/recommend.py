@@ -88,8 +88,7 @@ def recommendation_scores_all_users(spark: SparkSession, data_dir: str) -> DataF
 
 def top_recommendations_unrated(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     recs = records(spark, data_dir)
-    scored = ops.in_scoring_files(recs)
-    return ops.top_unrated(ops.recommend(recs, scored), recs, n, scored)
+    return ops.recommend_unrated(recs, ops.in_scoring_files(recs), n)
 
 
 def top_cooccurring_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
