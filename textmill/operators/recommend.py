@@ -288,17 +288,23 @@ def without_hidden(rows: DataFrame, hidden: DataFrame) -> DataFrame:
     return rows.join(names, ["user_id", "item_id"], "left_anti")
 
 
-def hidden_ranks(scores: DataFrame, rated: DataFrame, hidden: DataFrame) -> DataFrame:
+def hidden_scores(scores: DataFrame, hidden: DataFrame) -> DataFrame:
+    """(user_id, _hidden, _score): the positive scores of the users' hidden items."""
+    names = hidden.withColumnRenamed("hidden_item_id", "item_id")
+    return scores.where("score > 0").join(names, ["user_id", "item_id"]).select(
+        "user_id", F.col("item_id").alias("_hidden"), F.col("score").alias("_score"))
+
+
+def hidden_ranks(scores: DataFrame, own: DataFrame, hidden: DataFrame) -> DataFrame:
     """(user_id, hidden_item_id, hidden_rank): where each hidden item stands among the user's
     unrated items of a positive score; null if it has none.
 
-    The rank is one more than the number of better items, so no user's scores are sorted. ``scores``
-    are read twice; callers write them first.
+    ``scores`` are those of unrated items, ``own`` their ``hidden_scores``. The rank is one more
+    than the number of better items, so no user's scores are sorted. Callers write ``own`` first:
+    Spark then knows that it is small and need not shuffle the scores.
     """
-    own = scores.where("score > 0").join(hidden.withColumnRenamed("hidden_item_id", "item_id"), ["user_id", "item_id"]).select(
-        "user_id", F.col("item_id").alias("_hidden"), F.col("score").alias("_score"))
     better = (F.col("score") > F.col("_score")) | ((F.col("score") == F.col("_score")) & (F.col("item_id") < F.col("_hidden")))
-    ahead = scores.join(own, "user_id").where(better).join(rated.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    ahead = scores.join(own, "user_id").where(better)
     n_ahead = ahead.groupBy("user_id").agg(F.count(F.lit(1)).alias("_ahead"))
     ranks = own.join(n_ahead, "user_id", "left").select("user_id", (F.coalesce("_ahead", F.lit(0)) + 1).alias("hidden_rank"))
     return hidden.join(ranks, "user_id", "left").select("user_id", "hidden_item_id", "hidden_rank")

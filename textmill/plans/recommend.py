@@ -230,12 +230,14 @@ def recommendation_holdout_evaluation(spark: SparkSession, data_dir: str, out_di
     wanted = ops.unique_ratings(ops.in_scoring_files(lines))
     hidden = spark.read.parquet(commit_table(ops.best_rated(wanted), f"{out}/hidden"))
     counts = spark.read.parquet(commit_table(ops.multiplicities(ops.without_hidden(lines, hidden)), f"{out}/remaining"))
-    write_text_lines(ops.cooccurrence_lines(ops.cooccurrence(counts, counted=True)), f"{out}/cooccurrence")
+    write_text_lines(ops.cooccurrence_lines(ops.cooccurrence(counts, counted=True)), f"{out}/cooccurrence", compression="gzip")
 
     known = ops.without_hidden(wanted, hidden).join(hidden, "user_id", "left_semi")
-    scored = ops.sum_scores(ops.partial_scores(known, read_cooccurrence(spark, f"{out}/cooccurrence")))
+    rated = counts.join(hidden, "user_id", "left_semi")
+    scored = ops.item_scores(known, read_cooccurrence(spark, f"{out}/cooccurrence"), rated)
     scores = spark.read.parquet(commit_table(scored, f"{out}/scores"))
-    ranks = spark.read.parquet(commit_table(ops.hidden_ranks(scores, counts, hidden), f"{out}/ranks"))
+    own = spark.read.parquet(commit_table(ops.hidden_scores(scores, hidden), f"{out}/hidden_scores"))
+    ranks = spark.read.parquet(commit_table(ops.hidden_ranks(scores, own, hidden), f"{out}/ranks"))
     hit = F.coalesce(F.col("hidden_rank") <= 10, F.lit(False)).cast("double")
     commit_table(ranks.agg(F.count(F.lit(1)).alias("users"), F.avg(hit).alias("share_in_best_ten")), f"{out}/summary")
     return ranks
