@@ -213,9 +213,11 @@ def recommendation_item_exposure(spark: SparkSession, data_dir: str, out_dir: st
     write_text_lines(ops.user_vector_lines(ops.user_vectors(lines)), f"{out}/user_vectors")
     wanted = ops.unique_ratings(ops.in_scoring_files(lines))
     cooc = ops.cooccurrence_from_vectors(read_user_vectors(spark, f"{out}/user_vectors"), wanted)
-    write_text_lines(ops.score_lines(ops.sum_scores(ops.partial_scores(wanted, cooc))), f"{out}/scores")
-    best = ops.top_unrated(read_scores(spark, f"{out}/scores"), lines, n, wanted)
-    return ops.item_exposure(lines, best)
+    write_text_lines(ops.score_lines(ops.item_scores(wanted, cooc)), f"{out}/scores", compression="gzip")
+    # Written first, so that Spark knows its size and need not shuffle all scores to leave these out.
+    rated = spark.read.parquet(commit_table(ops.rated_items(lines, wanted), f"{out}/rated"))
+    unrated = read_scores(spark, f"{out}/scores").join(rated, ["user_id", "item_id"], "left_anti")
+    return ops.item_exposure(lines, ops.best_scores(unrated, n))
 
 
 def recommendation_holdout_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
