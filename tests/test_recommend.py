@@ -75,6 +75,18 @@ def test_recommender_resumes_after_a_stop(spark, scratch):
     assert spark.read.text(f"{work}/scores_text").count() == len(fresh)
 
 
+def test_kept_partial_scores_are_written_once_for_equal_ratings(spark, scratch):
+    # Made-up ratings: users 1 to 3 rate item 10 the same, and user 4's scores cancel out.
+    scoring = ["1,10,5", "2,10,5", "3,10,5", "3,20,1", "4,10,-2", "4,20,2"]
+    data = write_table(spark, f"{scratch}/data", "rating_lines", line_rows(scoring, "recommend/score-00.csv"))
+    scores = jobs.run_recommender(spark, data, f"{scratch}/work")
+    every = sorted(tuple(r) for r in jobs.partial_scores(spark, data).collect())
+    assert sorted(tuple(r) for r in jobs.kept_partial_scores(spark, f"{scratch}/work").collect()) == every
+    assert len(every) == 12 and spark.read.parquet(f"{scratch}/work/partial_scores").count() == 8
+    assert sorted(tuple(r) for r in scores.collect()) == [
+        (1, 10, 20.0), (1, 20, 10.0), (2, 10, 20.0), (2, 20, 10.0), (3, 10, 22.0), (3, 20, 12.0), (4, 10, -4.0), (4, 20, 0.0)]
+
+
 def test_recommender_quarantines_rejected_lines(spark, scratch):
     rows = line_rows(["user_id,item_id,rating", "1,10,5.0", "1,x,2"], "recommend/score-00.csv")
     data = write_table(spark, f"{scratch}/data", "rating_lines", rows + rows[:1])
