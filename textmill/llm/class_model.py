@@ -32,9 +32,11 @@ BLOCK_BYTES = 8 << 20
 END = np.uint64(0x5EED)
 #: Classes 0-63 hold rare words: 0 those never seen, b those seen 2**(b-1) to 2**b - 1 times.
 BANDS = 64
+#: A word's place in its block and what is told about it are one number: place * TOLD + told + RANKS.
+TOLD, RANKS = 1 << 40, 1 << 16
 
 BLOCKS = "ids array<bigint>, held_out array<boolean>, sizes array<int>, vocabulary array<bigint>, seen array<int>, tokens binary"
-SYMBOLS = "ids array<bigint>, held_out array<boolean>, sizes array<int>, known array<bigint>, base array<double>, rare array<double>, symbols binary"
+SYMBOLS = "ids array<bigint>, held_out array<boolean>, sizes array<int>, known array<bigint>, base array<double>, rare array<double>, symbols binary, falls binary"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
 
 
@@ -114,7 +116,7 @@ def _symbols(frequent_counts: np.ndarray, band_tokens: np.ndarray, total: int, d
             for i in range(len(batch)):
                 sizes, held = _values(batch.column("sizes"), i), _values(batch.column("held_out"), i)
                 tokens = _unpressed(batch.column("tokens")[i].as_buffer(), int(sizes.sum()))
-                told = _values(batch.column("told"), i)
+                told = _values(batch.column("told"), i) % TOLD - RANKS
                 common = told < 0
                 rank = np.where(common, -1 - told, len(frequent_counts))
                 counts = np.where(common, count_of[rank], told)
@@ -122,24 +124,23 @@ def _symbols(frequent_counts: np.ndarray, band_tokens: np.ndarray, total: int, d
                 rare = np.where(common | (counts == 0), 0, np.log10(np.maximum(counts, 1) / np.maximum(band_tokens[band], 1)))
                 base = np.log10((counts + 1) / (total + distinct + 1))
                 seen_as = np.where(common, BANDS + rank, band)
-                left_out = np.where(common, BANDS + rank, _band(np.maximum(counts - 1, 0)))
-                # Two numbers for each token: what it is scored as, and what it teaches.
-                symbols = np.stack([seen_as.astype("<u2")[tokens], left_out.astype("<u2")[tokens]])
+                # With one occurrence left out, a rare word falls at most one class lower: a bit for each token.
+                falls = ~common & (_band(np.maximum(counts - 1, 0)) < band)
+                symbols = seen_as.astype("<u2")[tokens]
                 arrays = [
                     batch.column("ids").slice(i, 1), batch.column("held_out").slice(i, 1), batch.column("sizes").slice(i, 1),
                     _lists(_sums((counts > 0)[tokens].astype(np.int64), sizes), pa.int64()),
                     _lists(_sums(base[tokens], sizes), pa.float64()), _lists(_sums(rare[tokens], sizes), pa.float64()),
-                    pa.array([symbols.tobytes()], pa.binary()),
+                    pa.array([symbols.tobytes()], pa.binary()), pa.array([np.packbits(falls[tokens]).tobytes()], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(arrays, ["ids", "held_out", "sizes", "known", "base", "rare", "symbols"])
+                yield pa.RecordBatch.from_arrays(arrays, ["ids", "held_out", "sizes", "known", "base", "rare", "symbols", "falls"])
 
     return run
 
 
-def _stream(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sizes of a block's texts, and its two rows of symbols."""
-    seen_as, left_out = np.frombuffer(batch.column("symbols")[i].as_buffer(), "<u2").reshape(2, -1)
-    return _values(batch.column("sizes"), i), seen_as, left_out
+def _stream(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of a block's texts, and what each token is scored as."""
+    return _values(batch.column("sizes"), i), np.frombuffer(batch.column("symbols")[i].as_buffer(), "<u2")
 
 
 def _before(symbols: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
@@ -150,18 +151,21 @@ def _before(symbols: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
 
 
 def _pairs(end: int, keep: int = 1 << 20):
-    """Counts of neighbouring symbols in training texts, added up within a task."""
+    """Counts of neighbouring symbols in training texts, added up within a task. A pair is one
+    number of 32 bits, the first symbol in the upper half."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array((keys >> 16).astype(np.int64)), pa.array((keys & 0xFFFF).astype(np.int64)), pa.array(counts)], ["a", "b", "n"])
+                [pa.array(keys.view(np.int32)), pa.array(counts)], ["pair", "n"])
 
         for batch in batches:
             for i in range(len(batch)):
-                sizes, seen_as, left_out = _stream(batch, i)
+                sizes, seen_as = _stream(batch, i)
+                # What each token teaches.
+                left_out = seen_as - np.unpackbits(np.frombuffer(batch.column("falls")[i].as_buffer(), np.uint8), count=len(seen_as))
                 taught = np.repeat(~_values(batch.column("held_out"), i).astype(bool), sizes)
                 before = _before(seen_as, sizes, end)[taught].astype(np.uint32)
                 more, n = np.unique(before << np.uint32(16) | left_out[taught], return_counts=True)
@@ -259,7 +263,7 @@ def _score(classes: np.ndarray, within: np.ndarray, follows: np.ndarray, end: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                sizes, symbols, _ = _stream(batch, i)
+                sizes, symbols = _stream(batch, i)
                 score = follows[classes[_before(symbols, sizes, end)], classes[symbols]] + within[symbols]
                 arrays = [
                     batch.column("ids")[i].values, batch.column("held_out")[i].values, pa.array(sizes.astype(np.int64)),
@@ -313,14 +317,16 @@ def score_texts(
     np.subtract.at(band_tokens, _band(frequent_counts), frequent_counts)
 
     ranks = F.broadcast(docs.sparkSession.createDataFrame(frequent[["word", "rank"]], "word bigint, rank bigint"))
-    told = counted.join(ranks, "word", "left").select("block", F.struct("place", F.coalesce(-1 - F.col("rank"), "n").alias("told")).alias("x"))
-    by_block = told.groupBy("block").agg(F.sort_array(F.collect_list("x")).getField("told").alias("told"))
+    told = counted.join(ranks, "word", "left").select(
+        "block", (F.col("place").cast("long") * TOLD + F.coalesce(-1 - F.col("rank"), "n") + RANKS).alias("told"))
+    by_block = told.groupBy("block").agg(F.sort_array(F.collect_list("told")).alias("told"))
     symbols = written(
         blocks.drop("vocabulary", "seen").join(by_block, "block").drop("block")
         .mapInArrow(_symbols(frequent_counts, band_tokens, total, distinct), SYMBOLS), "text-symbols")
 
     end = BANDS + int(frequent.loc[frequent["word"] == int(END), "rank"].max()) if (frequent["word"] == int(END)).any() else 0
-    pairs = symbols.mapInArrow(_pairs(end), "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    pairs = symbols.mapInArrow(_pairs(end), "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).select(
+        F.shiftrightunsigned("pair", 16).cast("long").alias("a"), F.col("pair").bitwiseAND(0xFFFF).cast("long").alias("b"), "n")
     classes, counts = exchange_classes(pairs, len(frequent), n_classes, passes)
 
     used = counts.sum(0) > 0
