@@ -126,3 +126,14 @@ def test_scores_are_added_up_before_any_shuffle(spark):
     recs = records(spark, RATINGS)
     plan = ops.item_scores(ops.unique_ratings(recs), ops.cooccurrence(recs))._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan.splitlines()[0]
+
+
+def test_added_pairs_are_dealt_to_all_partitions(spark):
+    # Made-up counts: two new and two earlier ratings of user 1, and a user without new ones.
+    schema = "user_id bigint, item_id bigint, m bigint"
+    new = spark.createDataFrame([(1, 3, 1), (1, 1, 2)], schema)
+    added = ops.added_cooccurrence(new, spark.createDataFrame([(1, 2, 3), (1, 3, 1), (2, 1, 1)], schema))
+    sums = added.groupBy("item_id", "other_item_id").sum("n")
+    assert sorted(tuple(r) for r in sums.collect()) == [
+        (1, 1, 4), (1, 2, 6), (1, 3, 4), (2, 1, 6), (2, 3, 3), (3, 1, 4), (3, 2, 3), (3, 3, 3)]
+    assert added._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2

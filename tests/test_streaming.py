@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import as_bag
 from tests.lines import line_df, line_rows
@@ -13,7 +14,7 @@ from textmill.operators import logs as log_ops
 from textmill.operators.coverage import line_runs, merge_runs, not_covered
 from textmill.plans import logs, numbers, recommend, text, weather
 from textmill.sources.lines import LINE_SCHEMA
-from textmill.streaming import jobs
+from textmill.streaming import io, jobs
 
 
 def _number_total(spark, data):
@@ -195,6 +196,15 @@ def test_cooccurrence_follows_arriving_ratings(spark, scratch):
     assert [r.value for r in spark.read.parquet(f"{work}/quarantine").collect()] == ["user,item,rating"]
 
 
+def test_many_changes_are_added_up_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(io, "ROWS_PER_TASK", 100)
+    for batch in range(2):
+        spark.range(1000).selectExpr("id AS k", "id * 2 AS n").write.parquet(f"{scratch}/log/batch_id={batch}")
+    sums = io.added_up(spark, f"{scratch}/log", "k bigint", "n bigint")
+    assert sorted(tuple(r) for r in sums.collect()) == [(k, 4 * k) for k in range(1000)]
+    assert sums.select(F.input_file_name()).distinct().count() == 21
+
+
 def test_a_batch_stopped_before_its_end_is_repeated(spark, scratch):
     data, work = f"{scratch}/data", f"{scratch}/work"
     append_file(spark, data, "rating_lines", line_rows(["1,1,5", "1,2,5"], "recommend/u0.csv"))

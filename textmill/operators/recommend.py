@@ -106,17 +106,24 @@ def added_cooccurrence(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """(item_id, other_item_id, n): what ``new`` multiplicities (user_id, item_id, m) add to the
     counts that ``earlier`` ones gave; a pair of items may have two rows, which add up.
 
-    With D the new and M the earlier user-by-item matrix this is D'D + D'M + M'D. D'M is added up
-    first and then used both ways round. Only users with new ratings take part.
+    With D the new and M the earlier user-by-item matrix this is D'D + D'M + M'D. D'M and the upper
+    half of D'D are added up first and then used both ways round. Only users with new ratings take
+    part. They are dealt to all of the session's shuffle partitions: a user's few ratings make many
+    pairs, so partitions joined by the size of the ratings would hold too many of them.
     """
+    parts = int(new.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     users = new.select("user_id").distinct()
     known = earlier.join(users, "user_id", "left_semi").withColumn("is_earlier", F.lit(True))
     b = known.unionByName(new.withColumn("is_earlier", F.lit(False))).select(
-        "user_id", F.col("item_id").alias("other_item_id"), F.col("m").alias("mb"), "is_earlier")
-    products = new.join(b, "user_id").groupBy("item_id", "other_item_id", "is_earlier").agg(F.sum(F.col("m") * F.col("mb")).alias("n"))
+        F.col("user_id").alias("_user"), F.col("item_id").alias("other_item_id"), F.col("m").alias("mb"), "is_earlier")
+    once = (F.col("user_id") == F.col("_user")) & (F.col("is_earlier") | (F.col("item_id") <= F.col("other_item_id")))
+    products = (
+        new.repartition(parts, "user_id").join(b.repartition(parts, "_user"), once)
+        .groupBy("item_id", "other_item_id", "is_earlier").agg(F.sum(F.col("m") * F.col("mb")).alias("n"))
+    )
     i, j, n = F.col("item_id"), F.col("other_item_id"), F.col("n")
     there, back = F.struct(i, j, n), F.struct(j.alias("item_id"), i.alias("other_item_id"), n)
-    return products.select(F.inline(F.when(F.col("is_earlier"), F.array(there, back)).otherwise(F.array(there))))
+    return products.select(F.inline(F.when(F.col("is_earlier") | (i != j), F.array(there, back)).otherwise(F.array(there))))
 
 
 def cooccurrence_from_vectors(vectors: DataFrame, items: DataFrame | None = None) -> DataFrame:

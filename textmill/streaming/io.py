@@ -13,6 +13,8 @@ from textmill.sources.lines import LINE_SCHEMA
 from textmill.sources.sinks import commit_table
 
 BATCH_COLUMN = "batch_id"
+# Changes that a task adds up in memory.
+ROWS_PER_TASK = 2_000_000
 
 
 def stream_path(data_dir: str, table: str) -> str:
@@ -102,5 +104,11 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: str, values: str) ->
 def added_up(spark: SparkSession, out_dir: str, keys: str, values: str) -> DataFrame:
     """Sums of ``values`` per key over all batches, each of which holds what its lines add."""
     names = lambda columns: [c.split()[0] for c in columns.split(",")]
-    add = lambda changes: changes.groupBy(*names(keys)).agg(*(F.sum(x).alias(x) for x in names(values)))
+
+    def add(changes: DataFrame) -> DataFrame:
+        # A batch has few rows of a key, so sums made before a shuffle would only hold whole files in memory.
+        parts = changes.count() // ROWS_PER_TASK + 1
+        dealt = changes.repartition(parts, *names(keys)) if parts > 1 else changes
+        return dealt.groupBy(*names(keys)).agg(*(F.sum(x).alias(x) for x in names(values)))
+
     return fold_batches(spark, out_dir, f"{keys}, {values}", add)
