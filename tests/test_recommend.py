@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import pyarrow as pa
+
 from tests.lines import line_df, line_rows, write_table
 from textmill.operators import recommend as ops
+from textmill.operators import score_blocks
 from textmill.plans import recommend as jobs
 from textmill.sources import files
 
@@ -137,3 +140,25 @@ def test_added_pairs_are_dealt_to_all_partitions(spark):
     assert sorted(tuple(r) for r in sums.collect()) == [
         (1, 1, 4), (1, 2, 6), (1, 3, 4), (2, 1, 6), (2, 3, 3), (3, 1, 4), (3, 2, 3), (3, 3, 3)]
     assert added._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2
+
+
+def test_pairs_with_some_items_are_counted_without_shuffling_them(spark, monkeypatch):
+    monkeypatch.setattr(score_blocks, "PRODUCTS", 50)
+    lines = [f"{u},{i},1.0" for u in range(40) for i in range(12) if (u * i) % 5 < 3 for _ in range(1 + (u + i) % 2)]
+    recs = records(spark, lines)
+    items = spark.createDataFrame([(3,), (3,), (7,), (99,)], "item_id bigint")
+    some = ops.restricted_cooccurrence(recs, items)
+    every = ops.cooccurrence(recs).where("item_id in (3, 7)")
+    assert sorted(tuple(r) for r in some.collect()) == sorted(tuple(r) for r in every.collect())
+    assert ops.restricted_cooccurrence(recs, items.where("item_id = 99")).count() == 0
+    # A join of a user's items with each other would make the pairs before they are added up.
+    assert "Join Inner" not in some._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_tile_adds_up_an_item_across_its_pieces(monkeypatch):
+    monkeypatch.setattr(score_blocks, "PRODUCTS", 3)
+    rows = [(0, side, u, i, 1 + i) for side in (True, False) for u in range(9) for i in range(u % 4)]
+    tile = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["tile", "wanted", "user_id", "item_id", "m"])
+    found = [tuple(r.values()) for batch in score_blocks._count_tile(iter([tile])) for r in batch.to_pylist()]
+    together = {(i, j): sum(max(i, j) < u % 4 for u in range(9)) for i in range(3) for j in range(3)}
+    assert found == [(i, j, n * (1 + i) * (1 + j)) for (i, j), n in together.items()]
