@@ -34,9 +34,8 @@ ALIGNED = (
 
 
 class Vocabularies(NamedTuple):
-    """Bytes of every token of both sides, their lengths, and ids with the sign that follows them."""
+    """Bytes of every token of side b, lengths of those of both sides, and ids with the sign that follows them."""
 
-    bytes_a: list[bytes]
     bytes_b: list[bytes]
     length_a: np.ndarray
     length_b: np.ndarray
@@ -56,7 +55,7 @@ def _vocabularies(rank_file: str, model_file: str) -> Vocabularies:
     bytes_b = [bytes([int(x[3:-1], 16)]) if b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
     lengths = [np.array([len(x) for x in side], np.int64) for side in (bytes_a, bytes_b)]
     n = max(len(bytes_a), len(bytes_b))
-    return Vocabularies(bytes_a, bytes_b, *lengths, [f"{i}{sign}" for sign in ",|;" for i in range(n)])
+    return Vocabularies(bytes_b, *lengths, [f"{i}{sign}" for sign in ",|;" for i in range(n)])
 
 
 def cut_merge(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +81,8 @@ def shared_ends(a: np.ndarray, b: np.ndarray, size: int = PIECE) -> np.ndarray:
     border = (in_a > 0) & (in_b < len(b))
     torn = a[in_a[border] - 1]
     found.append(torn[torn == b[in_b[border]]])
-    return np.unique(np.concatenate(found))
+    # No end is found twice, and nearly all are in order, which makes a stable sort fast.
+    return np.sort(np.concatenate(found), kind="stable")
 
 
 def _links(text: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,13 +112,13 @@ def _links(text: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray, first_a: np.n
 
 def _align(texts: list[str | None], rank_file: str, model_file: str) -> list[pa.Array]:
     """The columns of ALIGNED but ``doc_id`` for some texts."""
-    known, pieces = _vocabularies(rank_file, model_file), _pieces(model_file)
+    known, byte_level, pieces = _vocabularies(rank_file, model_file), tokenizer(rank_file), _pieces(model_file)
     ids_a, ids_b, n_a, n_b, size = [], [], [], [], []
     for text in texts:
         data = f" {text}".encode() if text else b""
         a = encode_plain(rank_file, f" {text}") if text else []
         b = pieces.encode(text) if text else []
-        if b"".join(map(known.bytes_b.__getitem__, b)) != data or b"".join(map(known.bytes_a.__getitem__, a)) != data:
+        if b"".join(map(known.bytes_b.__getitem__, b)) != data or byte_level.decode_bytes(a) != data:
             a, b, data = [], [], b""
         ids_a.extend(a)
         ids_b.extend(b)
